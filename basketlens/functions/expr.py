@@ -110,3 +110,10 @@ MARKET_TIERS = [(1000000, "Top Market"), (500000, "Major Market"), (100000, "Gro
 
 def market_category(c, cuts=None) -> Column:
     return tier(c, cuts or MARKET_TIERS, "Emerging Market")
+
+
+def half_up_sql(expr: str, places: int = 2) -> str:
+    """SQL text (DuckDB dialect) of :func:`round_half_up`, for the oracle
+    statements that check the jobs: the double's decimal text, rounded
+    half-up."""
+    return f"CAST(round(CAST(CAST(({expr}) AS VARCHAR) AS DECIMAL(38,12)), {places}) AS DOUBLE)"

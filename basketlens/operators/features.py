@@ -125,3 +125,67 @@ def active_customers(features: DataFrame) -> DataFrame:
     """Customers with at least one completed sale: the population of RFM,
     lifetime value and both models."""
     return features.where(F.col("total_orders") > 0)
+
+
+# SQL statements of the same results (DuckDB dialect, as of 2026-07-01),
+# used to check the jobs against an independent engine.
+AS_OF_SQL = "DATE '2026-07-01'"
+
+ORDER_STATS_SQL = f"""
+SELECT customer_id, CAST(count(*) AS BIGINT) AS total_orders,
+       CAST(sum(total_amount) AS DECIMAL(22,2)) AS total_revenue,
+       CAST(sum(total_amount) AS DOUBLE) / nullif(count(total_amount), 0) AS avg_order_value,
+       min(order_date) AS first_order_date, max(order_date) AS last_order_date,
+       CAST(date_diff('day', max(order_date), {AS_OF_SQL}) AS INTEGER) AS days_since_last_order
+FROM (SELECT DISTINCT * FROM purchases
+      WHERE order_status = 'completed' AND customer_id IS NOT NULL) s
+GROUP BY customer_id
+"""
+
+REVIEW_STATS_SQL = """
+SELECT customer_id, CAST(count(*) AS BIGINT) AS total_reviews,
+       avg(CAST(rating AS DOUBLE)) AS avg_rating_given
+FROM (SELECT DISTINCT * FROM reviews WHERE customer_id IS NOT NULL) r
+GROUP BY customer_id
+"""
+
+PRODUCT_DIVERSITY_SQL = """
+SELECT s.customer_id, CAST(count(DISTINCT p.category) AS BIGINT) AS categories_purchased,
+       CAST(count(DISTINCT p.brand) AS BIGINT) AS brands_purchased
+FROM (SELECT DISTINCT sale_id, customer_id, product_id FROM purchases
+      WHERE order_status = 'completed' AND customer_id IS NOT NULL) s
+JOIN products p ON p.product_id = s.product_id
+GROUP BY s.customer_id
+"""
+
+# Common table expressions `features` (one row per customer) and `active`.
+FEATURES_CTES = f"""
+os AS ({ORDER_STATS_SQL}),
+rs AS ({REVIEW_STATS_SQL}),
+pd AS ({PRODUCT_DIVERSITY_SQL}),
+f0 AS (
+  SELECT c.customer_id, c.customer_code, c.first_name, c.last_name, c.email, c.country,
+         c.age_group, c.gender, c.registration_date,
+         CAST(coalesce(os.total_orders, 0) AS BIGINT) AS total_orders,
+         CAST(coalesce(os.total_revenue, 0) AS DECIMAL(22,2)) AS total_revenue,
+         coalesce(os.avg_order_value, 0.0) AS avg_order_value,
+         coalesce(os.first_order_date, c.registration_date) AS first_order_date,
+         coalesce(os.last_order_date, c.registration_date) AS last_order_date,
+         CAST(coalesce(os.days_since_last_order, 9999) AS INTEGER) AS days_since_last_order,
+         CAST(coalesce(rs.total_reviews, 0) AS BIGINT) AS total_reviews,
+         coalesce(rs.avg_rating_given, 0.0) AS avg_rating_given,
+         CAST(coalesce(pd.categories_purchased, 0) AS BIGINT) AS categories_purchased,
+         CAST(coalesce(pd.brands_purchased, 0) AS BIGINT) AS brands_purchased
+  FROM customers c
+  LEFT JOIN os ON os.customer_id = c.customer_id
+  LEFT JOIN rs ON rs.customer_id = c.customer_id
+  LEFT JOIN pd ON pd.customer_id = c.customer_id),
+f1 AS (SELECT *, CAST(date_diff('day', first_order_date, last_order_date) + 1 AS INTEGER)
+              AS customer_lifetime_days FROM f0),
+features AS (
+  SELECT *, coalesce(CAST(total_orders AS DOUBLE) / (CAST(customer_lifetime_days AS DOUBLE) / 30.0), 0.0)
+         AS purchase_frequency FROM f1),
+active AS (SELECT * FROM features WHERE total_orders > 0)
+"""
+
+CUSTOMER_FEATURES_SQL = f"WITH {FEATURES_CTES} SELECT * FROM features"

@@ -17,24 +17,22 @@ from basketlens.functions.expr import amount_mismatch, expected_amount, is_compl
 from basketlens.operators.features import distinct_reviews, distinct_sales
 from basketlens.sources.tables import Tables
 
-# Row-level rules: (table, rule name, condition).  A NULL tested value passes,
-# except for email, where a missing address is itself invalid.
-ROW_RULES = {
-    "products": [("invalid_price", F.col("price") <= 0)],
-    "customers": [("invalid_email", ~F.coalesce(F.col("email").contains("@"), F.lit(False)))],
-    "purchases": [("negative_amount", F.col("total_amount") < 0),
-                  ("invalid_quantity", F.col("quantity") <= 0)],
-    "reviews": [("invalid_rating", (F.col("rating") < 1) | (F.col("rating") > 5))],
-}
-KEYS = {"products": "product_id", "customers": "customer_id",
-        "purchases": "sale_id", "reviews": "review_id"}
+# Row-level rules per table: (rule name, condition).  A NULL tested value
+# passes, except for email, where a missing address is itself invalid.
+def row_rules(table: str) -> list[tuple[str, F.Column]]:
+    rules = {
+        "products": [("invalid_price", F.col("price") <= 0)],
+        "customers": [("invalid_email", ~F.coalesce(F.col("email").contains("@"), F.lit(False)))],
+        "purchases": [("negative_amount", F.col("total_amount") < 0),
+                      ("invalid_quantity", F.col("quantity") <= 0),
+                      ("amount_mismatch", amount_mismatch())],
+        "reviews": [("invalid_rating", (F.col("rating") < 1) | (F.col("rating") > 5))],
+    }
+    return rules[table]
 
 
-def _rules(table: str):
-    rules = list(ROW_RULES[table])
-    if table == "purchases":
-        rules.append(("amount_mismatch", amount_mismatch()))
-    return rules
+KEYS = {"products": "product_id", "customers": "customer_id",
+        "purchases": "sale_id", "reviews": "review_id"}
 
 
 def _tables(t: Tables) -> dict[str, DataFrame]:
@@ -76,7 +74,7 @@ def invalid_prices(products: DataFrame) -> DataFrame:
 
 
 def invalid_emails(customers: DataFrame) -> DataFrame:
-    return customers.where(ROW_RULES["customers"][0][1])
+    return customers.where(row_rules("customers")[0][1])
 
 
 def negative_amounts(purchases: DataFrame) -> DataFrame:
@@ -88,7 +86,7 @@ def invalid_quantities(purchases: DataFrame) -> DataFrame:
 
 
 def invalid_ratings(reviews: DataFrame) -> DataFrame:
-    return reviews.where(ROW_RULES["reviews"][0][1])
+    return reviews.where(row_rules("reviews")[0][1])
 
 
 def column_ranges(t: Tables) -> DataFrame:
@@ -191,7 +189,7 @@ def quality_assessment(t: Tables) -> DataFrame:
     """Violation counts of the twelve rules and an overall verdict."""
     row_counts = []
     for table, df in _tables(t).items():
-        aggs = [F.count_if(cond).alias(name) for name, cond in _rules(table)]
+        aggs = [F.count_if(cond).alias(name) for name, cond in row_rules(table)]
         row_counts.append(df.agg(*aggs))
     prods = t.products.select("product_id", "launch_date", F.lit(True).alias("__p"))
     custs = t.customers.select("customer_id", "registration_date", F.lit(True).alias("__c"))
@@ -233,7 +231,7 @@ def row_rule_violations(t: Tables, with_rows: bool = False) -> DataFrame:
     With ``with_rows`` the violating row itself is carried as a JSON text."""
     out = None
     for table, df in _tables(t).items():
-        names = F.array(*[F.when(cond, F.lit(name)) for name, cond in _rules(table)])
+        names = F.array(*[F.when(cond, F.lit(name)) for name, cond in row_rules(table)])
         hits = df.withColumn("__rules", F.filter(names, lambda x: x.isNotNull()))
         hits = hits.where(F.size("__rules") > 0)
         cols = [F.lit(table).alias("table_name"), F.col(KEYS[table]).alias("row_key"),

@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketlens.functions.expr import mean_of, round_half_up, share_pct
+from basketlens.functions.expr import half_up_sql, mean_of, round_half_up, share_pct
 from basketlens.functions.quantiles import exact_percentiles, round6
 
 QUINTILES = [0.0, 0.2, 0.4, 0.6, 0.8, 1.0]
@@ -144,3 +144,88 @@ def top_segment(summary: DataFrame) -> DataFrame:
             .select(F.col("segment").alias("name"),
                     F.col("total_segment_revenue").alias("revenue"),
                     F.col("customer_count").alias("customers")))
+
+
+# SQL statements of the same results (DuckDB dialect), used to check the jobs.
+def score_sql(src: str, c: str, name: str, descending: bool = False) -> tuple[str, str]:
+    """(CTEs, score expression) of the robust score of ``c`` over ``src``."""
+    edges = (f"list_sort(list_distinct(list_transform(quantile_cont(CAST({c} AS DOUBLE), "
+             f"[0.0, 0.2, 0.4, 0.6, 0.8, 1.0]), lambda e: CAST(round(CAST(CAST(e AS VARCHAR) "
+             f"AS DECIMAL(38,12)), 6) AS DOUBLE))))")
+    ctes = (f"st_{name} AS (SELECT count(DISTINCT {c}) AS d, {edges} AS edges FROM {src}),\n"
+            f"rk_{name} AS (SELECT v, dense_rank() OVER (ORDER BY v) AS ra, "
+            f"dense_rank() OVER (ORDER BY v DESC) AS rd "
+            f"FROM (SELECT DISTINCT {c} AS v FROM {src} WHERE {c} IS NOT NULL) x)")
+    rank = f"rk_{name}.rd" if descending else f"rk_{name}.ra"
+    asc = (f"(1 + len(list_filter(st_{name}.edges[2:len(st_{name}.edges) - 1], "
+           f"lambda e: e < CAST({src}.{c} AS DOUBLE))))")
+    quint = f"(len(st_{name}.edges) - {asc})" if descending else asc
+    expr = (f"CAST(CASE WHEN {src}.{c} IS NULL THEN NULL WHEN st_{name}.d <= 5 "
+            f"THEN ceil({rank} / st_{name}.d * 5) ELSE {quint} END AS INTEGER)")
+    return ctes, expr
+
+
+def _scores_sql() -> str:
+    from basketlens.operators.features import FEATURES_CTES
+    rc, re_ = score_sql("active", "days_since_last_order", "r", descending=True)
+    fc, fe = score_sql("active", "total_orders", "f")
+    mc, me = score_sql("active", "total_revenue", "m")
+    return f"""WITH {FEATURES_CTES}, {rc}, {fc}, {mc},
+scores AS (
+  SELECT active.customer_id, active.days_since_last_order AS recency,
+         active.total_orders AS frequency, active.total_revenue AS monetary,
+         {re_} AS r_score, {fe} AS f_score, {me} AS m_score
+  FROM active CROSS JOIN st_r CROSS JOIN st_f CROSS JOIN st_m
+  LEFT JOIN rk_r ON rk_r.v = active.days_since_last_order
+  LEFT JOIN rk_f ON rk_f.v = active.total_orders
+  LEFT JOIN rk_m ON rk_m.v = active.total_revenue),
+segments AS (
+  SELECT customer_id, r_score, f_score, m_score,
+    CASE WHEN r_score IS NULL OR f_score IS NULL OR m_score IS NULL THEN 'Unclassified'
+         WHEN r_score >= 4 AND f_score >= 4 AND m_score >= 4 THEN 'VIP Champions'
+         WHEN f_score >= 4 AND m_score >= 3 THEN 'Loyal Customers'
+         WHEN m_score >= 4 THEN 'Big Spenders'
+         WHEN m_score >= 3 AND r_score <= 2 THEN 'At Risk'
+         WHEN r_score >= 4 AND f_score <= 2 THEN 'New Customers'
+         WHEN r_score >= 3 AND f_score >= 3 THEN 'Promising'
+         ELSE 'Standard Customers' END AS segment
+  FROM scores),
+summary AS (
+  SELECT s.segment, CAST(count(*) AS BIGINT) AS customer_count,
+         CAST(sum(a.total_revenue) AS DECIMAL(22,2)) AS total_segment_revenue,
+         CAST(sum(a.total_revenue) AS DOUBLE) / count(*) AS avg_revenue,
+         CAST(sum(a.total_orders) AS DOUBLE) / count(*) AS avg_orders,
+         CAST(sum(a.days_since_last_order) AS DOUBLE) / count(*) AS avg_days_since_last,
+         avg(a.avg_order_value) AS avg_order_value
+  FROM segments s JOIN active a ON a.customer_id = s.customer_id
+  GROUP BY s.segment),
+rfm_summary AS (
+  SELECT segment, customer_count, total_segment_revenue,
+         {half_up_sql('avg_revenue')} AS avg_revenue,
+         {half_up_sql('avg_orders')} AS avg_orders,
+         {half_up_sql('avg_days_since_last')} AS avg_days_since_last,
+         {half_up_sql('avg_order_value')} AS avg_order_value,
+         {half_up_sql('customer_count * 100.0 / sum(customer_count) OVER ()')} AS customer_percentage,
+         {half_up_sql('CAST(total_segment_revenue AS DOUBLE) * 100.0 / CAST(sum(total_segment_revenue) OVER () AS DOUBLE)')}
+           AS revenue_percentage
+  FROM summary)
+"""
+
+
+RFM_CTES_SQL = _scores_sql()
+RFM_SCORES_SQL = RFM_CTES_SQL + "SELECT * FROM scores"
+RFM_SEGMENTS_SQL = RFM_CTES_SQL + "SELECT * FROM segments"
+RFM_SUMMARY_SQL = RFM_CTES_SQL + "SELECT * FROM rfm_summary"
+TOP_SEGMENT_SQL = RFM_CTES_SQL + """SELECT segment AS name, total_segment_revenue AS revenue,
+  customer_count AS customers FROM rfm_summary ORDER BY total_segment_revenue DESC, segment LIMIT 1"""
+
+
+def _robust_score_sql() -> str:
+    from basketlens.operators.features import FEATURES_CTES
+    c, e = score_sql("active", "total_orders", "o")
+    return f"""WITH {FEATURES_CTES}, {c}
+SELECT active.customer_id, active.total_orders AS value, {e} AS score
+FROM active CROSS JOIN st_o LEFT JOIN rk_o ON rk_o.v = active.total_orders"""
+
+
+ROBUST_SCORE_SQL = _robust_score_sql()

@@ -1,4 +1,17 @@
-"""SQL statements of what each query returns, for checking the Spark jobs
-against an independent engine (DuckDB) over the same tables."""
+"""SQL statements of what each query returns (DuckDB dialect, views named
+after the tables), for checking the Spark jobs against an independent engine.
+Each statement lives beside the operator it describes."""
 
-ORACLES: dict[str, str] = {}
+from basketlens.operators import features, rfm
+
+ORACLES: dict[str, str] = {
+    "order_stats": features.ORDER_STATS_SQL,
+    "review_stats": features.REVIEW_STATS_SQL,
+    "product_diversity": features.PRODUCT_DIVERSITY_SQL,
+    "customer_features": features.CUSTOMER_FEATURES_SQL,
+    "robust_score": rfm.ROBUST_SCORE_SQL,
+    "rfm_scores": rfm.RFM_SCORES_SQL,
+    "rfm_segments": rfm.RFM_SEGMENTS_SQL,
+    "rfm_summary": rfm.RFM_SUMMARY_SQL,
+    "top_segment": rfm.TOP_SEGMENT_SQL,
+}
