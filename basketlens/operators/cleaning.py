@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketlens.functions.expr import amount_mismatch, expected_amount, is_completed, mean_of, round_half_up
+from basketlens.functions.expr import amount_mismatch, expected_amount, half_up_sql, is_completed, mean_of, round_half_up
 from basketlens.operators.features import distinct_sales
 from basketlens.sources.feed import parse_feed
 from basketlens.sources.tables import CUSTOMER_COLUMNS, PURCHASE_COLUMNS, REVIEW_COLUMNS, Tables
@@ -139,3 +139,142 @@ def upsert_feed(purchases: DataFrame, parsed: DataFrame) -> DataFrame:
     base = distinct_sales(purchases).select(*PURCHASE_COLUMNS)
     kept = base.join(latest.select("sale_id"), "sale_id", "left_anti")
     return kept.unionByName(latest)
+
+
+# SQL statements of the same results (DuckDB dialect), used to check the jobs.
+MISMATCH_SQL = """(unit_price IS NOT NULL AND quantity IS NOT NULL AND discount_amount IS NOT NULL
+  AND shipping_cost IS NOT NULL AND total_amount IS NOT NULL
+  AND abs(unit_price * quantity - discount_amount + shipping_cost - total_amount) > 0.01)"""
+
+_P = ("sale_id, product_id, customer_id, order_date, quantity, unit_price, total_amount, "
+      "discount_amount, shipping_cost, payment_method, shipping_address, order_status")
+
+REPAIRED_DATES_SQL = """SELECT s.sale_id, s.product_id, s.customer_id,
+  CASE WHEN s.order_date < p.launch_date THEN CAST(p.launch_date + 15 AS DATE) ELSE s.order_date END AS order_date,
+  s.quantity, s.unit_price, s.total_amount, s.discount_amount, s.shipping_cost, s.payment_method,
+  s.shipping_address, s.order_status
+FROM purchases s LEFT JOIN products p ON p.product_id = s.product_id"""
+
+REPAIR_ORDER_DATES_SQL = REPAIRED_DATES_SQL
+
+REPAIRED_CUSTOMERS_SQL = f"""SELECT c.customer_id, c.customer_code, c.first_name, c.last_name, c.email,
+  CASE WHEN c.registration_date > f.first_order_date THEN CAST(f.first_order_date - 10 AS DATE)
+       ELSE c.registration_date END AS registration_date,
+  c.country, c.state, c.city, c.age_group, c.gender
+FROM customers c LEFT JOIN (SELECT customer_id, min(order_date) AS first_order_date
+  FROM ({REPAIRED_DATES_SQL}) r WHERE customer_id IS NOT NULL GROUP BY customer_id) f
+  ON f.customer_id = c.customer_id"""
+
+REPAIR_REGISTRATION_DATES_SQL = REPAIRED_CUSTOMERS_SQL
+
+
+def _recompute(src: str) -> str:
+    return f"""SELECT sale_id, product_id, customer_id, order_date, quantity, unit_price,
+  CASE WHEN {MISMATCH_SQL} THEN CAST(round(unit_price * quantity - discount_amount + shipping_cost, 2)
+       AS DECIMAL(12,2)) ELSE total_amount END AS total_amount,
+  discount_amount, shipping_cost, payment_method, shipping_address, order_status FROM {src}"""
+
+
+RECOMPUTE_TOTALS_SQL = _recompute("purchases")
+
+FIX_NEGATIVE_AMOUNTS_SQL = """SELECT sale_id, product_id, customer_id, order_date, quantity, unit_price,
+  CASE WHEN total_amount < 0 THEN -total_amount ELSE total_amount END AS total_amount,
+  discount_amount, shipping_cost, payment_method, shipping_address, order_status FROM purchases"""
+
+CLAMP_RATINGS_SQL = """SELECT review_id, product_id, customer_id,
+  CAST(CASE WHEN rating < 1 THEN 1 WHEN rating > 5 THEN 5 ELSE rating END AS INTEGER) AS rating,
+  review_text, review_date, helpful_votes, verified_purchase FROM reviews"""
+
+DROP_NULL_KEYS_SQL = f"SELECT {_P} FROM purchases WHERE customer_id IS NOT NULL AND product_id IS NOT NULL"
+
+
+def _validate(purchases: str, customers: str) -> str:
+    return f"""SELECT
+  (SELECT CAST(count(*) AS BIGINT) FROM {purchases} s JOIN products p ON p.product_id = s.product_id
+     WHERE s.order_date < p.launch_date) AS sales_before_launch,
+  (SELECT CAST(count(*) AS BIGINT) FROM {purchases} s JOIN {customers} c ON c.customer_id = s.customer_id
+     WHERE s.order_date < c.registration_date) AS sales_before_registration,
+  (SELECT CAST(count(*) AS BIGINT) FROM {purchases} WHERE {MISMATCH_SQL}) AS amount_mismatches"""
+
+
+VALIDATE_REPAIRS_SQL = _validate("purchases", "customers")
+
+READINESS_CHECKS_SQL = """SELECT
+  (SELECT CAST(count_if(total_amount < 0) AS BIGINT) FROM purchases) AS negative_totals,
+  (SELECT CAST(count_if(rating < 1 OR rating > 5) AS BIGINT) FROM reviews) AS invalid_ratings,
+  (SELECT CAST(count_if(customer_id IS NULL) AS BIGINT) FROM purchases) AS null_customer_sales,
+  (SELECT CAST(count_if(product_id IS NULL) AS BIGINT) FROM purchases) AS null_product_sales"""
+
+
+def _stats(purchases: str, customers: str) -> str:
+    return f"""SELECT
+  (SELECT CAST(count(*) AS BIGINT) FROM products) AS products,
+  (SELECT CAST(count(*) AS BIGINT) FROM {customers}) AS customers,
+  (SELECT CAST(count(*) AS BIGINT) FROM {purchases}) AS purchases,
+  (SELECT CAST(count(*) AS BIGINT) FROM reviews) AS reviews,
+  (SELECT CAST(count(*) AS BIGINT) FROM products) + (SELECT count(*) FROM {customers})
+    + (SELECT count(*) FROM {purchases}) + (SELECT count(*) FROM reviews) AS total_records,
+  (SELECT CAST(sum(total_amount) AS DECIMAL(22,2)) FROM (SELECT DISTINCT sale_id, total_amount
+     FROM {purchases} WHERE order_status = 'completed') d) AS completed_revenue,
+  (SELECT {half_up_sql('CAST(sum(total_amount) AS DOUBLE) / nullif(count(total_amount), 0)')}
+     FROM (SELECT DISTINCT sale_id, total_amount FROM {purchases} WHERE order_status = 'completed') d)
+     AS avg_order_value"""
+
+
+DATASET_STATS_SQL = _stats("purchases", "customers")
+
+BACKUP_SNAPSHOT_SQL = f"SELECT {_P} FROM purchases"
+
+PURCHASE_DEDUP_SQL = f"SELECT DISTINCT {_P} FROM purchases"
+
+CONSISTENCY_CLEANING_SQL = f"""WITH rp AS ({_recompute(f'({REPAIRED_DATES_SQL}) x')}),
+rc AS ({REPAIRED_CUSTOMERS_SQL})
+SELECT v.*, s.* FROM ({_validate('rp', 'rc')}) v, ({_stats('rp', 'rc')}) s"""
+
+MINIMAL_CLEANING_SQL = f"""WITH mp AS (SELECT * FROM ({FIX_NEGATIVE_AMOUNTS_SQL}) x
+    WHERE customer_id IS NOT NULL AND product_id IS NOT NULL),
+mr AS (SELECT * FROM ({CLAMP_RATINGS_SQL}) y WHERE customer_id IS NOT NULL AND product_id IS NOT NULL)
+SELECT CAST((SELECT count_if(total_amount < 0) FROM mp) AS BIGINT) AS negative_totals,
+  CAST((SELECT count_if(rating < 1 OR rating > 5) FROM mr) AS BIGINT) AS invalid_ratings,
+  CAST((SELECT count_if(customer_id IS NULL) FROM mp) AS BIGINT) AS null_customer_sales,
+  CAST((SELECT count_if(product_id IS NULL) FROM mp) AS BIGINT) AS null_product_sales,
+  CAST((SELECT count(*) FROM mp) AS BIGINT) AS purchases_rows,
+  CAST((SELECT count(*) FROM mr) AS BIGINT) AS reviews_rows"""
+
+
+def _id(c: str) -> str:
+    return f"CASE WHEN regexp_full_match(trim({c}), '[0-9]+') THEN TRY_CAST(trim({c}) AS BIGINT) END"
+
+
+def _money(c: str) -> str:
+    return (f"coalesce(CASE WHEN regexp_full_match(trim({c}), '-?[0-9]+([.][0-9]{{1,2}})?') "
+            f"THEN TRY_CAST(trim({c}) AS DECIMAL(12,2)) END, CAST(0 AS DECIMAL(12,2)))")
+
+
+PARSED_FEED_SQL = f"""SELECT {_id('sale_id')} AS sale_id, {_id('product_id')} AS product_id,
+  {_id('customer_id')} AS customer_id,
+  CASE WHEN regexp_full_match(trim(order_date), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+         THEN CAST(try_strptime(trim(order_date), '%Y-%m-%d') AS DATE)
+       WHEN regexp_full_match(trim(order_date), '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}')
+         THEN CAST(try_strptime(trim(order_date), '%m/%d/%Y') AS DATE) END AS order_date,
+  CASE WHEN regexp_full_match(trim(quantity), '-?[0-9]+([.]0+)?')
+       THEN TRY_CAST(regexp_extract(trim(quantity), '^(-?[0-9]+)', 1) AS INTEGER) END AS quantity,
+  {_money('unit_price')} AS unit_price, {_money('total_amount')} AS total_amount,
+  {_money('discount_amount')} AS discount_amount, {_money('shipping_cost')} AS shipping_cost,
+  payment_method, replace(replace(shipping_address, chr(13), ' '), chr(10), ' ') AS shipping_address,
+  order_status, source_file, loaded_at
+FROM purchase_feed"""
+
+INGEST_PURCHASE_FEED_SQL = PARSED_FEED_SQL
+
+PURCHASE_FEED_UPSERT_SQL = f"""WITH parsed AS ({PARSED_FEED_SQL}),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY sale_id ORDER BY loaded_at DESC NULLS LAST,
+    source_file DESC NULLS LAST, product_id DESC NULLS LAST, customer_id DESC NULLS LAST,
+    order_date DESC NULLS LAST, quantity DESC NULLS LAST, unit_price DESC NULLS LAST,
+    total_amount DESC NULLS LAST, discount_amount DESC NULLS LAST, shipping_cost DESC NULLS LAST,
+    payment_method DESC NULLS LAST, shipping_address DESC NULLS LAST, order_status DESC NULLS LAST) AS rn
+  FROM parsed WHERE sale_id IS NOT NULL),
+latest AS (SELECT {_P} FROM ranked WHERE rn = 1)
+SELECT * FROM latest
+UNION ALL
+SELECT DISTINCT {_P} FROM purchases p WHERE NOT EXISTS (SELECT 1 FROM latest l WHERE l.sale_id = p.sale_id)"""

@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketlens.functions.expr import (clv_tier, market_category, mean_of, performance_category,
-                                       rating_category, risk_category, round_half_up, share_pct)
+from basketlens.functions.expr import (clv_tier, half_up_sql, market_category, mean_of, performance_category,
+                                       rating_category, risk_category, round_half_up)
 from basketlens.functions.quantiles import kth_smallest
 from basketlens.operators.features import completed_sales, distinct_reviews, distinct_sales
 from basketlens.sources.tables import Tables
@@ -335,3 +335,155 @@ def approx_unique_customers(purchases: DataFrame, products: DataFrame, rsd: floa
         products.select("product_id", "category"), "product_id")
     return (j.groupBy(F.trunc("order_date", "month").alias("month_date"), "category")
             .agg(F.approx_count_distinct("customer_id", rsd).alias("approx_customers")))
+
+
+# SQL statements of the same results (DuckDB dialect), used to check the jobs.
+_DONE = "(SELECT DISTINCT * FROM purchases WHERE order_status = 'completed')"
+
+
+def _sales_mart_sql(compat: bool, limit: int = 100000) -> str:
+    net = ("CAST(s.total_amount - s.discount_amount AS DECIMAL(22,2))" if compat else "s.total_amount")
+    disc = half_up_sql("CAST(s.discount_amount AS DOUBLE) * 100.0 / CAST(s.total_amount AS DOUBLE)")
+    return f"""SELECT s.sale_id, s.customer_id, s.product_id, s.order_date, s.quantity, s.unit_price,
+  s.total_amount, s.discount_amount, s.payment_method, s.order_status, p.title AS product_name,
+  p.category, p.subcategory, p.brand, p.price AS product_list_price, c.country AS customer_country,
+  c.age_group AS customer_age_group, CAST(year(s.order_date) AS INTEGER) AS order_year,
+  CAST(month(s.order_date) AS INTEGER) AS order_month, CAST(quarter(s.order_date) AS INTEGER) AS order_quarter,
+  {net} AS net_revenue,
+  CASE WHEN s.total_amount = 0 OR s.total_amount IS NULL THEN NULL ELSE {disc} END AS discount_percentage,
+  strftime(s.order_date, '%Y-%m') AS year_month
+FROM {_DONE} s JOIN products p ON p.product_id = s.product_id JOIN customers c ON c.customer_id = s.customer_id
+ORDER BY s.order_date DESC NULLS LAST, s.sale_id DESC LIMIT {limit}"""
+
+
+SALES_MART_SQL = _sales_mart_sql(False)
+SALES_MART_COMPAT_SQL = _sales_mart_sql(True)
+
+
+def _product_performance_sql(compat: bool) -> str:
+    if compat:
+        cnt, rev, units, revs = ("s.s * greatest(coalesce(r.r, 0), 1)", "s.rev * greatest(coalesce(r.r, 0), 1)",
+                                 "s.units * greatest(coalesce(r.r, 0), 1)", "r.r * greatest(coalesce(s.s, 0), 1)")
+    else:
+        cnt, rev, units, revs = "s.s", "s.rev", "s.units", "r.r"
+    return f"""WITH s AS (SELECT product_id, count(*) AS s, sum(total_amount) AS rev, sum(quantity) AS units,
+    CAST(sum(total_amount) AS DOUBLE) / nullif(count(total_amount), 0) AS avg_sale_amount,
+    count(DISTINCT customer_id) AS unique_customers FROM {_DONE} d GROUP BY product_id),
+r AS (SELECT product_id, count(*) AS r, avg(CAST(rating AS DOUBLE)) AS avg_rating
+    FROM (SELECT DISTINCT * FROM reviews) x GROUP BY product_id),
+j AS (SELECT p.product_id, p.title AS product_name, p.category, p.subcategory, p.brand,
+    p.price AS list_price, p.launch_date,
+    CAST(coalesce({cnt}, 0) AS BIGINT) AS total_sales_count,
+    CAST(coalesce({rev}, 0) AS DECIMAL(22,2)) AS total_revenue,
+    CAST(coalesce({units}, 0) AS BIGINT) AS units_sold,
+    coalesce(s.avg_sale_amount, 0.0) AS avg_sale_amount,
+    CAST(coalesce(s.unique_customers, 0) AS BIGINT) AS unique_customers,
+    CAST(coalesce({revs}, 0) AS BIGINT) AS review_count,
+    coalesce(r.avg_rating, 0.0) AS avg_rating
+  FROM products p LEFT JOIN s ON s.product_id = p.product_id LEFT JOIN r ON r.product_id = p.product_id)
+SELECT *,
+  CASE WHEN total_revenue >= 100000 THEN 'Top Performer' WHEN total_revenue >= 50000 THEN 'High Performer'
+       WHEN total_revenue >= 10000 THEN 'Medium Performer' WHEN total_revenue > 0 THEN 'Low Performer'
+       ELSE 'No Sales' END AS performance_category,
+  CASE WHEN avg_rating >= 4.5 THEN 'Excellent' WHEN avg_rating >= 4 THEN 'Good'
+       WHEN avg_rating >= 3.5 THEN 'Average' WHEN avg_rating >= 3 THEN 'Below Average'
+       WHEN avg_rating > 0 THEN 'Poor' ELSE 'No Ratings' END AS rating_category
+FROM j"""
+
+
+PRODUCT_PERFORMANCE_SQL = _product_performance_sql(False)
+PRODUCT_PERFORMANCE_COMPAT_SQL = _product_performance_sql(True)
+
+
+def _growth(c: str) -> str:
+    prev = f"lag({c}) OVER (ORDER BY month_date)"
+    return (f"CASE WHEN {prev} IS NULL OR {prev} = 0 THEN NULL ELSE "
+            f"{half_up_sql(f'(CAST({c} AS DOUBLE) / CAST({prev} AS DOUBLE) - 1.0) * 100.0')} END")
+
+
+MONTHLY_TRENDS_SQL = f"""WITH m AS (
+  SELECT CAST(date_trunc('month', s.order_date) AS DATE) AS month_date,
+    CAST(count(*) AS BIGINT) AS total_transactions,
+    CAST(sum(s.total_amount) AS DECIMAL(22,2)) AS monthly_revenue,
+    CAST(sum(s.total_amount) AS DOUBLE) / nullif(count(s.total_amount), 0) AS avg_order_value,
+    CAST(sum(s.quantity) AS BIGINT) AS total_units_sold,
+    CAST(count(DISTINCT s.customer_id) AS BIGINT) AS unique_customers,
+    {", ".join(f"CAST(coalesce(sum(s.total_amount) FILTER (WHERE p.category = '{v}'), 0) AS DECIMAL(22,2)) AS {n}_revenue" for n, v in MONTHLY_CATEGORIES)}
+  FROM {_DONE} s JOIN products p ON p.product_id = s.product_id
+  WHERE s.order_date IS NOT NULL GROUP BY 1)
+SELECT month_date, CAST(year(month_date) AS INTEGER) AS year, CAST(month(month_date) AS INTEGER) AS month_number,
+  total_transactions, monthly_revenue, avg_order_value, total_units_sold, unique_customers,
+  {", ".join(f"{n}_revenue" for n, _ in MONTHLY_CATEGORIES)},
+  {_growth('monthly_revenue')} AS revenue_mom_growth, {_growth('unique_customers')} AS customer_mom_growth,
+  strftime(month_date, '%Y-%m') AS year_month
+FROM m"""
+
+
+def _customer_overview_sql(compat: bool) -> str:
+    if compat:
+        orders = "sum(a * s) FILTER (WHERE s > 0) * 1.0 / sum(a) FILTER (WHERE s > 0)"
+        value = ("CAST(sum(a * v) FILTER (WHERE s > 0) AS DOUBLE) / "
+                 "sum(a) FILTER (WHERE s > 0 AND v IS NOT NULL)")
+    else:
+        orders = "CAST(sum(s) FILTER (WHERE s > 0) AS DOUBLE) / count(*) FILTER (WHERE s > 0)"
+        value = ("CAST(sum(v) FILTER (WHERE s > 0) AS DOUBLE) / "
+                 "count(v) FILTER (WHERE s > 0)")
+    return f"""WITH per AS (SELECT customer_id, count(*) AS a, count_if(order_status = 'completed') AS s,
+    sum(total_amount) FILTER (WHERE order_status = 'completed') AS v
+  FROM (SELECT DISTINCT sale_id, customer_id, order_status, total_amount FROM purchases
+        WHERE customer_id IS NOT NULL) d GROUP BY customer_id),
+j AS (SELECT c.customer_id, per.a, per.s, per.v FROM customers c LEFT JOIN per ON per.customer_id = c.customer_id)
+SELECT CAST(count(*) AS BIGINT) AS total_customers, CAST(count_if(a > 0) AS BIGINT) AS purchasing_customers,
+  {half_up_sql(orders, 1)} AS avg_orders_per_customer, {half_up_sql(value, 2)} AS avg_customer_value
+FROM j"""
+
+
+CUSTOMER_OVERVIEW_SQL = _customer_overview_sql(False)
+CUSTOMER_OVERVIEW_COMPAT_SQL = _customer_overview_sql(True)
+
+
+def _category_overview_sql(compat: bool) -> str:
+    if compat:
+        n = "sum(greatest(a, 1))"
+        price = ("CAST(sum(price * greatest(a, 1)) AS DOUBLE) / "
+                 "sum(greatest(a, 1)) FILTER (WHERE price IS NOT NULL)")
+    else:
+        n = "count(*)"
+        price = "CAST(sum(price) AS DOUBLE) / nullif(count(price), 0)"
+    return f"""WITH per AS (SELECT product_id, count(*) AS a FROM (SELECT DISTINCT sale_id, product_id
+    FROM purchases WHERE product_id IS NOT NULL) d GROUP BY product_id),
+j AS (SELECT p.category, p.price, coalesce(per.a, 0) AS a FROM products p LEFT JOIN per ON per.product_id = p.product_id),
+g AS (SELECT category, CAST({n} AS BIGINT) AS products, {half_up_sql(price)} AS avg_price,
+        CAST(sum(a) AS BIGINT) AS total_sales FROM j GROUP BY category)
+SELECT *, CAST(row_number() OVER (ORDER BY total_sales DESC, category ASC NULLS LAST) AS INTEGER) AS rank FROM g"""
+
+
+CATEGORY_OVERVIEW_SQL = _category_overview_sql(False)
+CATEGORY_OVERVIEW_COMPAT_SQL = _category_overview_sql(True)
+
+REVIEW_OVERVIEW_SQL = f"""SELECT {half_up_sql('avg(CAST(rating AS DOUBLE))')} AS avg_rating,
+  CAST(count(*) AS BIGINT) AS total_reviews, CAST(count_if(verified_purchase) AS BIGINT) AS verified_reviews
+FROM (SELECT DISTINCT review_id, rating, verified_purchase FROM reviews) r"""
+
+
+def _top_categories_sql(compat: bool, n: int = 5) -> str:
+    if compat:
+        agg = """CAST(sum(s.s * greatest(coalesce(r.r, 0), 1)) AS BIGINT) AS total_sales,
+    CAST(sum(s.rev * greatest(coalesce(r.r, 0), 1)) AS DECIMAL(22,2)) AS revenue,
+    CAST(sum(r.rsum * s.s) AS DOUBLE) / nullif(sum(r.rcnt * s.s), 0) AS avg_rating"""
+    else:
+        agg = """CAST(sum(s.s) AS BIGINT) AS total_sales, CAST(sum(s.rev) AS DECIMAL(22,2)) AS revenue,
+    CAST(sum(r.rsum) AS DOUBLE) / nullif(sum(r.rcnt), 0) AS avg_rating"""
+    return f"""WITH s AS (SELECT product_id, count(*) AS s, sum(total_amount) AS rev FROM {_DONE} d
+    WHERE product_id IS NOT NULL GROUP BY product_id),
+r AS (SELECT product_id, count(*) AS r, sum(rating) AS rsum, count(rating) AS rcnt
+    FROM (SELECT DISTINCT review_id, product_id, rating FROM reviews) x GROUP BY product_id),
+g AS (SELECT p.category, {agg}
+  FROM products p JOIN s ON s.product_id = p.product_id LEFT JOIN r ON r.product_id = p.product_id
+  WHERE p.category IS NOT NULL GROUP BY p.category)
+SELECT * FROM (SELECT *, CAST(row_number() OVER (ORDER BY revenue DESC NULLS LAST, category) AS INTEGER) AS rank
+  FROM g) x WHERE rank <= {n}"""
+
+
+TOP_CATEGORIES_SQL = _top_categories_sql(False)
+TOP_CATEGORIES_COMPAT_SQL = _top_categories_sql(True)

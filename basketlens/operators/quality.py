@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from basketlens.functions.expr import amount_mismatch, expected_amount, is_completed, mean_of, round_half_up
+from basketlens.functions.expr import amount_mismatch, expected_amount, half_up_sql, is_completed, mean_of, round_half_up
 from basketlens.operators.features import distinct_reviews, distinct_sales
 from basketlens.sources.tables import Tables
 
@@ -280,3 +280,160 @@ def dataset_profile(t: Tables) -> DataFrame:
         "completed_revenue", "avg_completed_order", "completion_rate",
         "distinct_countries", "distinct_categories", "distinct_brands", "top_countries",
         "min_price", "max_price", "avg_rating", "verified_rate")
+
+
+# SQL statements of the same results (DuckDB dialect), used to check the jobs.
+def _completeness_sql() -> str:
+    from basketlens.sources.tables import SCHEMAS
+    parts = []
+    for table in ("products", "customers", "purchases", "reviews"):
+        for f in SCHEMAS[table].fields:
+            parts.append(
+                f"SELECT '{table}' AS table_name, '{f.name}' AS column_name, "
+                f"CAST(count_if({f.name} IS NULL) AS BIGINT) AS missing_count, "
+                f"CASE WHEN count(*) = 0 THEN 0.0 ELSE "
+                f"{half_up_sql(f'count_if({f.name} IS NULL) * 100.0 / count(*)')} END AS missing_percentage, "
+                f"'{f.dataType.simpleString()}' AS data_type FROM {table}")
+    return "\nUNION ALL\n".join(parts)
+
+
+COLUMN_COMPLETENESS_SQL = _completeness_sql()
+
+COLUMN_RANGES_SQL = """
+SELECT 'products.price' AS column_name, CAST(min(price) AS DECIMAL(22,2)) AS min_value,
+       CAST(max(price) AS DECIMAL(22,2)) AS max_value FROM products
+UNION ALL
+SELECT 'purchases.total_amount', CAST(min(total_amount) AS DECIMAL(22,2)),
+       CAST(max(total_amount) AS DECIMAL(22,2)) FROM purchases
+UNION ALL
+SELECT 'purchases.quantity', CAST(min(quantity) AS DECIMAL(22,2)),
+       CAST(max(quantity) AS DECIMAL(22,2)) FROM purchases
+"""
+
+
+def _dist_sql(table: str, column: str, numeric: bool = False, top: int | None = None) -> str:
+    order = "v" if numeric else "count DESC, v"
+    where = f"WHERE rank <= {top}" if top else ""
+    return f"""SELECT column_name, value, count, percentage, rank FROM (
+  SELECT '{table}.{column}' AS column_name, CAST(v AS VARCHAR) AS value, count,
+         {half_up_sql('count * 100.0 / total')} AS percentage,
+         CAST(row_number() OVER (ORDER BY {order}) AS INTEGER) AS rank
+  FROM (SELECT {column} AS v, CAST(count(*) AS BIGINT) AS count,
+               (SELECT count(*) FROM {table}) AS total
+        FROM {table} WHERE {column} IS NOT NULL GROUP BY {column}) g) x {where}"""
+
+
+VALUE_DISTRIBUTION_SQL = "\nUNION ALL\n".join([
+    _dist_sql("products", "category"), _dist_sql("customers", "country", top=5),
+    _dist_sql("purchases", "order_status"), _dist_sql("reviews", "rating", numeric=True)])
+
+ORPHAN_ROWS_SQL = """
+SELECT 'purchases' AS child_table, 'product' AS relation, sale_id AS row_key, product_id AS missing_key
+FROM purchases c WHERE NOT EXISTS (SELECT 1 FROM products p WHERE p.product_id = c.product_id)
+UNION ALL
+SELECT 'purchases', 'customer', sale_id, customer_id
+FROM purchases c WHERE NOT EXISTS (SELECT 1 FROM customers p WHERE p.customer_id = c.customer_id)
+UNION ALL
+SELECT 'reviews', 'product', review_id, product_id
+FROM reviews c WHERE NOT EXISTS (SELECT 1 FROM products p WHERE p.product_id = c.product_id)
+UNION ALL
+SELECT 'reviews', 'customer', review_id, customer_id
+FROM reviews c WHERE NOT EXISTS (SELECT 1 FROM customers p WHERE p.customer_id = c.customer_id)
+"""
+
+SALES_BEFORE_LAUNCH_SQL = """
+SELECT s.sale_id, s.product_id, s.order_date, p.launch_date,
+       CAST(date_diff('day', s.order_date, p.launch_date) AS INTEGER) AS days_early
+FROM (SELECT DISTINCT sale_id, product_id, order_date FROM purchases) s
+JOIN products p ON p.product_id = s.product_id
+WHERE s.order_date < p.launch_date
+"""
+
+_FIRST_ORDERS = """(SELECT customer_id, min(order_date) AS first_order_date FROM purchases
+  WHERE customer_id IS NOT NULL GROUP BY customer_id)"""
+
+PURCHASES_BEFORE_REGISTRATION_SQL = f"""
+SELECT c.customer_id, c.registration_date, f.first_order_date,
+       CAST(date_diff('day', f.first_order_date, c.registration_date) AS INTEGER) AS days_early
+FROM customers c JOIN {_FIRST_ORDERS} f ON f.customer_id = c.customer_id
+WHERE c.registration_date > f.first_order_date
+"""
+
+PURCHASES_BEFORE_REGISTRATION_COMPAT_SQL = PURCHASES_BEFORE_REGISTRATION_SQL + """
+  AND c.customer_code IS NOT NULL AND c.first_name IS NOT NULL AND c.last_name IS NOT NULL
+  AND c.email IS NOT NULL AND c.country IS NOT NULL AND c.state IS NOT NULL
+  AND c.city IS NOT NULL AND c.age_group IS NOT NULL AND c.gender IS NOT NULL
+"""
+
+MISMATCH_SQL = """(unit_price IS NOT NULL AND quantity IS NOT NULL AND discount_amount IS NOT NULL
+  AND shipping_cost IS NOT NULL AND total_amount IS NOT NULL
+  AND abs(unit_price * quantity - discount_amount + shipping_cost - total_amount) > 0.01)"""
+
+AMOUNT_MISMATCHES_SQL = f"""
+SELECT sale_id, total_amount,
+       CAST(unit_price * quantity - discount_amount + shipping_cost AS DECIMAL(22,2)) AS expected_amount,
+       CAST(total_amount - (unit_price * quantity - discount_amount + shipping_cost) AS DECIMAL(22,2)) AS difference
+FROM (SELECT DISTINCT * FROM purchases) s WHERE {MISMATCH_SQL}
+"""
+
+ROW_RULE_VIOLATIONS_SQL = f"""
+SELECT 'products' AS table_name, product_id AS row_key, 'invalid_price' AS rule FROM products WHERE price <= 0
+UNION ALL SELECT 'customers', customer_id, 'invalid_email' FROM customers
+  WHERE email IS NULL OR NOT contains(email, '@')
+UNION ALL SELECT 'purchases', sale_id, 'negative_amount' FROM purchases WHERE total_amount < 0
+UNION ALL SELECT 'purchases', sale_id, 'invalid_quantity' FROM purchases WHERE quantity <= 0
+UNION ALL SELECT 'purchases', sale_id, 'amount_mismatch' FROM purchases WHERE {MISMATCH_SQL}
+UNION ALL SELECT 'reviews', review_id, 'invalid_rating' FROM reviews WHERE rating < 1 OR rating > 5
+"""
+
+QUALITY_ASSESSMENT_SQL = f"""
+WITH counts AS (
+  SELECT 'invalid_price' AS rule, (SELECT count(*) FROM products WHERE price <= 0) AS violations
+  UNION ALL SELECT 'invalid_email', (SELECT count(*) FROM customers WHERE email IS NULL OR NOT contains(email, '@'))
+  UNION ALL SELECT 'negative_amount', (SELECT count(*) FROM purchases WHERE total_amount < 0)
+  UNION ALL SELECT 'invalid_quantity', (SELECT count(*) FROM purchases WHERE quantity <= 0)
+  UNION ALL SELECT 'invalid_rating', (SELECT count(*) FROM reviews WHERE rating < 1 OR rating > 5)
+  UNION ALL SELECT 'purchase_orphan_product', (SELECT count(*) FROM purchases c
+    WHERE NOT EXISTS (SELECT 1 FROM products p WHERE p.product_id = c.product_id))
+  UNION ALL SELECT 'purchase_orphan_customer', (SELECT count(*) FROM purchases c
+    WHERE NOT EXISTS (SELECT 1 FROM customers p WHERE p.customer_id = c.customer_id))
+  UNION ALL SELECT 'review_orphan_product', (SELECT count(*) FROM reviews c
+    WHERE NOT EXISTS (SELECT 1 FROM products p WHERE p.product_id = c.product_id))
+  UNION ALL SELECT 'review_orphan_customer', (SELECT count(*) FROM reviews c
+    WHERE NOT EXISTS (SELECT 1 FROM customers p WHERE p.customer_id = c.customer_id))
+  UNION ALL SELECT 'sale_before_launch', (SELECT count(*) FROM purchases s JOIN products p
+    ON p.product_id = s.product_id WHERE s.order_date < p.launch_date)
+  UNION ALL SELECT 'purchase_before_registration', (SELECT count(*) FROM customers c
+    JOIN {_FIRST_ORDERS} f ON f.customer_id = c.customer_id WHERE c.registration_date > f.first_order_date)
+  UNION ALL SELECT 'amount_mismatch', (SELECT count(*) FROM purchases WHERE {MISMATCH_SQL}))
+SELECT rule, CAST(violations AS BIGINT) AS violations, violations = 0 AS passed FROM counts
+UNION ALL
+SELECT 'all', CAST(sum(violations) AS BIGINT), sum(violations) = 0 FROM counts
+"""
+
+DATASET_PROFILE_SQL = """
+WITH ds AS (SELECT DISTINCT sale_id, order_status, total_amount FROM purchases),
+dr AS (SELECT DISTINCT review_id, rating, verified_purchase FROM reviews),
+e AS (SELECT least((SELECT min(launch_date) FROM products), (SELECT min(registration_date) FROM customers),
+                   (SELECT min(order_date) FROM purchases), (SELECT min(review_date) FROM reviews)) AS earliest,
+             greatest((SELECT max(order_date) FROM purchases), (SELECT max(review_date) FROM reviews)) AS latest),
+tc AS (SELECT list(country ORDER BY n DESC, country) AS l FROM
+       (SELECT country, count(*) AS n FROM customers WHERE country IS NOT NULL GROUP BY country))
+SELECT
+  CAST((SELECT count(*) FROM products) + (SELECT count(*) FROM customers)
+       + (SELECT count(*) FROM purchases) + (SELECT count(*) FROM reviews) AS BIGINT) AS total_records,
+  e.earliest AS earliest_date, e.latest AS latest_date,
+  CAST(date_diff('day', e.earliest, e.latest) AS INTEGER) AS span_days,
+  (SELECT CAST(sum(total_amount) FILTER (WHERE order_status = 'completed') AS DECIMAL(22,2)) FROM ds) AS completed_revenue,
+  (SELECT CAST(sum(total_amount) FILTER (WHERE order_status = 'completed') AS DOUBLE)
+          / nullif(count(total_amount) FILTER (WHERE order_status = 'completed'), 0) FROM ds) AS avg_completed_order,
+  (SELECT count_if(order_status = 'completed') * 1.0 / nullif(count(*), 0) FROM ds) AS completion_rate,
+  (SELECT CAST(count(DISTINCT country) AS BIGINT) FROM customers) AS distinct_countries,
+  (SELECT CAST(count(DISTINCT category) AS BIGINT) FROM products) AS distinct_categories,
+  (SELECT CAST(count(DISTINCT brand) AS BIGINT) FROM products) AS distinct_brands,
+  tc.l[1:3] AS top_countries,
+  (SELECT min(price) FROM products) AS min_price, (SELECT max(price) FROM products) AS max_price,
+  (SELECT avg(CAST(rating AS DOUBLE)) FROM dr) AS avg_rating,
+  (SELECT avg(CAST(verified_purchase AS DOUBLE)) FROM dr) AS verified_rate
+FROM e, tc
+"""

@@ -65,3 +65,16 @@ def load_verification(t: Tables) -> DataFrame:
           .select(F.lit("reviews_with_customer").alias("measure"), "value"))
     return counts.unionByName(total).unionByName(pw).unionByName(rw) \
         .select("measure", F.col("value").cast("bigint").alias("value"))
+
+
+# SQL statement of the same result (DuckDB dialect), used to check the job.
+LOAD_VERIFICATION_SQL = """
+SELECT 'products' AS measure, CAST(count(*) AS BIGINT) AS value FROM products
+UNION ALL SELECT 'customers', count(*) FROM customers
+UNION ALL SELECT 'purchases', count(*) FROM purchases
+UNION ALL SELECT 'reviews', count(*) FROM reviews
+UNION ALL SELECT 'total', (SELECT count(*) FROM products) + (SELECT count(*) FROM customers)
+  + (SELECT count(*) FROM purchases) + (SELECT count(*) FROM reviews)
+UNION ALL SELECT 'purchases_with_product', count(*) FROM purchases s JOIN products p ON p.product_id = s.product_id
+UNION ALL SELECT 'reviews_with_customer', count(*) FROM reviews r JOIN customers c ON c.customer_id = r.customer_id
+"""
