@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketlens.functions.expr import clv_tier, is_completed, mean_of, round_half_up, share_pct
+from basketlens.functions.expr import clv_tier, half_up_sql, is_completed, mean_of, round_half_up, share_pct
 from basketlens.functions.quantiles import exact_percentiles
 
 MONEY_SUM = "decimal(22,2)"
@@ -220,3 +220,61 @@ def customer_segments_table(active: DataFrame, clustered: DataFrame, churn: Data
                 F.lit(acquisition_cost).cast("decimal(12,2)").alias("acquisition_cost"),
                 F.coalesce("churn_probability", F.lit(0.0)).alias("churn_probability"),
                 F.col("last_order_date").alias("last_purchase_date")))
+
+
+# SQL statements of the same results (DuckDB dialect), used to check the jobs.
+def predict_clv_sql(src: str = "active", p: str | None = None) -> str:
+    """SELECT of :func:`predict_clv` over relation ``src`` (with churn
+    probability column ``p`` when given)."""
+    if p is None:
+        months = "CASE WHEN days_since_last_order < 90 THEN 24 WHEN days_since_last_order < 180 THEN 12 ELSE 6 END"
+    else:
+        months = f"CASE WHEN {p} > 0.7 THEN 6 WHEN days_since_last_order < 90 THEN 24 ELSE 12 END"
+    raw = "avg_order_value * greatest(purchase_frequency, 0.1) * lifetime_months"
+    total = f"CAST(total_revenue AS DOUBLE) + {raw}"
+    return f"""SELECT customer_id, historical_clv, predicted_monthly_orders, lifetime_months,
+  {half_up_sql(raw)} AS predicted_clv, {half_up_sql(total)} AS total_clv,
+  CASE WHEN {half_up_sql(total)} >= 5000 THEN 'Platinum' WHEN {half_up_sql(total)} >= 2000 THEN 'Gold'
+       WHEN {half_up_sql(total)} >= 1000 THEN 'Silver' WHEN {half_up_sql(total)} >= 500 THEN 'Bronze'
+       ELSE 'Basic' END AS clv_segment
+FROM (SELECT *, CAST(total_revenue AS DECIMAL(22,2)) AS historical_clv,
+        greatest(purchase_frequency, 0.1) AS predicted_monthly_orders,
+        CAST({months} AS INTEGER) AS lifetime_months FROM {src}) x"""
+
+
+def _features_ctes():
+    from basketlens.operators.features import FEATURES_CTES
+    return FEATURES_CTES
+
+
+PREDICT_CLV_SQL = f"WITH {_features_ctes()} {predict_clv_sql()}"
+
+
+def clv_summary_sql(src: str) -> str:
+    return f"""SELECT clv_segment, customer_count, {half_up_sql('avg_clv')} AS avg_clv,
+  {half_up_sql('total_clv')} AS total_clv, {half_up_sql('avg_historical')} AS avg_historical,
+  {half_up_sql('avg_predicted')} AS avg_predicted,
+  {half_up_sql('CAST(total_clv AS DOUBLE) * 100.0 / CAST(sum(total_clv) OVER () AS DOUBLE)')} AS value_percentage
+FROM (SELECT clv_segment, CAST(count(*) AS BIGINT) AS customer_count, avg(total_clv) AS avg_clv,
+        sum(CAST(total_clv AS DECIMAL(38,2))) AS total_clv,
+        CAST(sum(historical_clv) AS DOUBLE) / count(*) AS avg_historical, avg(predicted_clv) AS avg_predicted
+      FROM ({src}) c GROUP BY clv_segment) g"""
+
+
+CLV_SUMMARY_SQL = f"WITH {_features_ctes()} {clv_summary_sql(predict_clv_sql())}"
+
+CUSTOMER_BASE_CTE = f"""base AS (SELECT CAST(count(*) AS BIGINT) AS total_customers,
+    CAST(count_if(EXISTS (SELECT 1 FROM purchases s WHERE s.customer_id = c.customer_id
+         AND s.order_status = 'completed')) AS BIGINT) AS active_customers FROM customers c),
+customer_base AS (SELECT total_customers, active_customers,
+    CASE WHEN total_customers > 0 THEN
+      printf('%.1f%%', {half_up_sql('active_customers * 100.0 / total_customers', 1)}) END AS activation_rate
+  FROM base)"""
+
+CUSTOMER_BASE_SQL = f"WITH {CUSTOMER_BASE_CTE} SELECT * FROM customer_base"
+
+
+def revenue_outlook_sql(src: str) -> str:
+    return f"""SELECT {half_up_sql('h')} AS historical_revenue, {half_up_sql('p')} AS predicted_revenue,
+  {half_up_sql('h + p')} AS total_opportunity
+FROM (SELECT sum(historical_clv) AS h, sum(CAST(predicted_clv AS DECIMAL(38,2))) AS p FROM ({src}) c) x"""

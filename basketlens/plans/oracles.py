@@ -3,7 +3,7 @@ after the tables), for checking the Spark jobs against an independent engine.
 Each statement lives beside the operator it describes; the streaming jobs
 must end with the same rows as their batch counterparts."""
 
-from basketlens.operators import cleaning, features, marts, quality, rfm
+from basketlens.operators import cleaning, clv, features, marts, quality, rfm
 from basketlens.plans import ingest
 
 ORACLES: dict[str, str] = {
@@ -16,6 +16,9 @@ ORACLES: dict[str, str] = {
     "rfm_segments": rfm.RFM_SEGMENTS_SQL,
     "rfm_summary": rfm.RFM_SUMMARY_SQL,
     "top_segment": rfm.TOP_SEGMENT_SQL,
+    "predict_clv": clv.PREDICT_CLV_SQL,
+    "clv_summary": clv.CLV_SUMMARY_SQL,
+    "customer_base": clv.CUSTOMER_BASE_SQL,
     "column_completeness": quality.COLUMN_COMPLETENESS_SQL,
     "column_ranges": quality.COLUMN_RANGES_SQL,
     "value_distribution": quality.VALUE_DISTRIBUTION_SQL,
