@@ -8,6 +8,7 @@ holds model parameters (k centroids, the forest) and a few scalars.
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 from fractions import Fraction
 
 from pyspark.ml.classification import RandomForestClassifier
@@ -83,7 +84,7 @@ def _centroids(assigned: DataFrame, cols: list[str], k: int, label: str) -> list
 
 
 def kmeans_segments(points: DataFrame, k: int = 5, n_init: int = 10, seed: int = 42,
-                    max_iter: int = 100, refine_iter: int = 30) -> DataFrame:
+                    max_iter: int = 50, refine_iter: int = 30, parallel_starts: int = 4) -> DataFrame:
     """Cluster ``points`` (customer_id plus numeric columns) into k segments.
 
     Runs MLlib k-means from ``n_init`` seeds and keeps the lowest cost, then
@@ -96,14 +97,18 @@ def kmeans_segments(points: DataFrame, k: int = 5, n_init: int = 10, seed: int =
     try:
         distinct_points = vec.select(*cols).distinct().limit(k).count()
         k_eff = max(1, min(k, distinct_points))
-        best = None
-        for i in range(n_init):
-            km = KMeans(k=k_eff, seed=seed + i, maxIter=max_iter, tol=0.0,
+        def fit(i):
+            km = KMeans(k=k_eff, seed=seed + i, maxIter=max_iter, tol=1e-6,
                         featuresCol="features", predictionCol="ml_cluster")
             model = km.fit(vec)
-            cost = model.summary.trainingCost
-            if best is None or cost < best[0]:
-                best = (cost, model)
+            return model.summary.trainingCost, i, model
+
+        # The starts are independent jobs; submitting them from a few threads
+        # lets the scheduler interleave their small tasks.
+        with ThreadPoolExecutor(max_workers=min(n_init, parallel_starts)) as pool:
+            fits = list(pool.map(fit, range(n_init)))
+        best = min(fits, key=lambda f: (f[0], f[1]))
+        best = (best[0], best[2])
         assigned = best[1].transform(vec).select("customer_id", *cols, "ml_cluster").persist()
         for step in range(refine_iter):
             means = _centroids(assigned, cols, k_eff, "ml_cluster")

@@ -5,6 +5,7 @@ must end with the same rows as their batch counterparts."""
 
 from basketlens.operators import cleaning, clv, features, marts, quality, rfm
 from basketlens.plans import ingest
+from basketlens.streaming import monitors
 
 ORACLES: dict[str, str] = {
     "order_stats": features.ORDER_STATS_SQL,
@@ -60,8 +61,12 @@ ORACLES: dict[str, str] = {
     "top_categories_compat": marts.TOP_CATEGORIES_COMPAT_SQL,
 }
 
-# The streams end with the rows of these batch statements.
+# The streams end with the rows of these statements over the whole input.
 STREAM_ORACLES: dict[str, str] = {
     "streaming_order_stats": features.ORDER_STATS_SQL,
     "streaming_feed_upsert": cleaning.PURCHASE_FEED_UPSERT_SQL,
+    "streaming_monthly_revenue": monitors.MONTHLY_REVENUE_SQL,
+    "streaming_quality_counts": monitors.QUALITY_COUNTS_SQL,
 }
+
+ORACLES.update(STREAM_ORACLES)

@@ -130,3 +130,21 @@ def run_feed_upsert(spark: SparkSession, purchases: DataFrame, feed_source: str,
               .select("sale_id", *[F.col(f"v.{c}").alias(c) for c in rest]))
     base = purchases.dropDuplicates(["sale_id"]).select(*PURCHASE_COLUMNS)
     return base.join(latest.select("sale_id"), "sale_id", "left_anti").unionByName(latest)
+
+
+# SQL statements of the final results (DuckDB dialect), used to check the streams.
+MONTHLY_REVENUE_SQL = """SELECT CAST(date_trunc('month', order_date) AS DATE) AS month_date,
+  CAST(count(*) AS BIGINT) AS completed_sales, CAST(sum(total_amount) AS DECIMAL(22,2)) AS revenue
+FROM (SELECT DISTINCT sale_id, order_date, total_amount FROM purchases
+      WHERE order_status = 'completed' AND order_date IS NOT NULL) d GROUP BY 1"""
+
+QUALITY_COUNTS_SQL = """SELECT order_date, CAST(count(*) AS BIGINT) AS rows,
+  CAST(count_if(total_amount < 0) AS BIGINT) AS negative_amount,
+  CAST(count_if(quantity <= 0) AS BIGINT) AS invalid_quantity,
+  CAST(count_if(unit_price IS NOT NULL AND quantity IS NOT NULL AND discount_amount IS NOT NULL
+    AND shipping_cost IS NOT NULL AND total_amount IS NOT NULL
+    AND abs(unit_price * quantity - discount_amount + shipping_cost - total_amount) > 0.01) AS BIGINT)
+    AS amount_mismatch,
+  CAST(count_if(customer_id IS NULL) AS BIGINT) AS null_customer,
+  CAST(count_if(product_id IS NULL) AS BIGINT) AS null_product
+FROM purchases GROUP BY order_date"""
