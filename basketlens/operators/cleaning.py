@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlens.functions.expr import amount_mismatch, expected_amount, half_up_sql, is_completed, mean_of, round_half_up
+from basketlens.functions.joins import lookup_join
 from basketlens.operators.features import distinct_sales
 from basketlens.sources.feed import parse_feed
 from basketlens.sources.tables import CUSTOMER_COLUMNS, PURCHASE_COLUMNS, REVIEW_COLUMNS, Tables
@@ -22,7 +23,7 @@ def repair_order_dates(purchases: DataFrame, products: DataFrame, days: int = 15
     launch = products.select("product_id", F.col("launch_date").alias("__launch"))
     fixed = F.when(F.col("order_date") < F.col("__launch"), F.date_add("__launch", days)) \
         .otherwise(F.col("order_date"))
-    return (purchases.join(launch, "product_id", "left")
+    return (lookup_join(purchases, launch, "product_id", "left")
             .withColumn("order_date", fixed).select(*PURCHASE_COLUMNS))
 
 

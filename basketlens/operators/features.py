@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlens.functions.expr import is_completed, mean_of
+from basketlens.functions.joins import lookup_join
 from basketlens.sources.tables import Tables
 
 
@@ -64,10 +65,15 @@ def review_stats(reviews: DataFrame) -> DataFrame:
 
 
 def product_diversity(purchases: DataFrame, products: DataFrame) -> DataFrame:
-    """Per customer: distinct categories and brands of completed purchases."""
-    sales = completed_sales(purchases.where(F.col("customer_id").isNotNull()))
+    """Per customer: distinct categories and brands of completed purchases.
+
+    Copies of a sale cannot change a set of distinct values, so instead of
+    removing copies by sale_id the (customer, product) pairs are made
+    distinct, a partial aggregate that also folds repeat purchases."""
+    pairs = (purchases.where(is_completed() & F.col("customer_id").isNotNull())
+             .select("customer_id", "product_id").distinct())
     prod = products.select("product_id", "category", "brand")
-    return (sales.select("customer_id", "product_id").join(prod, "product_id")
+    return (lookup_join(pairs, prod, "product_id", "inner")
             .groupBy("customer_id").agg(
                 F.countDistinct("category").alias("categories_purchased"),
                 F.countDistinct("brand").alias("brands_purchased")))

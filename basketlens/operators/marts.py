@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from basketlens.functions.expr import (clv_tier, half_up_sql, market_category, mean_of, performance_category,
                                        rating_category, risk_category, round_half_up)
+from basketlens.functions.joins import lookup_join
 from basketlens.functions.quantiles import kth_smallest
 from basketlens.operators.features import completed_sales, distinct_reviews, distinct_sales
 from basketlens.sources.tables import Tables
@@ -119,7 +120,7 @@ def sales_mart(t: Tables, limit: int | None = 100000, compat: bool = False) -> D
                              "subcategory", "brand", F.col("price").alias("product_list_price"))
     cust = t.customers.select("customer_id", F.col("country").alias("customer_country"),
                               F.col("age_group").alias("customer_age_group"))
-    joined = sales.join(prod, "product_id").join(cust, "customer_id")
+    joined = lookup_join(lookup_join(sales, prod, "product_id", "inner"), cust, "customer_id", "inner")
     if limit is not None:
         joined = newest(joined, limit)
     net = (F.col("total_amount") - F.col("discount_amount")).cast(D22) if compat else F.col("total_amount")
@@ -184,7 +185,7 @@ def monthly_trends(t: Tables, categories=MONTHLY_CATEGORIES) -> DataFrame:
     """Completed sales per calendar month with revenue per category and
     month-over-month growth.  The growth window runs over month rows."""
     sales = completed_sales(t.purchases.where(F.col("order_date").isNotNull()))
-    j = sales.join(t.products.select("product_id", "category"), "product_id")
+    j = lookup_join(sales, t.products.select("product_id", "category"), "product_id", "inner")
     cat_aggs = [F.coalesce(F.sum(F.when(F.col("category") == F.lit(v), F.col("total_amount"))),
                            F.lit(0)).cast(D22).alias(f"{p}_revenue") for p, v in categories]
     m = j.groupBy(F.trunc("order_date", "month").alias("month_date")).agg(
@@ -331,8 +332,8 @@ def approx_unique_customers(purchases: DataFrame, products: DataFrame, rsd: floa
     not change a distinct count, so no deduplication shuffle is needed."""
     sales = purchases.where((F.col("order_status") == "completed") & F.col("order_date").isNotNull()
                             & F.col("customer_id").isNotNull())
-    j = sales.select("product_id", "customer_id", "order_date").join(
-        products.select("product_id", "category"), "product_id")
+    j = lookup_join(sales.select("product_id", "customer_id", "order_date"),
+                    products.select("product_id", "category"), "product_id", "inner")
     return (j.groupBy(F.trunc("order_date", "month").alias("month_date"), "category")
             .agg(F.approx_count_distinct("customer_id", rsd).alias("approx_customers")))
 

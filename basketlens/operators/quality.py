@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from basketlens.functions.expr import amount_mismatch, expected_amount, half_up_sql, is_completed, mean_of, round_half_up
+from basketlens.functions.joins import lookup_join
 from basketlens.operators.features import distinct_reviews, distinct_sales
 from basketlens.sources.tables import Tables
 
@@ -132,7 +133,7 @@ RELATIONS = [("purchases", "product", "product_id", "products"),
 
 def orphans(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     """Child rows whose reference is NULL or matches no parent key."""
-    return child.join(parent.select(key), key, "left_anti")
+    return lookup_join(child, parent.select(key), key, "left_anti")
 
 
 def orphan_rows(t: Tables) -> DataFrame:
@@ -149,7 +150,7 @@ def orphan_rows(t: Tables) -> DataFrame:
 def sales_before_launch(purchases: DataFrame, products: DataFrame) -> DataFrame:
     """Distinct sales of any status dated before their product's launch."""
     s = distinct_sales(purchases.select("sale_id", "product_id", "order_date"))
-    return (s.join(products.select("product_id", "launch_date"), "product_id")
+    return (lookup_join(s, products.select("product_id", "launch_date"), "product_id", "inner")
             .where(F.col("order_date") < F.col("launch_date"))
             .select("sale_id", "product_id", "order_date", "launch_date",
                     F.datediff("launch_date", "order_date").alias("days_early")))
@@ -220,10 +221,9 @@ def quality_assessment(t: Tables) -> DataFrame:
              "review_orphan_product", "review_orphan_customer", "sale_before_launch",
              "purchase_before_registration", "amount_mismatch"]
     stack = ", ".join(f"'{r}', cast(coalesce(`{r}`, 0) as bigint)" for r in order)
-    long = wide.selectExpr(f"stack({len(order)}, {stack}) as (rule, violations)")
-    total = long.agg(F.sum("violations").cast("bigint").alias("violations")).select(
-        F.lit("all").alias("rule"), "violations")
-    return long.unionByName(total).withColumn("passed", F.col("violations") == 0)
+    total = " + ".join(f"cast(coalesce(`{r}`, 0) as bigint)" for r in order)
+    long = wide.selectExpr(f"stack({len(order) + 1}, {stack}, 'all', {total}) as (rule, violations)")
+    return long.withColumn("passed", F.col("violations") == 0)
 
 
 def row_rule_violations(t: Tables, with_rows: bool = False) -> DataFrame:

@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from basketlens.plans import jobs
+from basketlens.plans import jobs, streams
 from basketlens.plans.oracles import ORACLES
 from compare import diff_rows
 from conftest import data_root, duck
@@ -17,7 +17,8 @@ FOLDERS = ["sf0.01", "odd"]
 @pytest.mark.parametrize("name", sorted(ORACLES))
 def test_matches_oracle(spark, name, folder):
     data_dir = os.path.join(data_root(), folder)
-    got = getattr(jobs, name)(spark, data_dir)
+    job = getattr(jobs, name, None) or getattr(streams, name)
+    got = job(spark, data_dir)
     want = duck(data_dir).sql(ORACLES[name])
     problems = diff_rows(got, want)
     assert not problems, problems
