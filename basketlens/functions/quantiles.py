@@ -67,24 +67,24 @@ def _order_stats(counts: DataFrame, n: int, distinct: int, ranks: list[int]) ->
     return {row["r"]: row["v"] for row in hits}
 
 
-def exact_percentiles(df: DataFrame, col: str, probs: list[float]) -> list[float | None]:
-    """Exact interpolated percentiles of a numeric column (NULLs ignored).
-
-    Returns one float per probability, or ``None`` values when the column has
-    no non-NULL value.
-    """
+def value_counts(df: DataFrame, col: str) -> DataFrame:
+    """(v, c): each distinct non-NULL value of ``col`` as a double, with its
+    number of rows.  A partial aggregate, so repeated values shrink map-side."""
     vals = df.select(F.col(col).cast(T.DoubleType()).alias("v")).where(F.col("v").isNotNull())
-    counts = vals.groupBy("v").agg(F.count(F.lit(1)).alias("c")).persist()
-    try:
+    return vals.groupBy("v").agg(F.count(F.lit(1)).alias("c"))
+
+
+def percentiles_of_counts(counts: DataFrame, probs: list[float], n: int | None = None,
+                          distinct: int | None = None) -> list[float | None]:
+    """Exact percentiles from a (v, c) table (persist it when reused)."""
+    if n is None or distinct is None:
         head = counts.agg(F.sum("c").alias("n"), F.count(F.lit(1)).alias("d")).first()
         n, distinct = head["n"], head["d"]
-        if not n:
-            return [None for _ in probs]
-        positions = [q * (n - 1) for q in probs]
-        ranks = [int(math.floor(p)) for p in positions] + [int(math.ceil(p)) for p in positions]
-        stats = _order_stats(counts, n, distinct, ranks)
-    finally:
-        counts.unpersist()
+    if not n:
+        return [None for _ in probs]
+    positions = [q * (n - 1) for q in probs]
+    ranks = [int(math.floor(p)) for p in positions] + [int(math.ceil(p)) for p in positions]
+    stats = _order_stats(counts, n, distinct, ranks)
     out = []
     for p in positions:
         lo, hi = int(math.floor(p)), int(math.ceil(p))
@@ -93,6 +93,19 @@ def exact_percentiles(df: DataFrame, col: str, probs: list[float]) -> list[float
     return out
 
 
+def exact_percentiles(df: DataFrame, col: str, probs: list[float]) -> list[float | None]:
+    """Exact interpolated percentiles of a numeric column (NULLs ignored).
+
+    Returns one float per probability, or ``None`` values when the column has
+    no non-NULL value.
+    """
+    counts = value_counts(df, col).persist()
+    try:
+        return percentiles_of_counts(counts, probs)
+    finally:
+        counts.unpersist()
+
+
 def kth_smallest(df: DataFrame, col: str, k: int):
     """The k-th smallest (0-based) value of a column, exactly."""
     vals = df.select(F.col(col).alias("v")).where(F.col("v").isNotNull())

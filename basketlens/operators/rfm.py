@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlens.functions.expr import half_up_sql, mean_of, round_half_up, share_pct
-from basketlens.functions.quantiles import exact_percentiles, round6
+from basketlens.functions.quantiles import percentiles_of_counts, round6
 
 QUINTILES = [0.0, 0.2, 0.4, 0.6, 0.8, 1.0]
 
@@ -56,16 +56,29 @@ class ScoreRule:
 
 
 def score_rule(df: DataFrame, c: str, approx: bool = False, accuracy: int = 10000) -> ScoreRule:
-    """Fit the robust score of column ``c`` over the rows of ``df``."""
-    few = [r[0] for r in df.select(c).where(F.col(c).isNotNull()).distinct().limit(6).collect()]
-    if len(few) <= 5:
-        return ScoreRule(values=sorted(few))
+    """Fit the robust score of column ``c`` over the rows of ``df``.
+
+    One (value, count) table serves both the distinct-value test and the
+    exact quintiles; only when there are at most five values are they
+    collected, in their own type."""
     if approx:
+        few = [r[0] for r in df.select(c).where(F.col(c).isNotNull()).distinct().limit(6).collect()]
+        if len(few) <= 5:
+            return ScoreRule(values=sorted(few))
         edges = df.agg(F.percentile_approx(F.col(c).cast("double"), QUINTILES, accuracy)
                        .alias("e")).first()["e"]
-    else:
-        edges = exact_percentiles(df, c, QUINTILES)
-    return ScoreRule(edges=sorted(set(round6(e) for e in edges)))
+        return ScoreRule(edges=sorted(set(round6(e) for e in edges)))
+    counts = (df.where(F.col(c).isNotNull()).groupBy(F.col(c).alias("orig"))
+              .agg(F.count(F.lit(1)).alias("c"))
+              .select("orig", F.col("orig").cast("double").alias("v"), "c").persist())
+    try:
+        head = counts.agg(F.sum("c").alias("n"), F.count(F.lit(1)).alias("d")).first()
+        if (head["d"] or 0) <= 5:
+            return ScoreRule(values=sorted(r["orig"] for r in counts.select("orig").collect()))
+        edges = percentiles_of_counts(counts.select("v", "c"), QUINTILES, head["n"], head["d"])
+        return ScoreRule(edges=sorted(set(round6(e) for e in edges)))
+    finally:
+        counts.unpersist()
 
 
 def robust_score(df: DataFrame, c: str, ascending: bool = True, out: str = "score",
