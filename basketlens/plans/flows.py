@@ -136,7 +136,8 @@ def export_marts(spark: SparkSession, t: Tables, segments: DataFrame, root: str,
         "geographic_performance": lambda: marts.geographic_performance(
             t.customers, t.purchases, segments, geo_min_customers),
     }
-    csv = {"header": "true", "quote": '"', "escape": '"'}
+    csv = {"header": "true", "quote": '"', "escape": '"',
+           "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
     rows = []
     for name in MART_NAMES:
         try:

@@ -78,3 +78,81 @@ UNION ALL SELECT 'total', (SELECT count(*) FROM products) + (SELECT count(*) FRO
 UNION ALL SELECT 'purchases_with_product', count(*) FROM purchases s JOIN products p ON p.product_id = s.product_id
 UNION ALL SELECT 'reviews_with_customer', count(*) FROM reviews r JOIN customers c ON c.customer_id = r.customer_id
 """
+
+
+# Columns parsed on CSV ingest of the four shop tables.
+DATE_COLUMNS = ["launch_date", "registration_date", "order_date", "review_date"]
+NUMERIC_COLUMNS = ["price", "total_amount", "unit_price", "discount_amount", "shipping_cost", "rating"]
+TEXT_COLUMNS = ["title", "review_text", "shipping_address"]
+TABLE_ORDER = ["products", "customers", "purchases", "reviews"]
+
+
+def coerce_dates(df: DataFrame, cols=DATE_COLUMNS) -> DataFrame:
+    """ISO date text to dates; unparsable text becomes NULL."""
+    out = df
+    for c in cols:
+        if c in df.columns:
+            out = out.withColumn(c, F.try_to_date(F.trim(F.col(c)), "yyyy-MM-dd"))
+    return out
+
+
+def coerce_numerics(df: DataFrame, types: dict[str, str], cols=NUMERIC_COLUMNS, fill=0) -> DataFrame:
+    """Number text to the table's type; bad or missing values become ``fill``.
+    Integers are parsed through a decimal so that '4.0' gives 4."""
+    out = df
+    for c in cols:
+        if c in df.columns:
+            target = types[c]
+            as_dec = F.trim(F.col(c)).try_cast("decimal(38,10)")
+            out = out.withColumn(c, F.coalesce(as_dec.try_cast(target), F.lit(fill).cast(target)))
+    return out
+
+
+def normalize_text(df: DataFrame, cols=TEXT_COLUMNS) -> DataFrame:
+    """Each line feed and carriage return becomes one space."""
+    out = df
+    for c in cols:
+        if c in df.columns:
+            out = out.withColumn(c, F.translate(F.col(c), "\r\n", "  "))
+    return out
+
+
+def typed_from_text(df: DataFrame, name: str) -> DataFrame:
+    """A table read as text, parsed to its declared schema."""
+    from basketlens.sources.tables import SCHEMAS
+    schema = SCHEMAS[name]
+    types = {f.name: f.dataType.simpleString() for f in schema.fields}
+    out = normalize_text(coerce_numerics(coerce_dates(df), types))
+    cols = []
+    for f in schema.fields:
+        c = F.col(f.name)
+        if f.name in DATE_COLUMNS or f.name in NUMERIC_COLUMNS:
+            cols.append(c.alias(f.name))
+        elif f.dataType.simpleString() == "boolean":
+            cols.append(F.lower(F.trim(c)).try_cast("boolean").alias(f.name))
+        elif f.dataType.simpleString() != "string":
+            cols.append(F.trim(c).try_cast(f.dataType).alias(f.name))
+        else:
+            cols.append(c.alias(f.name))
+    return out.select(*cols)
+
+
+def ingest_csv_tables(spark: SparkSession, src_dir: str, target_root: str) -> DataFrame:
+    """Load ``<src_dir>/<table>.csv`` for products, customers, purchases and
+    reviews, in that order: read as text, parse dates and numbers, clean
+    text, and publish each as a new version of its table.  A missing file is
+    skipped and reported.  Returns one status row per table."""
+    from basketlens.sources.sinks import publish_table
+    from basketlens.sources.tables import SCHEMAS, read_csv
+    from pyspark.sql import types as T
+    status = []
+    for name in TABLE_ORDER:
+        path = f"{src_dir.rstrip('/')}/{name}.csv"
+        if not _readable(spark, path):
+            status.append((name, path, None, "missing input skipped"))
+            continue
+        text_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in SCHEMAS[name].fields])
+        typed = typed_from_text(read_csv(spark, path, text_schema), name)
+        publish_table(typed, target_root, name)
+        status.append((name, path, spark.table(name).count(), "loaded"))
+    return spark.createDataFrame(status, "table_name string, input string, rows bigint, status string")

@@ -17,10 +17,13 @@ from basketlens.session import run_id
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", single_file: bool = False) -> str:
     """CSV with a header; quotes inside fields are escaped by doubling them,
-    so fields may hold commas, quotes and line breaks."""
+    so fields may hold commas, quotes and line breaks.  Blanks around values
+    are kept as stored."""
     out = df.coalesce(1) if single_file else df
     (out.write.mode(mode).option("header", True).option("quote", '"')
-     .option("escape", '"').option("quoteAll", False).csv(path))
+     .option("escape", '"').option("quoteAll", False)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .csv(path))
     return path
 
 
