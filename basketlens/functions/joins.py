@@ -31,12 +31,35 @@ def hot_keys(fact: DataFrame, key: str, partitions: int | None = None) -> list:
     return [r[0] for r in hot]
 
 
+def estimated_bytes(df: DataFrame) -> int | None:
+    """The optimizer's size estimate of a plan (what ``explain("cost")``
+    prints), or None when it is unknown."""
+    try:
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return None
+
+
+def broadcast_limit(spark) -> int:
+    raw = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")
+    try:
+        return int(raw)
+    except ValueError:
+        return 10 * 1024 * 1024
+
+
 def lookup_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "left",
                 partitions: int | None = None) -> DataFrame:
-    """``fact.join(dim, key, how)`` with hot keys split off to a broadcast.
+    """``fact.join(dim, key, how)``, safe against hot keys.
 
     ``dim`` must have unique keys (it is a lookup), so the result equals the
-    plain join; ``how`` is one of inner, left, left_semi, left_anti."""
+    plain join; ``how`` is one of inner, left, left_semi, left_anti.  A
+    dimension whose estimated size is within the broadcast limit is
+    broadcast whole (the fact is then never shuffled, so no key can be hot);
+    a larger one gets the hot-key split."""
+    size = estimated_bytes(dim)
+    if size is not None and 0 <= size <= broadcast_limit(fact.sparkSession):
+        return fact.join(F.broadcast(dim), key, how)
     hot = hot_keys(fact, key, partitions)
     if not hot:
         return fact.join(dim, key, how)

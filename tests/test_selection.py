@@ -49,3 +49,19 @@ def test_newest_cut_with_ties_and_null_dates(spark):
     for k in (1, 50, 333, 580, 599, 600, 1000):
         got = sorted(r["sale_id"] for r in marts.newest(df, k).collect())
         assert got == sorted(r[0] for r in brute[:k])
+
+
+def test_lookup_join_equals_plain_join_both_ways(spark, monkeypatch):
+    from basketlens.functions import joins
+    # A fact where one key holds a third of the rows, plus NULL and unknown keys.
+    rows = [(i, 1 if i % 3 == 0 else (None if i % 50 == 0 else i % 97)) for i in range(3000)]
+    fact = spark.createDataFrame(rows, "id long, k long")
+    dim = spark.createDataFrame([(k, f"v{k}") for k in range(0, 90)], "k long, v string")
+    for how in ("inner", "left", "left_anti", "left_semi"):
+        want = sorted(map(tuple, fact.join(dim, "k", how).collect()), key=str)
+        monkeypatch.setattr(joins, "broadcast_limit", lambda spark: -1)
+        split = sorted(map(tuple, joins.lookup_join(fact, dim, "k", how).collect()), key=str)
+        monkeypatch.undo()
+        small = sorted(map(tuple, joins.lookup_join(fact, dim, "k", how).collect()), key=str)
+        assert split == want and small == want
+    assert 1 in joins.hot_keys(fact, "k")
