@@ -8,7 +8,7 @@ instead
 1. collapses the column to (value, count) pairs with a partial aggregate,
 2. cuts the distinct values into buckets of bounded size at approximate
    split points (``percentile_approx``),
-3. counts rows per bucket (one small row per bucket reaches the driver),
+3. counts rows per bucket (one small row per bucket reaches the Spark driver),
 4. and ranks values with a window only inside the few buckets that hold a
    wanted rank.
 

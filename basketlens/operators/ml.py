@@ -1,7 +1,7 @@
 """Customer segmentation (k-means) and churn prediction (random forest).
 
 Both models train on the active customers with MLlib, so fitting is
-distributed over the partitions of the feature table; the driver only ever
+distributed over the partitions of the feature table; the Spark driver only ever
 holds model parameters (k centroids, the forest) and a few scalars.
 """
 
@@ -30,6 +30,18 @@ CLUSTER_FEATURES = ["total_orders", "total_revenue", "avg_order_value", "days_si
 CHURN_FEATURES = CLUSTER_FEATURES + ["total_reviews"]
 
 
+# Rows per partition of a cached model input: iterative fits run one job per
+# step, so tiny partitions cost scheduling time and huge ones memory.
+ROWS_PER_PARTITION = 1_000_000
+
+
+def model_partitions(spark, rows: int) -> int:
+    """Partitions for a cached model input of ``rows`` rows: about a million
+    rows each, at least one, at most four per core."""
+    cap = max(1, 4 * spark.sparkContext.defaultParallelism)
+    return max(1, min(cap, math.ceil(rows / ROWS_PER_PARTITION)))
+
+
 def clean_feature(c: str) -> F.Column:
     """A feature as a double with NULL, NaN and infinities set to 0."""
     x = F.col(c).cast("double")
@@ -84,16 +96,19 @@ def _centroids(assigned: DataFrame, cols: list[str], k: int, label: str) -> list
 
 
 def kmeans_segments(points: DataFrame, k: int = 5, n_init: int = 10, seed: int = 42,
-                    max_iter: int = 50, refine_iter: int = 30, parallel_starts: int = 4) -> DataFrame:
+                    max_iter: int = 50, refine_iter: int = 30, parallel_starts: int = 5) -> DataFrame:
     """Cluster ``points`` (customer_id plus numeric columns) into k segments.
 
     Runs MLlib k-means from ``n_init`` seeds and keeps the lowest cost, then
     applies Lloyd steps as DataFrame aggregates until every point sits in the
     cluster of its nearest centroid (the mean of its cluster's points).
     """
-    ensure_checkpoint_dir(points.sparkSession)
+    spark = points.sparkSession
+    ensure_checkpoint_dir(spark)
     cols = [c for c in points.columns if c != "customer_id"]
-    vec = VectorAssembler(inputCols=cols, outputCol="features").transform(points).persist()
+    rows = points.count()
+    vec = (VectorAssembler(inputCols=cols, outputCol="features").transform(points)
+           .repartition(model_partitions(spark, rows)).persist())
     try:
         distinct_points = vec.select(*cols).distinct().limit(k).count()
         k_eff = max(1, min(k, distinct_points))
@@ -105,7 +120,7 @@ def kmeans_segments(points: DataFrame, k: int = 5, n_init: int = 10, seed: int =
 
         # The starts are independent jobs; submitting them from a few threads
         # lets the scheduler interleave their small tasks.
-        with ThreadPoolExecutor(max_workers=min(n_init, parallel_starts)) as pool:
+        with ThreadPoolExecutor(max_workers=max(1, min(n_init, parallel_starts))) as pool:
             fits = list(pool.map(fit, range(n_init)))
         best = min(fits, key=lambda f: (f[0], f[1]))
         best = (best[0], best[2])
@@ -203,10 +218,14 @@ def train_churn_model(train: DataFrame, cols: list[str] = CHURN_FEATURES, label:
                              for x in (F.lit(cls), F.lit(n / (2.0 * c)))])
     data = _assembled(train.withColumn("weight", weights[F.col(label)])
                       .withColumn("label", F.col(label).cast("double")), cols)
+    data = data.persist()
     rf = RandomForestClassifier(numTrees=num_trees, maxDepth=max_depth, seed=seed,
                                 featureSubsetStrategy="sqrt", maxBins=max_bins,
                                 labelCol="label", featuresCol="features", weightCol="weight")
-    return rf.fit(data)
+    try:
+        return rf.fit(data)
+    finally:
+        data.unpersist()
 
 
 def score_churn(model, df: DataFrame, cols: list[str] = CHURN_FEATURES) -> DataFrame:

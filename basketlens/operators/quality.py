@@ -1,6 +1,6 @@
 """Data-quality audit of the shop tables.
 
-Row rules are fused into one aggregate per table.  Reference checks
+Row rules are fused into one aggregate per table.  Referential checks
 (orphans, sales before launch, purchases before registration) first collapse
 the child table to (key, count) with a partial aggregate and only then meet
 the parent table, so a key holding a third of all rows costs one row per task
