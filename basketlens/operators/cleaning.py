@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from basketlens.functions.expr import amount_mismatch, expected_amount, half_up_sql, is_completed, mean_of, round_half_up
 from basketlens.functions.joins import lookup_join
 from basketlens.operators.features import distinct_sales
-from basketlens.sources.feed import parse_feed
 from basketlens.sources.tables import CUSTOMER_COLUMNS, PURCHASE_COLUMNS, REVIEW_COLUMNS, Tables
 
 
@@ -123,9 +122,8 @@ def latest_feed_versions(parsed: DataFrame) -> DataFrame:
             .select("sale_id", *[F.col(f"__best.{c}").alias(c) for c in rest]))
 
 
-def feed_quarantine(feed: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
+def feed_quarantine(feed: DataFrame) -> DataFrame:
     """Landed rows whose sale_id does not parse, with file and raw text."""
-    parsed = parse_feed(feed) if parsed is None else parsed
     raw = feed.select(F.to_json(F.struct(*feed.columns)).alias("raw_row"), "source_file", "loaded_at",
                       F.col("sale_id").alias("raw_sale_id"))
     return raw.where(~F.coalesce(F.trim("raw_sale_id").rlike(r"^[0-9]+$"), F.lit(False))

@@ -299,8 +299,10 @@ def purchase_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_purchase_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed rows of the landed feed, one per landed row; also appended to
     the purchases staging folder, file by file."""
-    return ingest.ingest_feed(spark, f"{data_dir.rstrip('/')}/purchase_feed.parquet",
-                              f"{work_root(spark)}/basketlens/staging/purchases")["rows"]
+    root = f"{work_root(spark)}/basketlens/staging"
+    result = ingest.ingest_feed(spark, f"{data_dir.rstrip('/')}/purchase_feed.parquet", f"{root}/purchases")
+    publish_table(result["status"], root, "purchase_feed_ingest_status")
+    return result["rows"]
 
 
 def purchase_feed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -55,21 +55,20 @@ class EpochSink:
 
 
 def read_epochs(spark: SparkSession, root: str, schema) -> DataFrame:
-    """All committed epochs, with their epoch id as a column."""
+    """All committed epochs in one scan, with their epoch id as a column
+    (taken from each file's folder)."""
     attempts = committed_attempts(spark, root)
     if not attempts:
         return spark.createDataFrame([], schema).withColumn("epoch", F.lit(0).cast("long"))
-    parts = [spark.read.schema(schema).parquet(p).withColumn("epoch", F.lit(e).cast("long"))
-             for e, p in sorted(attempts.items())]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    paths = [p for _, p in sorted(attempts.items())]
+    rows = spark.read.schema(schema).parquet(*paths)
+    epoch = F.regexp_extract(F.col("_metadata.file_path"), r"epoch=([0-9]+)/", 1).cast("long")
+    return rows.withColumn("epoch", epoch)
 
 
 def latest_by_key(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """For an update-mode results table: the last emitted row of each key."""
+    """For an update-mode results table: the last emitted row of each key.
+    ``max_by`` is an ordinary aggregate, so it combines map-side."""
     cols = [c for c in rows.columns if c not in keys and c != "epoch"]
-    w = Window.partitionBy(*keys).orderBy(F.col("epoch").desc())
-    return (rows.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1)
-            .select(*keys, *cols))
+    last = F.max_by(F.struct(*cols), F.col("epoch")).alias("__last")
+    return rows.groupBy(*keys).agg(last).select(*keys, *[F.col(f"__last.{c}").alias(c) for c in cols])
