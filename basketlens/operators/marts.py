@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketlens.functions.expr import (clv_tier, half_up_sql, market_category, mean_of, performance_category,
-                                       rating_category, risk_category, round_half_up)
+from basketlens.functions.expr import (clv_tier, half_up_sql, is_completed, market_category, mean_of,
+                                       performance_category, rating_category, risk_category,
+                                       round_half_up)
 from basketlens.functions.joins import lookup_join
 from basketlens.functions.quantiles import kth_smallest
 from basketlens.operators.features import completed_sales, distinct_reviews, distinct_sales
@@ -488,3 +489,50 @@ SELECT * FROM (SELECT *, CAST(row_number() OVER (ORDER BY revenue DESC NULLS LAS
 
 TOP_CATEGORIES_SQL = _top_categories_sql(False)
 TOP_CATEGORIES_COMPAT_SQL = _top_categories_sql(True)
+
+
+def cohort_retention(purchases: DataFrame) -> DataFrame:
+    """Customers by month of first completed purchase (cohort) and months
+    since: how many of the cohort bought again in that month, and the share.
+
+    Customer-months are made distinct with a partial aggregate, so a shared
+    account contributes at most one row per month to the shuffle."""
+    done = purchases.where(is_completed() & F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
+    months = done.select("customer_id", F.trunc("order_date", "month").alias("order_month")).distinct()
+    first = months.groupBy("customer_id").agg(F.min("order_month").alias("cohort_month"))
+    j = months.join(first, "customer_id")
+    g = j.groupBy("cohort_month", F.months_between("order_month", "cohort_month").cast("int")
+                  .alias("months_since")).agg(F.count(F.lit(1)).alias("active_customers"))
+    size = g.where(F.col("months_since") == 0).select("cohort_month", F.col("active_customers").alias("cohort_size"))
+    return (g.join(F.broadcast(size), "cohort_month")
+            .select("cohort_month", "months_since", "cohort_size", "active_customers",
+                    round_half_up(F.col("active_customers") * 100.0 / F.col("cohort_size")).alias("retention_rate")))
+
+
+def payment_method_mix(purchases: DataFrame) -> DataFrame:
+    """Completed sales and revenue per order month and payment method, with
+    the method's share of the month's revenue."""
+    done = completed_sales(purchases.where(F.col("order_date").isNotNull())
+                           .select("sale_id", "order_date", "payment_method", "order_status", "total_amount"))
+    g = done.groupBy(F.trunc("order_date", "month").alias("month_date"), "payment_method").agg(
+        F.count(F.lit(1)).alias("sales"), F.sum("total_amount").cast(D22).alias("revenue"))
+    month_total = Window.partitionBy("month_date")
+    return g.withColumn("revenue_share", round_half_up(
+        F.try_divide(F.col("revenue").cast("double") * 100.0, F.sum("revenue").over(month_total).cast("double"))))
+
+
+COHORT_RETENTION_SQL = f"""WITH m AS (SELECT DISTINCT customer_id, CAST(date_trunc('month', order_date) AS DATE) AS order_month
+  FROM purchases WHERE order_status = 'completed' AND customer_id IS NOT NULL AND order_date IS NOT NULL),
+f AS (SELECT customer_id, min(order_month) AS cohort_month FROM m GROUP BY customer_id),
+g AS (SELECT f.cohort_month, CAST(date_diff('month', f.cohort_month, m.order_month) AS INTEGER) AS months_since,
+        CAST(count(*) AS BIGINT) AS active_customers FROM m JOIN f USING (customer_id) GROUP BY 1, 2)
+SELECT g.cohort_month, g.months_since, s.active_customers AS cohort_size, g.active_customers,
+  {half_up_sql('g.active_customers * 100.0 / s.active_customers')} AS retention_rate
+FROM g JOIN g s ON s.cohort_month = g.cohort_month AND s.months_since = 0"""
+
+PAYMENT_METHOD_MIX_SQL = f"""WITH g AS (SELECT CAST(date_trunc('month', order_date) AS DATE) AS month_date, payment_method,
+    CAST(count(*) AS BIGINT) AS sales, CAST(sum(total_amount) AS DECIMAL(22,2)) AS revenue
+  FROM (SELECT DISTINCT sale_id, order_date, payment_method, total_amount FROM purchases
+        WHERE order_status = 'completed' AND order_date IS NOT NULL) d GROUP BY 1, 2)
+SELECT *, {half_up_sql('CAST(revenue AS DOUBLE) * 100.0 / CAST(sum(revenue) OVER (PARTITION BY month_date) AS DOUBLE)')}
+  AS revenue_share FROM g"""

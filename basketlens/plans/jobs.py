@@ -392,6 +392,16 @@ def top_categories_compat(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.top_categories(load_tables(spark, data_dir), compat=True)
 
 
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First-purchase cohorts and the share still buying each later month."""
+    return marts.cohort_retention(load_tables(spark, data_dir).purchases)
+
+
+def payment_method_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completed revenue per month and payment method, with monthly shares."""
+    return marts.payment_method_mix(load_tables(spark, data_dir).purchases)
+
+
 def approx_unique_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     t = load_tables(spark, data_dir)
     return marts.approx_unique_customers(t.purchases, t.products)

@@ -59,6 +59,8 @@ ORACLES: dict[str, str] = {
     "review_overview": marts.REVIEW_OVERVIEW_SQL,
     "top_categories": marts.TOP_CATEGORIES_SQL,
     "top_categories_compat": marts.TOP_CATEGORIES_COMPAT_SQL,
+    "cohort_retention": marts.COHORT_RETENTION_SQL,
+    "payment_method_mix": marts.PAYMENT_METHOD_MIX_SQL,
 }
 
 # The streams end with the rows of these statements over the whole input.
