@@ -36,10 +36,11 @@ def consistency_cleaning(spark: SparkSession, t: Tables, root: str) -> DataFrame
     residual violations on what was written."""
     snapshot_table(t.purchases, root, "purchases")
     snapshot_table(t.customers, root, "customers")
-    sales = cleaning.repair_order_dates(t.purchases, t.products)
-    customers = cleaning.repair_registration_dates(t.customers, sales)
-    sales = cleaning.recompute_totals(sales)
+    # Recomputing totals leaves order dates alone, so the registrations can
+    # be repaired from the written sales without redoing the date repair.
+    sales = cleaning.recompute_totals(cleaning.repair_order_dates(t.purchases, t.products))
     publish_table(sales, root, "purchases_clean")
+    customers = cleaning.repair_registration_dates(t.customers, spark.table("purchases_clean"))
     publish_table(customers, root, "customers_clean")
     fixed = t.replace(purchases=spark.table("purchases_clean"), customers=spark.table("customers_clean"))
     checks = cleaning.validate_repairs(fixed)
