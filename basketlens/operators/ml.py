@@ -73,13 +73,7 @@ def model_features(active: DataFrame, cols: list[str] = CLUSTER_FEATURES) -> Dat
 
 def _nearest(cols: list[str], centers: list[list[float]]) -> F.Column:
     """Label of the nearest centre (squared Euclidean), ties to the lower label."""
-    dists = []
-    for ctr in centers:
-        d = None
-        for c, v in zip(cols, ctr):
-            term = (F.col(c) - F.lit(float(v))) * (F.col(c) - F.lit(float(v)))
-            d = term if d is None else d + term
-        dists.append(d)
+    dists = [_sq_dist(cols, ctr) for ctr in centers]
     best = F.least(*dists) if len(dists) > 1 else dists[0]
     label = None
     for i, d in enumerate(dists):
@@ -87,11 +81,31 @@ def _nearest(cols: list[str], centers: list[list[float]]) -> F.Column:
     return label.cast("int")
 
 
-def _centroids(assigned: DataFrame, cols: list[str], k: int, label: str) -> list[list[float]] | None:
+def _sq_dist(cols: list[str], center: list[float]) -> F.Column:
+    d = None
+    for c, v in zip(cols, center):
+        term = (F.col(c) - F.lit(float(v))) * (F.col(c) - F.lit(float(v)))
+        d = term if d is None else d + term
+    return d
+
+
+def _centroids(assigned: DataFrame, cols: list[str], k: int, label: str) -> list[list[float]]:
+    """Means of each cluster's points.  A cluster left empty is re-seeded
+    with the point farthest from its own centroid (one row is collected),
+    the usual repair that keeps all k clusters in use."""
     rows = assigned.groupBy(label).agg(*[F.avg(c).alias(c) for c in cols]).collect()
     found = {r[label]: [r[c] for c in cols] for r in rows}
-    if len(found) < k:
-        return None
+    missing = [i for i in range(k) if i not in found]
+    if not missing:
+        return [found[i] for i in range(k)]
+    dist = None
+    for lab, ctr in found.items():
+        d = _sq_dist(cols, ctr)
+        dist = F.when(F.col(label) == lab, d) if dist is None else dist.when(F.col(label) == lab, d)
+    far = (assigned.withColumn("__d", dist).select(*cols, "__d").distinct()
+           .orderBy(F.col("__d").desc(), *cols).limit(len(missing)).collect())
+    for i, row in zip(missing, far):
+        found[i] = [row[c] for c in cols]
     return [found[i] for i in range(k)]
 
 
@@ -127,8 +141,6 @@ def kmeans_segments(points: DataFrame, k: int = 5, n_init: int = 10, seed: int =
         assigned = best[1].transform(vec).select("customer_id", *cols, "ml_cluster").persist()
         for step in range(refine_iter):
             means = _centroids(assigned, cols, k_eff, "ml_cluster")
-            if means is None:
-                break
             relabelled = assigned.withColumn("next", _nearest(cols, means))
             if relabelled.where(F.col("next") != F.col("ml_cluster")).limit(1).count() == 0:
                 break

@@ -87,3 +87,15 @@ def test_churn_scores_rank_churners_first(spark):
     equal = np.searchsorted(order, pos, side="right") - below
     auc = (below + 0.5 * equal).sum() / (len(pos) * len(neg))
     assert auc >= 0.95
+
+
+def test_empty_cluster_is_reseeded(spark):
+    # Five tight groups, but one clustering start that leaves a label unused.
+    rows = [(i, float(g * 10 + (i % 3) * 0.01), 0.0) for g in range(5) for i in range(g * 20, g * 20 + 20)]
+    pts = spark.createDataFrame(rows, "customer_id long, a double, b double")
+    assigned = pts.withColumn("ml_cluster", F.when(F.col("a") < 15, 0).when(F.col("a") < 35, 1)
+                              .otherwise(2).cast("int"))
+    centers = ml._centroids(assigned, ["a", "b"], 5, "ml_cluster")
+    assert len(centers) == 5 and len({tuple(c) for c in centers}) == 5
+    got = ml.kmeans_segments(pts, k=5, n_init=2)
+    assert got.select("ml_cluster").distinct().count() == 5
