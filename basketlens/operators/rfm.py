@@ -40,6 +40,8 @@ class ScoreRule:
                 return F.lit(None).cast("int")
             ordered = self.values if ascending else list(reversed(self.values))
             arr = F.array(*[F.lit(v) for v in ordered])
+            if all(isinstance(v, float) for v in ordered):
+                x = x.cast("double")
             rank = F.array_position(arr, x)
             return F.when(x.isNull(), None).otherwise(
                 F.ceil(rank.cast("double") / d * 5).cast("int"))
@@ -81,6 +83,33 @@ def score_rule(df: DataFrame, c: str, approx: bool = False, accuracy: int = 1000
         counts.unpersist()
 
 
+def score_rules(df: DataFrame, cols: list[str]) -> dict[str, ScoreRule]:
+    """Exact robust-score rules for several columns from one shuffle.
+
+    The columns are stacked as (column, value) pairs and counted together;
+    the small per-column summary decides each column's branch.  Values are
+    compared as doubles, which is exact for counts, days and cents."""
+    stacked = df.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("k"), F.col(c).cast("double").alias("v")) for c in cols])).alias("s"))
+    counts = (stacked.select("s.k", "s.v").where(F.col("v").isNotNull())
+              .groupBy("k", "v").agg(F.count(F.lit(1)).alias("c")).persist())
+    try:
+        summary = {r["k"]: (r["n"], r["d"]) for r in
+                   counts.groupBy("k").agg(F.sum("c").alias("n"), F.count(F.lit(1)).alias("d")).collect()}
+        rules = {}
+        for c in cols:
+            n, d = summary.get(c, (0, 0))
+            mine = counts.where(F.col("k") == c).select("v", "c")
+            if d <= 5:
+                rules[c] = ScoreRule(values=sorted(r["v"] for r in mine.select("v").collect()))
+            else:
+                edges = percentiles_of_counts(mine, QUINTILES, n, d)
+                rules[c] = ScoreRule(edges=sorted(set(round6(e) for e in edges)))
+        return rules
+    finally:
+        counts.unpersist()
+
+
 def robust_score(df: DataFrame, c: str, ascending: bool = True, out: str = "score",
                  approx: bool = False) -> DataFrame:
     """Add the robust score of column ``c`` as column ``out``."""
@@ -93,9 +122,11 @@ def rfm_scores(active: DataFrame, approx: bool = False) -> DataFrame:
                          F.col("days_since_last_order").alias("recency"),
                          F.col("total_orders").alias("frequency"),
                          F.col("total_revenue").alias("monetary"))
-    r = score_rule(base, "recency", approx)
-    f = score_rule(base, "frequency", approx)
-    m = score_rule(base, "monetary", approx)
+    if approx:
+        r, f, m = (score_rule(base, c, approx=True) for c in ("recency", "frequency", "monetary"))
+    else:
+        rules = score_rules(base, ["recency", "frequency", "monetary"])
+        r, f, m = rules["recency"], rules["frequency"], rules["monetary"]
     return base.select("*",
                        r.expr("recency", ascending=False).alias("r_score"),
                        f.expr("frequency").alias("f_score"),
