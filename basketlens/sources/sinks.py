@@ -37,25 +37,33 @@ def _exists(spark: SparkSession, name: str) -> bool:
 
 
 def publish_table(df: DataFrame, root: str, name: str, fmt: str = "parquet",
-                  options: dict | None = None) -> str:
+                  options: dict | None = None, partition_by: list[str] | None = None) -> str:
     """Write ``df`` as a new version of table ``name`` and switch to it.
 
     Returns the folder of the new version.  The switch is a single catalog
-    change (create, or set location), never an append.
+    change (create, or set location), never an append.  ``partition_by``
+    lays the files out by those columns so readers filtering on them skip
+    whole folders.
     """
     spark = df.sparkSession
     path = f"{root.rstrip('/')}/{name}/run={run_id()}"
     w = df.write.mode("errorifexists").format(fmt)
+    if partition_by:
+        w = w.partitionBy(*partition_by)
     for k, v in (options or {}).items():
         w = w.option(k, v)
     w.save(path)
-    if _exists(spark, name):
+    if _exists(spark, name) and not partition_by:
         spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
         spark.catalog.refreshTable(name)
     else:
-        opts = "".join(f", '{k}' '{v}'" for k, v in (options or {}).items())
-        opt_clause = f" OPTIONS ({opts[2:]})" if opts else ""
-        spark.sql(f"CREATE TABLE {name} USING {fmt}{opt_clause} LOCATION '{path}'")
+        # A partitioned layout is registered afresh so its partitions are
+        # discovered; the old version's files stay where they were.
+        if _exists(spark, name):
+            spark.sql(f"DROP TABLE {name}")
+        spark.catalog.createTable(name, path=path, source=fmt, **(options or {}))
+        if partition_by:
+            spark.catalog.recoverPartitions(name)
     return path
 
 

@@ -79,3 +79,14 @@ def test_insights_document_nests(spark):
     doc = json.loads(open(os.path.join(out, part)).readline())
     assert set(doc) == {"customer_base", "revenue", "retention_opportunity", "top_segment"}
     assert doc["customer_base"]["activation_rate"] == "80.0%"
+
+
+def test_publish_partitioned_prunes_folders(spark):
+    root = tempfile.mkdtemp(prefix="basketlens-pub-")
+    df = spark.range(40).withColumn("year_month", F.concat(F.lit("2026-0"), (F.col("id") % 3 + 1).cast("string")))
+    sinks.publish_table(df, root, "partitioned_demo", partition_by=["year_month"])
+    sinks.publish_table(df.where("id < 20"), root, "partitioned_demo", partition_by=["year_month"])
+    t = spark.table("partitioned_demo")
+    assert t.count() == 20
+    plan = t.where("year_month = '2026-02'")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(year_month" in plan and t.where("year_month = '2026-02'").count() == 7

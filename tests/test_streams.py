@@ -46,3 +46,27 @@ def test_quality_counts_count_every_copy(spark):
     res = monitors.run_monitor(spark, "quality_counts", src, os.path.join(work, "state"))
     con = duck(os.path.join(data_root(), "odd"))
     assert not diff_rows(res, con.sql(monitors.QUALITY_COUNTS_SQL))
+
+
+def test_feed_upsert_resume_matches_batch_merge(spark):
+    import pyarrow.parquet as pq
+    from basketlens.operators import cleaning
+    from basketlens.sources.feed import parse_feed
+    from basketlens.sources.tables import read_table
+    src_dir = os.path.join(data_root(), "odd")
+    feed = pq.read_table(os.path.join(src_dir, "purchase_feed.parquet"))
+    work = tempfile.mkdtemp(prefix="basketlens-feed-")
+    landing = os.path.join(work, "landing")
+    os.makedirs(landing)
+    half = feed.num_rows // 2
+    purchases = read_table(spark, src_dir, "purchases")
+    pq.write_table(feed.slice(0, half), os.path.join(landing, "part-0.parquet"))
+    monitors.run_feed_upsert(spark, purchases, landing, os.path.join(work, "state"))
+    pq.write_table(feed.slice(half), os.path.join(landing, "part-1.parquet"))
+    got = monitors.run_feed_upsert(spark, purchases, landing, os.path.join(work, "state"))
+    want = cleaning.upsert_feed(purchases, parse_feed(read_table(spark, src_dir, "purchase_feed")))
+    rows = lambda df: sorted((tuple(r) for r in df.collect()), key=repr)
+    assert rows(got) == rows(want)
+    quarantined = spark.read.parquet(os.path.join(work, "state", "quarantine", "epoch=*", "attempt=*"))
+    bad = read_table(spark, src_dir, "purchase_feed")
+    assert quarantined.count() == cleaning.feed_quarantine(bad).count()
