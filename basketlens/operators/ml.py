@@ -259,3 +259,28 @@ def feature_importance(model, cols: list[str] = CHURN_FEATURES) -> list[tuple[st
     imp = model.featureImportances.toArray().tolist()
     pairs = list(zip(cols, imp))
     return sorted(pairs, key=lambda p: (-p[1], p[0]))
+
+
+# SQL statements of the same results (DuckDB dialect), used to check the jobs.
+def _model_features_sql() -> str:
+    from basketlens.operators.features import FEATURES_CTES
+    clean = ", ".join(
+        f"CASE WHEN {c} IS NULL OR isnan(CAST({c} AS DOUBLE)) OR isinf(CAST({c} AS DOUBLE)) THEN 0.0 "
+        f"ELSE CAST({c} AS DOUBLE) END AS {c}" for c in CLUSTER_FEATURES)
+    z = ", ".join(
+        f"CASE WHEN stddev_pop({c}) OVER () = 0 OR stddev_pop({c}) OVER () IS NULL THEN 0.0 "
+        f"ELSE ({c} - avg({c}) OVER ()) / stddev_pop({c}) OVER () END AS z_{c}" for c in CLUSTER_FEATURES)
+    return f"WITH {FEATURES_CTES}, p AS (SELECT customer_id, {clean} FROM active) SELECT customer_id, {z} FROM p"
+
+
+def _churn_labels_sql() -> str:
+    from basketlens.operators.features import FEATURES_CTES
+    return f"""WITH {FEATURES_CTES},
+t AS (SELECT greatest(180.0, quantile_cont(CAST(days_since_last_order AS DOUBLE), 0.75)) AS threshold FROM active)
+SELECT a.customer_id, a.days_since_last_order, t.threshold,
+  CAST(CASE WHEN a.days_since_last_order > t.threshold THEN 1 ELSE 0 END AS INTEGER) AS is_churned
+FROM active a CROSS JOIN t"""
+
+
+MODEL_FEATURES_SQL = _model_features_sql()
+CHURN_LABELS_SQL = _churn_labels_sql()
