@@ -26,13 +26,21 @@ def lifetime_months(recency="days_since_last_order", p=None, churn_cut: float =
 
 
 def predict_clv(active: DataFrame, churn: DataFrame | None = None,
-                min_monthly_orders: float = 0.1) -> DataFrame:
+                min_monthly_orders: float = 0.1, legacy_any_high_risk: bool | None = None) -> DataFrame:
     """Lifetime value = revenue so far + mean order value x monthly orders x
     horizon.  ``churn`` (customer_id, churn_probability) switches the horizon
-    rule to the churn-aware one; customers without a score get p = 0."""
+    rule to the churn-aware one; customers without a score get p = 0.
+
+    ``legacy_any_high_risk`` reproduces the earlier figures, where the scores
+    never reached this step: every probability was 0, so the churn-aware
+    rule (24 or 12 months) applied when any high-risk customer existed and
+    the 24/12/6 rule otherwise."""
     base = active.select("customer_id", "total_revenue", "avg_order_value",
                          "purchase_frequency", "days_since_last_order")
-    if churn is not None:
+    if legacy_any_high_risk is not None:
+        base = base.withColumn("churn_probability", F.lit(0.0))
+        months = lifetime_months(p="churn_probability") if legacy_any_high_risk else lifetime_months()
+    elif churn is not None:
         base = (base.join(churn.select("customer_id", "churn_probability"), "customer_id", "left")
                 .withColumn("churn_probability", F.coalesce("churn_probability", F.lit(0.0))))
         months = lifetime_months(p="churn_probability")

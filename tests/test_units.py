@@ -70,6 +70,8 @@ def test_lifetime_horizon_with_and_without_churn(spark):
     churn = spark.createDataFrame([(1, 0.9), (2, 0.1)], "customer_id long, churn_probability double")
     got = {r["customer_id"]: r["lifetime_months"] for r in clv.predict_clv(df, churn).collect()}
     assert got == {1: 6, 2: 12}
+    legacy = clv.predict_clv(df, legacy_any_high_risk=True).first()["lifetime_months"]
+    assert legacy == 12 and clv.predict_clv(df, legacy_any_high_risk=False).first()["lifetime_months"] == 6
 
 
 def test_retention_actions(spark):
