@@ -7,7 +7,7 @@ instead
 
 1. collapses the column to (value, count) pairs with a partial aggregate,
 2. cuts the distinct values into buckets of bounded size at approximate
-   split points (``percentile_approx``),
+   split points (``percentile_approx``), each value placed by binary search,
 3. counts rows per bucket (one small row per bucket reaches the Spark driver),
 4. and ranks values with a window only inside the few buckets that hold a
    wanted rank.
@@ -23,6 +23,7 @@ import bisect
 import math
 from decimal import ROUND_HALF_UP, Decimal
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -40,10 +41,16 @@ def _order_stats(counts: DataFrame, n: int, distinct: int, ranks: list[int]) ->
     else:
         n_buckets = math.ceil(distinct / BUCKET_TARGET)
         probs = [i / n_buckets for i in range(1, n_buckets)]
-        splits = counts.agg(F.percentile_approx("v", probs, 10000).alias("s")).first()["s"]
-        splits = sorted(set(float(s) for s in splits))
-        arr = F.array(*[F.lit(s) for s in splits])
-        bucketed = counts.withColumn("b", F.size(F.filter(arr, lambda s: s < F.col("v"))))
+        # Sketch error (distinct / accuracy) stays well below a bucket's size.
+        accuracy = max(10000, 10 * n_buckets)
+        splits = counts.agg(F.percentile_approx("v", probs, accuracy).alias("s")).first()["s"]
+        edges = [-math.inf] + sorted(set(float(s) for s in splits)) + [math.inf]
+        # Bucketizer finds each value's bucket by binary search on the JVM;
+        # any split into contiguous value ranges works, as the bucket sizes
+        # are then counted exactly.
+        bucketizer = Bucketizer(splits=edges, inputCol="__vd", outputCol="__b")
+        bucketed = (bucketizer.transform(counts.withColumn("__vd", F.col("v").cast("double")))
+                    .withColumn("b", F.col("__b").cast("int")).drop("__vd", "__b"))
         per_bucket = {r["b"]: r["n"] for r in
                       bucketed.groupBy("b").agg(F.sum("c").alias("n")).collect()}
         starts, acc = {}, 0
