@@ -110,6 +110,28 @@ def score_rules(df: DataFrame, cols: list[str]) -> dict[str, ScoreRule]:
         counts.unpersist()
 
 
+def approx_score_rules(df: DataFrame, cols: list[str], accuracy: int = 10000) -> dict[str, ScoreRule]:
+    """Robust-score rules from approximate quintile edges, one aggregate pass
+    for all columns.  Each edge is a value of the column whose rank is
+    within ``n / accuracy`` of the exact position.  A column whose
+    approximate distinct count is small is checked exactly (at most six
+    values are collected) to pick the dense-rank branch."""
+    aggs = []
+    for c in cols:
+        aggs.append(F.percentile_approx(F.col(c).cast("double"), QUINTILES, accuracy).alias(f"e_{c}"))
+        aggs.append(F.approx_count_distinct(c).alias(f"d_{c}"))
+    row = df.agg(*aggs).first()
+    rules = {}
+    for c in cols:
+        if row[f"d_{c}"] <= 10:
+            few = [r[0] for r in df.select(c).where(F.col(c).isNotNull()).distinct().limit(6).collect()]
+            if len(few) <= 5:
+                rules[c] = ScoreRule(values=sorted(few))
+                continue
+        rules[c] = ScoreRule(edges=sorted(set(round6(e) for e in row[f"e_{c}"])))
+    return rules
+
+
 def robust_score(df: DataFrame, c: str, ascending: bool = True, out: str = "score",
                  approx: bool = False) -> DataFrame:
     """Add the robust score of column ``c`` as column ``out``."""
@@ -123,7 +145,8 @@ def rfm_scores(active: DataFrame, approx: bool = False) -> DataFrame:
                          F.col("total_orders").alias("frequency"),
                          F.col("total_revenue").alias("monetary"))
     if approx:
-        r, f, m = (score_rule(base, c, approx=True) for c in ("recency", "frequency", "monetary"))
+        rules = approx_score_rules(base, ["recency", "frequency", "monetary"])
+        r, f, m = rules["recency"], rules["frequency"], rules["monetary"]
     else:
         rules = score_rules(base, ["recency", "frequency", "monetary"])
         r, f, m = rules["recency"], rules["frequency"], rules["monetary"]
