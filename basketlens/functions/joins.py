@@ -20,15 +20,17 @@ from pyspark.sql import functions as F
 def hot_keys(fact: DataFrame, key: str, partitions: int | None = None) -> list:
     spark = fact.sparkSession
     p = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    counts = fact.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-    stats = counts.agg(F.sum("n").alias("rows")).first()
-    rows = stats["rows"] or 0
-    if rows == 0:
-        return []
-    cut = rows / (2.0 * p)
-    hot = (counts.where(F.col("n") > F.lit(cut)).orderBy(F.col("n").desc())
-           .limit(2 * p).select(key).collect())
-    return [r[0] for r in hot]
+    counts = fact.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n")).persist()
+    try:
+        rows = counts.agg(F.sum("n").alias("rows")).first()["rows"] or 0
+        if rows == 0:
+            return []
+        cut = rows / (2.0 * p)
+        hot = (counts.where(F.col("n") > F.lit(cut)).orderBy(F.col("n").desc())
+               .limit(2 * p).select(key).collect())
+        return [r[0] for r in hot]
+    finally:
+        counts.unpersist()
 
 
 def estimated_bytes(df: DataFrame) -> int | None:
