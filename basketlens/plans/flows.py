@@ -137,7 +137,8 @@ def export_marts(spark: SparkSession, t: Tables, segments: DataFrame, root: str,
         "geographic_performance": lambda: marts.geographic_performance(
             t.customers, t.purchases, segments, geo_min_customers),
     }
-    csv = {"header": "true", "quote": '"', "escape": '"',
+    # Fields may hold line breaks, so the table reads records across lines.
+    csv = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true",
            "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
     rows = []
     for name in MART_NAMES:
