@@ -22,3 +22,19 @@ def test_matches_oracle(spark, name, folder):
     want = duck(data_dir).sql(ORACLES[name])
     problems = diff_rows(got, want)
     assert not problems, problems
+
+
+SPLIT_PATH = ["sales_mart", "orphan_rows", "repair_order_dates", "monthly_trends",
+              "product_diversity", "sales_before_launch", "approx_unique_customers"]
+
+
+@pytest.mark.parametrize("name", [n for n in SPLIT_PATH if n in ORACLES])
+def test_matches_oracle_without_broadcast(spark, monkeypatch, name):
+    """The same answers when every dimension is too big to broadcast, so hot
+    keys (the shared guest account) take the split path."""
+    from basketlens.functions import joins
+    monkeypatch.setattr(joins, "broadcast_limit", lambda spark: -1)
+    data_dir = os.path.join(data_root(), "odd")
+    got = getattr(jobs, name)(spark, data_dir)
+    problems = diff_rows(got, duck(data_dir).sql(ORACLES[name]))
+    assert not problems, problems
