@@ -98,56 +98,80 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return ml.stratified_split(ml.churn_labels(_active(spark, data_dir).persist()))
 
 
-def _churn_training(spark: SparkSession, data_dir: str, cols=ml.CHURN_FEATURES):
-    active = _active(spark, data_dir).persist()
-    labels = ml.churn_labels(active)
-    split = ml.stratified_split(labels).persist()
-    feats = ml.prepare_features(active, cols).join(split, "customer_id").persist()
-    train = feats.where(F.col("split") == "train")
-    test = feats.where(F.col("split") == "test")
-    model = ml.train_churn_model(train, cols)
-    return model, feats, train, test
+class _ChurnRun:
+    """Labels, split and a trained forest; the cached inputs are released
+    once the caller has what it needs (``release``)."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, cols=ml.CHURN_FEATURES):
+        self.active = _active(spark, data_dir).persist()
+        labels = ml.churn_labels(self.active)
+        self.split = ml.stratified_split(labels).persist()
+        self.feats = ml.prepare_features(self.active, cols).join(self.split, "customer_id").persist()
+        self.train = self.feats.where(F.col("split") == "train")
+        self.test = self.feats.where(F.col("split") == "test")
+        self.model = ml.train_churn_model(self.train, cols)
+
+    def release(self):
+        for df in (self.feats, self.split, self.active):
+            df.unpersist()
 
 
 def churn_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the churn forest and save it under the shared root."""
-    model, _, train, _ = _churn_training(spark, data_dir)
-    path = f"{work_root(spark)}/basketlens/models/churn_forest/run={run_id()}"
-    model.write().save(path)
-    return spark.createDataFrame(
-        [(path, train.count(), model.getNumTrees, int(model.getOrDefault("maxDepth")))],
-        "model_path string, train_rows bigint, num_trees int, max_depth int")
+    run = _ChurnRun(spark, data_dir)
+    try:
+        path = f"{work_root(spark)}/basketlens/models/churn_forest/run={run_id()}"
+        run.model.write().save(path)
+        return spark.createDataFrame(
+            [(path, run.train.count(), run.model.getNumTrees, int(run.model.getOrDefault("maxDepth")))],
+            "model_path string, train_rows bigint, num_trees int, max_depth int")
+    finally:
+        run.release()
 
 
 def churn_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
-    model, _, train, test = _churn_training(spark, data_dir)
-    ev = ml.evaluate_churn_model(model, test)
-    return ev.select(F.lit(train.count()).cast("bigint").alias("train_rows"), "test_rows", "accuracy")
+    run = _ChurnRun(spark, data_dir)
+    try:
+        ev = ml.evaluate_churn_model(run.model, run.test).first()
+        return spark.createDataFrame([(run.train.count(), ev["test_rows"], ev["accuracy"])],
+                                     "train_rows bigint, test_rows bigint, accuracy double")
+    finally:
+        run.release()
 
 
 def churn_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    model, _, _, _ = _churn_training(spark, data_dir)
-    ranked = ml.feature_importance(model)
-    return spark.createDataFrame([(f, float(v), i + 1) for i, (f, v) in enumerate(ranked)],
-                                 "feature string, importance double, rank int")
+    run = _ChurnRun(spark, data_dir)
+    try:
+        ranked = ml.feature_importance(run.model)
+        return spark.createDataFrame([(f, float(v), i + 1) for i, (f, v) in enumerate(ranked)],
+                                     "feature string, importance double, rank int")
+    finally:
+        run.release()
 
 
 def churn_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churn probability for every active customer (training rows included);
     the scores are saved for the lifetime-value and mart jobs."""
-    model, feats, _, _ = _churn_training(spark, data_dir)
-    scores = ml.score_churn(model, feats).select("customer_id", "churn_probability")
-    publish_table(scores, f"{work_root(spark)}/basketlens/tables", "churn_scores")
-    return spark.table("churn_scores")
+    run = _ChurnRun(spark, data_dir)
+    try:
+        scores = ml.score_churn(run.model, run.feats).select("customer_id", "churn_probability")
+        publish_table(scores, f"{work_root(spark)}/basketlens/tables", "churn_scores")
+        return spark.table("churn_scores")
+    finally:
+        run.release()
 
 
 def churn_model_no_recency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forest without recency: accuracy free of label leakage."""
     cols = [c for c in ml.CHURN_FEATURES if c != "days_since_last_order"]
-    model, _, _, test = _churn_training(spark, data_dir, cols)
-    top = ml.feature_importance(model, cols)[0][0]
-    return ml.evaluate_churn_model(model, test, cols).select(
-        "test_rows", "accuracy", F.lit(top).alias("top_feature"))
+    run = _ChurnRun(spark, data_dir, cols)
+    try:
+        top = ml.feature_importance(run.model, cols)[0][0]
+        ev = ml.evaluate_churn_model(run.model, run.test, cols).first()
+        return spark.createDataFrame([(ev["test_rows"], ev["accuracy"], top)],
+                                     "test_rows bigint, accuracy double, top_feature string")
+    finally:
+        run.release()
 
 
 # ---------------------------------------------------------- lifetime value
