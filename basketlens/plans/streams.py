@@ -19,7 +19,7 @@ from basketlens.sources.tables import load_tables
 from basketlens.streaming import monitors
 
 # Bump when the stream's state layout changes, so old checkpoints are not reused.
-STATE_VERSION = "v1"
+STATE_VERSION = "v2"
 
 
 def _root(spark: SparkSession, name: str, source: str) -> str:

@@ -10,7 +10,7 @@ micro-batch's changed rows land in an :class:`EpochSink` results table.
 * ``order_stats_stream``: per-customer completed-order statistics.
 * ``quality_counts_stream``: rule violations per order day, every arriving
   copy counted.
-* ``feed_upsert_stream``: newest landed version of each sale; unparsable
+* ``run_feed_upsert``: newest landed version of each sale; unparsable
   rows go to a quarantine table.
 """
 
@@ -82,12 +82,6 @@ def quality_counts_stream(stream: DataFrame) -> DataFrame:
         F.count_if(F.col("product_id").isNull()).alias("null_product"))
 
 
-def feed_versions_stream(stream: DataFrame) -> DataFrame:
-    parsed = parse_feed(stream).where(F.col("sale_id").isNotNull())
-    rest = [c for c in PURCHASE_COLUMNS if c != "sale_id"]
-    return parsed.groupBy("sale_id").agg(F.max(F.struct("loaded_at", "source_file", *rest)).alias("v"))
-
-
 def run_monitor(spark: SparkSession, kind: str, source: str, root: str) -> DataFrame:
     """Run one monitor over ``source`` until all available input is
     processed, keeping checkpoint and results under ``root``; returns the
@@ -112,19 +106,45 @@ def order_stats_table(results: DataFrame, as_of) -> DataFrame:
         F.datediff(F.lit(as_of), F.col("last_order_date")).alias("days_since_last_order"))
 
 
+def _feed_versions(rows: DataFrame) -> DataFrame:
+    """Per sale_id the newest landed version among ``rows`` (parsed)."""
+    rest = [c for c in PURCHASE_COLUMNS if c != "sale_id"]
+    return (rows.where(F.col("sale_id").isNotNull()).groupBy("sale_id")
+            .agg(F.max(F.struct("loaded_at", "source_file", *rest)).alias("v")))
+
+
+class _FeedBatch:
+    """Micro-batch handler: quarantine unparsable rows and record each
+    sale's newest version, each output through its own idempotent sink."""
+
+    def __init__(self, root: str):
+        self.quarantine = EpochSink(f"{root}/quarantine")
+        self.versions = EpochSink(f"{root}/versions")
+
+    def __call__(self, batch: DataFrame, epoch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            self.quarantine(feed_quarantine(batch), epoch_id)
+            self.versions(_feed_versions(parse_feed(batch)), epoch_id)
+        finally:
+            batch.unpersist()
+
+
 def run_feed_upsert(spark: SparkSession, purchases: DataFrame, feed_source: str, root: str) -> DataFrame:
     """Continuously merge landed feed files into purchases; returns the
-    merged table after all available files.  Quarantined rows are kept in
+    merged table after all available files.
+
+    One stream reads each landed file once.  Every micro-batch writes its
+    quarantined rows and its per-sale newest versions; the newest version
+    over all batches is the maximum of the batch maxima, so the merge needs
+    no state beyond the committed batches.  Quarantined rows are kept in
     ``<root>/quarantine``."""
     stream = feed_stream(spark, feed_source)
-    versions = feed_versions_stream(stream)
-    _run(versions, EpochSink(f"{root}/versions"), f"{root}/checkpoint")
-    raw = feed_stream(spark, feed_source)
-    q = (raw.writeStream.foreachBatch(EpochSink(f"{root}/quarantine", transform=feed_quarantine))
-         .option("checkpointLocation", f"{root}/checkpoint_quarantine")
-         .trigger(availableNow=True).start())
+    q = (stream.writeStream.foreachBatch(_FeedBatch(root))
+         .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
     q.awaitTermination()
-    rows = read_epochs(spark, f"{root}/versions", versions.schema)
+    schema = _feed_versions(parse_feed(spark.createDataFrame([], PURCHASE_FEED))).schema
+    rows = read_epochs(spark, f"{root}/versions", schema)
     rest = [c for c in PURCHASE_COLUMNS if c != "sale_id"]
     latest = (rows.groupBy("sale_id").agg(F.max("v").alias("v"))
               .select("sale_id", *[F.col(f"v.{c}").alias(c) for c in rest]))
