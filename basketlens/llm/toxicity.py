@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from basketlens.llm.columns import LOWER, StretchHash, spans_of, text_slices
 
 #: Labelled documents that the model is fitted on, at most.
-TRAINING_DOCUMENTS = 4000
+TRAINING_DOCUMENTS = 2000
 SLOTS = 1 << 18
 #: Bytes of a word's beginnings that are features, besides the whole word.
 BEGINNINGS = (4, 5, 6)
@@ -117,28 +117,38 @@ class ToxicityModel:
 
 
 def _evidence(marginals: np.ndarray, row: np.ndarray, rows: int) -> np.ndarray:
-    """Squares keep the many unlikely words of a long text from adding up."""
-    return np.log(1e-3 + np.bincount(row, marginals ** 2, minlength=rows))
+    """High powers keep the many unlikely words of a long text from adding up."""
+    return np.log(0.1 + np.bincount(row, marginals ** 4, minlength=rows))
 
 
 def _word_labels(slots: np.ndarray, row: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """Which words of toxic documents are what makes them toxic."""
-    labels = np.zeros(len(row), bool)
+    """Which words of toxic documents are what makes them toxic.
+
+    Features that are significantly more frequent in toxic documents are taken
+    by strength. Rarer ones also have to explain toxic documents that no
+    stronger one does, which leaves alone the other words of copied texts.
+    """
     yes, no = toxic.sum(), (~toxic).sum()
+    found = []
     for k in range(slots.shape[1]):
-        pairs = np.unique(row.astype(np.int64) * SLOTS + slots[:, k])  # once a document
-        bad = toxic[pairs // SLOTS]
-        a, b = (np.bincount(pairs[m] % SLOTS, minlength=SLOTS) for m in (bad, ~bad))
+        pairs = np.unique(slots[:, k].astype(np.int64) * len(toxic) + row)  # once a document
+        slot, document = pairs // len(toxic), pairs % len(toxic)
+        a, b = (np.bincount(slot[m], minlength=SLOTS) for m in (toxic[document], ~toxic[document]))
         share = (a + b) / (yes + no)
         with np.errstate(divide="ignore", invalid="ignore"):
             gain = 2 * (np.where(a, a * np.log(a / (yes * share)), 0) + np.where(b, b * np.log(b / (no * share)), 0))
-        # Significant though so many features are tried, and rare in clean documents.
-        strong = (gain > 2 * np.log(1 + (a + b > 1).sum())) & (a * no > 20 * b * yes)
-        labels |= strong[slots[:, k]] & toxic[row]
-    return labels
-
-
-def fit_toxicity(texts: list[str | None], toxic: list[bool], rounds: int = 40) -> ToxicityModel:
+        strong = np.flatnonzero((gain > 12) & (a * no > 100 * b * yes))
+        begin, end = np.searchsorted(slot, strong), np.searchsorted(slot, strong, "right")
+        found += [(-gain[s], k, s, document[i:j]) for s, i, j in zip(strong.tolist(), begin.tolist(), end.tolist(), strict=True)]
+    labels, explained = np.zeros(len(row), bool), ~toxic
+    for _, k, slot, documents in sorted(found, key=lambda x: x[:3]):
+        if (~explained[documents]).sum() >= 2 or toxic[documents].sum() >= 0.05 * yes and len(documents) >= 10:
+            explained[documents] = True
+            labels |= slots[:, k] == slot
+    return labels & toxic[row]
+
+
+def fit_toxicity(texts: list[str | None], toxic: list[bool], rounds: int = 25) -> ToxicityModel:
     """Fit the tagger on labelled documents by gradient steps on the labels' likelihood."""
     toxic = np.array(toxic, bool)
     parts, size = [], 0
@@ -197,8 +207,8 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame, most: int = TRAINING
     known = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg((F.max("toxic") > 0).alias("is_toxic"))
     known = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
     rows = documents.select("doc_id", "text").join(F.broadcast(known), "doc_id").groupBy("doc_id").agg(F.min("text").alias("text"), F.first("is_toxic").alias("is_toxic")).collect()
-    rows.sort(key=lambda r: r["doc_id"])
-    return fit_toxicity([r["text"] for r in rows], [r["is_toxic"] for r in rows])
+    texts = {r["text"]: r["is_toxic"] for r in sorted(rows, key=lambda r: r["doc_id"])}  # copies count once
+    return fit_toxicity(list(texts), list(texts.values()))
 
 
 def _scorer(model, names: list[str]) -> Callable:
