@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 AUTOMATON_CHARS = 8 << 20
 
 #: Words are runs of digits, letters and anything outside ASCII.
-WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 _KEEP = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32 for b in range(256))
 
 HITS = "n_words long, hits array<struct<start:long,end:long,item_id:string>>"
