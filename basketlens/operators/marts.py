@@ -258,7 +258,7 @@ def customer_overview(customers: DataFrame, purchases: DataFrame, compat: bool =
         orders = F.try_divide(F.sum(F.when(buyers, F.col("a") * F.col("s"))).cast("double"),
                               F.sum(F.when(buyers, F.col("a"))).cast("double"))
         value = F.try_divide(F.sum(F.when(buyers, F.col("a") * F.col("v"))).cast("double"),
-                             F.sum(F.when(buyers & F.col("v").isNotNull(), F.col("a"))).cast("double"))
+                             F.sum(F.when(buyers, F.col("a"))).cast("double"))
     else:
         orders = mean_of(F.when(buyers, F.col("s")))
         value = mean_of(F.when(buyers, F.col("v")))
@@ -425,7 +425,7 @@ def _customer_overview_sql(compat: bool) -> str:
     if compat:
         orders = "sum(a * s) FILTER (WHERE s > 0) * 1.0 / sum(a) FILTER (WHERE s > 0)"
         value = ("CAST(sum(a * v) FILTER (WHERE s > 0) AS DOUBLE) / "
-                 "sum(a) FILTER (WHERE s > 0 AND v IS NOT NULL)")
+                 "sum(a) FILTER (WHERE s > 0)")
     else:
         orders = "CAST(sum(s) FILTER (WHERE s > 0) AS DOUBLE) / count(*) FILTER (WHERE s > 0)"
         value = ("CAST(sum(v) FILTER (WHERE s > 0) AS DOUBLE) / "

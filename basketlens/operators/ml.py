@@ -110,12 +110,13 @@ def _centroids(assigned: DataFrame, cols: list[str], k: int, label: str) -> list
 
 
 def kmeans_segments(points: DataFrame, k: int = 5, n_init: int = 10, seed: int = 42,
-                    max_iter: int = 50, refine_iter: int = 30, parallel_starts: int = 5) -> DataFrame:
+                    max_iter: int = 50, refine_iter: int = 1000, parallel_starts: int = 5) -> DataFrame:
     """Cluster ``points`` (customer_id plus numeric columns) into k segments.
 
     Runs MLlib k-means from ``n_init`` seeds and keeps the lowest cost, then
     applies Lloyd steps as DataFrame aggregates until every point sits in the
-    cluster of its nearest centroid (the mean of its cluster's points).
+    cluster of its nearest centroid (the mean of its cluster's points), or
+    raises an error if ``refine_iter`` steps do not get there.
     """
     spark = points.sparkSession
     ensure_checkpoint_dir(spark)
@@ -149,6 +150,8 @@ def kmeans_segments(points: DataFrame, k: int = 5, n_init: int = 10, seed: int =
             nxt = nxt.checkpoint() if step % 5 == 4 else nxt.persist()
             assigned.unpersist()
             assigned = nxt
+        else:
+            raise RuntimeError(f"k-means found no stable assignment in {refine_iter} steps")
         return assigned.select("customer_id", F.col("ml_cluster").cast("int").alias("ml_cluster"))
     finally:
         vec.unpersist()

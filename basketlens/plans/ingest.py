@@ -19,7 +19,7 @@ def _readable(spark: SparkSession, path: str) -> bool:
 
 def ingest_feed(spark: SparkSession, feed_path: str, staging: str) -> dict:
     """Parse landed feed files (declared all-text schema, never inferred) and
-    append the typed rows of files not loaded yet to ``staging``.
+    append the typed rows that ``staging`` does not hold yet from this path.
 
     Returns ``rows`` (the typed rows of every landed row, repeats kept) and
     ``status`` (rows read and written, or the missing input that was skipped).
@@ -32,7 +32,7 @@ def ingest_feed(spark: SparkSession, feed_path: str, staging: str) -> dict:
         return {"rows": empty, "status": status}
     feed = spark.read.schema(PURCHASE_FEED).parquet(feed_path)
     rows = parse_feed(feed)
-    result = append_new_files(rows, staging)
+    result = append_new_files(rows, staging, source=feed_path)
     read = feed.count()
     status = spark.createDataFrame([(feed_path, read, result["rows_written"], "loaded")],
                                    "input string, rows_read bigint, rows_written bigint, status string")
@@ -130,6 +130,9 @@ def typed_from_text(df: DataFrame, name: str) -> DataFrame:
             cols.append(c.alias(f.name))
         elif f.dataType.simpleString() == "boolean":
             cols.append(F.lower(F.trim(c)).try_cast("boolean").alias(f.name))
+        elif f.dataType.simpleString() in ("int", "bigint"):  # "2.0" is a whole number too
+            exact = F.trim(c).try_cast("decimal(38,10)")
+            cols.append(F.when(exact == F.floor(exact), exact).try_cast(f.dataType).alias(f.name))
         elif f.dataType.simpleString() != "string":
             cols.append(F.trim(c).try_cast(f.dataType).alias(f.name))
         else:

@@ -81,7 +81,13 @@ def top_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- models
 
 def churn_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ml.churn_labels(_active(spark, data_dir).persist())
+    """Churn label of every active customer; threshold and churn rate, with a
+    flag for an implausible rate, are published as ``churn_label_report``."""
+    active = _active(spark, data_dir).persist()
+    labels = ml.churn_labels(active)
+    publish_table(ml.churn_label_report(labels), f"{work_root(spark)}/basketlens/tables", "churn_label_report")
+    active.unpersist()
+    return labels
 
 
 def model_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,8 @@ service.  Old versions stay on storage for the retention policy to reclaim.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketlens.session import run_id
@@ -54,6 +55,9 @@ def publish_table(df: DataFrame, root: str, name: str, fmt: str = "parquet",
         w = w.option(k, v)
     w.save(path)
     if _exists(spark, name) and not partition_by:
+        held = {c.lower() for c in spark.table(name).columns}
+        if new := [f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema if f.name.lower() not in held]:
+            spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({', '.join(new)})")
         spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
         spark.catalog.refreshTable(name)
     else:
@@ -73,22 +77,29 @@ def snapshot_table(df: DataFrame, root: str, name: str) -> str:
     return publish_table(df, root, f"{name}_backup")
 
 
-def append_new_files(df: DataFrame, target: str, file_col: str = "source_file") -> dict:
-    """Append rows of landed files that the target does not hold yet.
+def append_new_files(df: DataFrame, target: str, source: str = "") -> dict:
+    """Append the rows of a landed input that the target does not hold yet.
 
-    The unit of loading is a landed file: a rerun after a stop appends only
-    files missing from the target, so rows are neither lost nor doubled.
-    Returns rows read and rows written.
+    ``source`` names the input, usually its path, and is stored with each row
+    as ``landed_from``; inputs never hide one another's rows. Rows are compared
+    by all their values and by how often they occur, so a rerun adds nothing, a
+    load that stopped half-way is completed, and rows that a file gained since
+    the last load are added. Returns the number of rows written.
     """
     spark = df.sparkSession
+
+    def numbered(rows: DataFrame) -> DataFrame:
+        rows = rows.withColumns({"_a": F.xxhash64(*df.columns), "_b": F.xxhash64(F.lit(1), *df.columns)})
+        return rows.withColumn("_n", F.row_number().over(Window.partitionBy("_a", "_b").orderBy("_a")))
+
+    fresh = numbered(df)
     try:
-        loaded = spark.read.parquet(target).select(file_col).distinct()
-        fresh = df.join(loaded, file_col, "left_anti")
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
+        staged = spark.read.parquet(target).where(F.col("landed_from") == source)
+        fresh = fresh.join(numbered(staged).select("_a", "_b", "_n"), ["_a", "_b", "_n"], "left_anti")
+    except AnalysisException as exc:
+        if exc.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise
-        fresh = df
-    fresh = fresh.persist()
+    fresh = fresh.select(*df.columns, F.lit(source).alias("landed_from")).persist()
     try:
         written = fresh.count()
         fresh.write.mode("append").parquet(target)

@@ -1,15 +1,10 @@
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["products", "customers", "purchases", "reviews", "purchase_feed"]
-
-
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
+from support import data_root
 
 
 @pytest.fixture(scope="session")
@@ -37,11 +32,3 @@ def sf001() -> str:
 @pytest.fixture(scope="session")
 def odd() -> str:
     return os.path.join(data_root(), "odd")
-
-
-def duck(data_dir: str):
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
-    return con

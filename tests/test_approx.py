@@ -5,7 +5,7 @@ import os
 import pytest
 
 from basketlens.plans import jobs
-from conftest import data_root, duck
+from support import data_root, duck
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])

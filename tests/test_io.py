@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from basketlens.plans import ingest
 from basketlens.sources import sinks
 from basketlens.sources.tables import SCHEMAS, load_tables, read_table
-from conftest import data_root
+from support import data_root
 
 
 def test_csv_round_trip_is_exact(spark):
@@ -90,3 +90,28 @@ def test_publish_partitioned_prunes_folders(spark):
     assert t.count() == 20
     plan = t.where("year_month = '2026-02'")._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(year_month" in plan and t.where("year_month = '2026-02'").count() == 7
+
+
+def test_a_grown_file_and_a_second_input_lose_no_row(spark):
+    target = os.path.join(tempfile.mkdtemp(prefix="basketlens-app-"), "staging")
+    feed = read_table(spark, os.path.join(data_root(), "odd"), "purchase_feed")
+    early = sinks.append_new_files(feed.where("loaded_at < timestamp'2026-06-05'"), target, "first")["rows_written"]
+    late = sinks.append_new_files(feed, target, "first")["rows_written"]
+    assert 0 < early < feed.count() == early + late
+    assert sinks.append_new_files(feed, target, "second")["rows_written"] == feed.count()
+    assert sinks.append_new_files(feed, target, "second")["rows_written"] == 0
+
+
+def test_publish_shows_new_columns(spark):
+    root = tempfile.mkdtemp(prefix="basketlens-pub-")
+    sinks.publish_table(spark.range(2).select(F.col("id").alias("a")), root, "widened_demo")
+    sinks.publish_table(spark.range(3).select(F.col("id").alias("a"), (F.col("id") * 2).alias("b")), root, "widened_demo")
+    assert sorted((r.a, r.b) for r in spark.table("widened_demo").collect()) == [(0, 0), (1, 2), (2, 4)]
+
+
+def test_whole_numbers_with_a_zero_fraction_are_read(spark):
+    text = spark.createDataFrame([("1", "2.0"), ("2", " 3 "), ("9007199254740993", "2.5")], "sale_id string, quantity string")
+    for c in SCHEMAS["purchases"].names:
+        text = text if c in text.columns else text.withColumn(c, F.lit(None).cast("string"))
+    got = [(r.sale_id, r.quantity) for r in ingest.typed_from_text(text, "purchases").orderBy("sale_id").collect()]
+    assert got[:2] == [(1, 2), (2, 3)] and got[2][0] == 9007199254740993

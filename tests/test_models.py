@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from basketlens.operators import ml
 from basketlens.plans import jobs
-from conftest import data_root
+from support import data_root
 
 SF = lambda: os.path.join(data_root(), "sf0.01")
 

@@ -8,7 +8,7 @@ import pytest
 from basketlens.plans import jobs, streams
 from basketlens.plans.oracles import ORACLES
 from compare import diff_rows
-from conftest import data_root, duck
+from support import data_root, duck
 
 FOLDERS = ["sf0.01", "odd"]
 

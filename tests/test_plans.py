@@ -7,7 +7,7 @@ import re
 import pytest
 
 from basketlens.plans import jobs
-from conftest import data_root
+from support import data_root
 
 ROW_LEVEL = ["customer_features", "order_stats", "rfm_scores", "predict_clv", "sales_mart",
              "product_performance", "orphan_rows", "row_rule_violations", "repair_order_dates",

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 from basketlens.operators.features import ORDER_STATS_SQL
 from basketlens.streaming import monitors
 from compare import diff_rows
-from conftest import data_root, duck
+from support import data_root, duck
 
 
 def _split_landing(src: str, folder: str):

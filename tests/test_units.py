@@ -183,3 +183,22 @@ def test_empty_inputs(spark):
     assert marts.monthly_trends(t).count() == 0
     assert clv.retention_opportunity(spark.createDataFrame([], "customer_id long, total_revenue decimal(22,2)")).count() == 0
     assert cleaning.validate_repairs(t).first()["amount_mismatches"] == 0
+
+
+def test_churn_report_flags_implausible_rates(spark):
+    from basketlens.operators import ml
+    for churned, flag in ((1, "too_few_churners"), (50, None), (99, "too_many_churners")):
+        labels = spark.range(100).selectExpr("id customer_id", "180.0D threshold", f"int(id < {churned}) is_churned")
+        row = ml.churn_label_report(labels).first()
+        assert (row.churn_rate, row.rate_flag, row.threshold) == (churned / 100, flag, 180.0)
+
+
+def test_compat_overview_weights_buyers_without_amounts(spark):
+    from basketlens.operators.marts import customer_overview
+    customers = spark.createDataFrame([(1,), (2,), (3,)], "customer_id long")
+    sales = spark.createDataFrame([(1, 1, "completed", 10), (2, 1, "cancelled", 5), (3, 2, "completed", None)],
+                                  "sale_id long, customer_id long, order_status string, total_amount int")
+    sales = sales.selectExpr("sale_id", "customer_id", "order_status", "cast(total_amount as decimal(12,2)) total_amount")
+    row = customer_overview(customers, sales, compat=True).first()
+    # Weights 2 and 1: (2 * 10 + 1 * nothing) / 3.
+    assert (row.purchasing_customers, row.avg_orders_per_customer, row.avg_customer_value) == (2, 1.0, 6.67)
