@@ -70,7 +70,7 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Credentials in every document: how many of each common kind, and where all of them are."""
     found = secrets.find_secrets(_table(spark, folder, "documents").select("doc_id", "text"))
     base = F.filter("secrets", lambda s: s["kind"].isin("assign", "access", "hex"))
-    counts = [F.size(F.filter("secrets", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in ("assign", "access", "hex")]
+    counts = [F.expr(f"cast(size(filter(secrets, s -> s.kind = '{k}')) as long)").alias(f"n_{k}") for k in ("assign", "access", "hex")]
     return found.select("doc_id", *counts, F.sha2(_listed(base).cast("binary"), 256).alias("base_sha256"), _listed(F.col("secrets")).alias("spans"))
 
 
