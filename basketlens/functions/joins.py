@@ -7,12 +7,15 @@ one task do a third of the work.  ``lookup_join`` first counts fact rows per
 key with a partial aggregate (only the key column is read), takes the keys
 above half a partition's fair share (at most ``2 * partitions`` keys, so the
 set is small by construction), and joins the rows of those keys against a
-broadcast of just their dimension rows.  All other rows take the ordinary
-join, which Spark may itself broadcast when the dimension is small.
+broadcast of just their dimension rows.  Rows without a key match nothing and
+go around the join.  All other rows take the ordinary join, which Spark may
+itself broadcast when the dimension is small.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,13 +36,12 @@ def hot_keys(fact: DataFrame, key: str, partitions: int | None = None) -> list:
         counts.unpersist()
 
 
-def estimated_bytes(df: DataFrame) -> int | None:
-    """The optimizer's size estimate of a plan (what ``explain("cost")``
-    prints), or None when it is unknown."""
-    try:
-        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:
-        return None
+def estimated_bytes(df: DataFrame) -> float:
+    """The optimizer's size estimate of a plan, as ``EXPLAIN COST`` prints it;
+    infinite when there is none."""
+    plan = df.sparkSession.sql("EXPLAIN COST SELECT * FROM {df}", df=df).first()[0]
+    size = re.search(r"sizeInBytes=([0-9.E+]+) ([KMGTPE]?)i?B", plan)
+    return float(size[1]) * 1024 ** " KMGTPE".index(size[2] or " ") if size else float("inf")
 
 
 def broadcast_limit(spark) -> int:
@@ -59,14 +61,14 @@ def lookup_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "left",
     dimension whose estimated size is within the broadcast limit is
     broadcast whole (the fact is then never shuffled, so no key can be hot);
     a larger one gets the hot-key split."""
-    size = estimated_bytes(dim)
-    if size is not None and 0 <= size <= broadcast_limit(fact.sparkSession):
+    if estimated_bytes(dim) <= broadcast_limit(fact.sparkSession):
         return fact.join(F.broadcast(dim), key, how)
+    keyed = fact.where(F.col(key).isNotNull())
     hot = hot_keys(fact, key, partitions)
-    if not hot:
-        return fact.join(dim, key, how)
     is_hot = F.col(key).isin(hot)
-    hot_dim = F.broadcast(dim.where(is_hot))
-    hot_part = fact.where(is_hot).join(hot_dim, key, how)
-    cold_part = fact.where(~is_hot | F.col(key).isNull()).join(dim, key, how)
-    return hot_part.unionByName(cold_part)
+    joined = keyed.where(~is_hot).join(dim, key, how) if hot else keyed.join(dim, key, how)
+    if hot:
+        joined = joined.unionByName(keyed.where(is_hot).join(F.broadcast(dim.where(is_hot)), key, how))
+    if how in ("left", "left_anti"):
+        joined = joined.unionByName(fact.where(F.col(key).isNull()), allowMissingColumns=True)
+    return joined

@@ -205,18 +205,24 @@ def cluster_names(clustered: DataFrame) -> DataFrame:
             .select("customer_id", "ml_cluster", "cluster_name"))
 
 
-def customer_segments_table(active: DataFrame, clustered: DataFrame, churn: DataFrame,
+def customer_segments_table(active: DataFrame, clustered: DataFrame, churn: DataFrame | None,
                             acquisition_cost: float = 50.0) -> DataFrame:
     """The saved segments table: one row per active customer with cluster
-    name, value, churn probability and last purchase.  ``segment_id`` is a
-    hash of the customer id, stable across reruns."""
+    name, value, churn probability and last purchase.  ``segment_id`` is made
+    from the customer id, stable across reruns.  Customers without a cluster
+    have no segment name or score; without ``churn`` nobody has a probability."""
     names = cluster_names(clustered.join(active, "customer_id"))
     clv = predict_clv(active, churn).select("customer_id", F.col("total_clv").alias("lifetime_value"))
+    if churn is None:
+        risk = active.select("customer_id", F.lit(None).cast("double").alias("churn_probability"))
+    else:
+        risk = active.select("customer_id").join(churn, "customer_id", "left").select(
+            "customer_id", F.coalesce("churn_probability", F.lit(0.0)).alias("churn_probability"))
     return (active.select("customer_id", "total_revenue", "total_orders", "avg_order_value",
                           "days_since_last_order", "last_order_date")
-            .join(names, "customer_id")
+            .join(names, "customer_id", "left")
             .join(clv, "customer_id")
-            .join(churn.select("customer_id", "churn_probability"), "customer_id", "left")
+            .join(risk, "customer_id")
             .select(
                 "customer_id",
                 F.concat(F.lit("seg-"), F.col("customer_id").cast("string")).alias("segment_id"),
@@ -226,7 +232,7 @@ def customer_segments_table(active: DataFrame, clustered: DataFrame, churn: Data
                 (F.col("ml_cluster") + 1).cast("int").alias("segment_score"),
                 "lifetime_value",
                 F.lit(acquisition_cost).cast("decimal(12,2)").alias("acquisition_cost"),
-                F.coalesce("churn_probability", F.lit(0.0)).alias("churn_probability"),
+                "churn_probability",
                 F.col("last_order_date").alias("last_purchase_date")))
 
 

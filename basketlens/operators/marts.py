@@ -86,8 +86,13 @@ def customer_mart_compat(active: DataFrame, names: DataFrame) -> DataFrame:
 
 
 def newest(df: DataFrame, k: int, date_col: str = "order_date", key: str = "sale_id") -> DataFrame:
-    """The ``k`` rows with the latest date (NULL dates last), ties by the
-    greater key, found without funnelling rows through one task.
+    """The ``k`` rows with the latest date, see :func:`among_newest`."""
+    return df.where(among_newest(df, k, date_col, key))
+
+
+def among_newest(df: DataFrame, k: int, date_col: str = "order_date", key: str = "sale_id") -> F.Column:
+    """Whether a row is among the ``k`` with the latest date (NULL dates last,
+    ties by the greater key), found without funnelling rows through one task.
 
     Rows per date (a calendar's worth of rows) locate the cutoff date; an
     exact order statistic on the key breaks the tie inside that date; the
@@ -97,7 +102,7 @@ def newest(df: DataFrame, k: int, date_col: str = "order_date", key: str = "sale
         key=lambda p: (p[0] is None, -(p[0].toordinal() if p[0] is not None else 0)))
     total = sum(n for _, n in per_day)
     if total <= k:
-        return df
+        return F.lit(True)
     acc = 0
     for day, n in per_day:
         if acc + n >= k:
@@ -107,23 +112,30 @@ def newest(df: DataFrame, k: int, date_col: str = "order_date", key: str = "sale
     same = df.where(F.col(date_col).isNull()) if day is None else df.where(F.col(date_col) == F.lit(day))
     cut_key = kth_smallest(same, key, n - need)
     if day is None:
-        return df.where(F.col(date_col).isNotNull() | (F.col(key) >= F.lit(cut_key)))
+        return F.col(date_col).isNotNull() | (F.col(key) >= F.lit(cut_key))
     d = F.col(date_col)
-    return df.where((d > F.lit(day)) | ((d == F.lit(day)) & (F.col(key) >= F.lit(cut_key))))
+    return (d > F.lit(day)) | ((d == F.lit(day)) & (F.col(key) >= F.lit(cut_key)))
 
 
 def sales_mart(t: Tables, limit: int | None = 100000, compat: bool = False) -> DataFrame:
     """Newest completed sales with product and customer attributes, calendar
     parts and revenue measures.  ``compat`` subtracts the discount from the
-    total a second time, as the legacy mart did."""
-    sales = completed_sales(t.purchases)
+    total a second time, as the legacy mart did.
+
+    The cutoff is found on keys and dates alone; only the kept sales are read
+    in full and meet the attributes."""
+    purchases = t.purchases
+    if limit is not None:
+        known = completed_sales(purchases.select("sale_id", "order_date", "order_status", "product_id", "customer_id"))
+        known = lookup_join(known, t.products.select("product_id"), "product_id", "left_semi")
+        known = lookup_join(known, t.customers.select("customer_id"), "customer_id", "left_semi")
+        purchases = purchases.where(among_newest(known, limit))
+    sales = completed_sales(purchases)
     prod = t.products.select("product_id", F.col("title").alias("product_name"), "category",
                              "subcategory", "brand", F.col("price").alias("product_list_price"))
     cust = t.customers.select("customer_id", F.col("country").alias("customer_country"),
                               F.col("age_group").alias("customer_age_group"))
     joined = lookup_join(lookup_join(sales, prod, "product_id", "inner"), cust, "customer_id", "inner")
-    if limit is not None:
-        joined = newest(joined, limit)
     net = (F.col("total_amount") - F.col("discount_amount")).cast(D22) if compat else F.col("total_amount")
     disc = F.when((F.col("total_amount") == 0) | F.col("total_amount").isNull(), None).otherwise(
         round_half_up(F.try_divide(F.col("discount_amount").cast("double") * 100.0,

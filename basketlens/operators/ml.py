@@ -30,16 +30,14 @@ CLUSTER_FEATURES = ["total_orders", "total_revenue", "avg_order_value", "days_si
 CHURN_FEATURES = CLUSTER_FEATURES + ["total_reviews"]
 
 
-# Rows per partition of a cached model input: iterative fits run one job per
-# step, so tiny partitions cost scheduling time and huge ones memory.
+# Most rows in a partition of a cached model input, so that it fits in memory.
 ROWS_PER_PARTITION = 1_000_000
 
 
 def model_partitions(spark, rows: int) -> int:
-    """Partitions for a cached model input of ``rows`` rows: about a million
-    rows each, at least one, at most four per core."""
-    cap = max(1, 4 * spark.sparkContext.defaultParallelism)
-    return max(1, min(cap, math.ceil(rows / ROWS_PER_PARTITION)))
+    """Partitions for a cached model input of ``rows`` rows: one per core, or
+    more where they would exceed a million rows each."""
+    return max(spark.sparkContext.defaultParallelism, math.ceil(rows / ROWS_PER_PARTITION))
 
 
 def clean_feature(c: str) -> F.Column:

@@ -243,6 +243,19 @@ def row_rule_violations(t: Tables, with_rows: bool = False) -> DataFrame:
     return out
 
 
+def verified_review_audit(reviews: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Distinct reviews flagged as verified without any purchase of the product
+    by the reviewer, or flagged as unverified despite one.  Reviews without a
+    flag are left out; a missing id matches no purchase."""
+    ids = ["product_id", "customer_id"]
+    flagged = (reviews.where(F.col("verified_purchase").isNotNull())
+               .select("review_id", *ids, "verified_purchase").dropDuplicates(["review_id"]))
+    bought = purchases.select(*ids).dropna().distinct().withColumn("bought", F.lit(True))
+    return (flagged.join(bought, ids, "left")
+            .select("review_id", *ids, "verified_purchase", F.col("bought").isNotNull().alias("has_purchase"))
+            .where(F.col("verified_purchase") != F.col("has_purchase")))
+
+
 def dataset_profile(t: Tables) -> DataFrame:
     """One-row profile: size, date span, revenue, completion, distinct
     counts, top countries, price range and ratings."""
@@ -376,6 +389,13 @@ SELECT sale_id, total_amount,
 FROM (SELECT DISTINCT * FROM purchases) s WHERE {MISMATCH_SQL}
 """
 
+VERIFIED_REVIEW_AUDIT_SQL = """
+SELECT * FROM (
+  SELECT DISTINCT review_id, product_id, customer_id, verified_purchase,
+    EXISTS (SELECT 1 FROM purchases s WHERE s.product_id = r.product_id AND s.customer_id = r.customer_id) AS has_purchase
+  FROM reviews r) x
+WHERE verified_purchase <> has_purchase"""
+
 ROW_RULE_VIOLATIONS_SQL = f"""
 SELECT 'products' AS table_name, product_id AS row_key, 'invalid_price' AS rule FROM products WHERE price <= 0
 UNION ALL SELECT 'customers', customer_id, 'invalid_email' FROM customers

@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 
 from basketlens.functions.expr import half_up_sql, mean_of, round_half_up, share_pct
 from basketlens.functions.quantiles import percentiles_of_counts, round6
+from basketlens.operators import features
+from basketlens.sources.tables import Tables
 
 QUINTILES = [0.0, 0.2, 0.4, 0.6, 0.8, 1.0]
 
@@ -174,6 +176,21 @@ def rfm_segments(scores: DataFrame) -> DataFrame:
                          rfm_segment().alias("segment"))
 
 
+def rfm_transitions(t: Tables, earlier, later) -> DataFrame:
+    """Customers per pair of segments held on two dates.  The earlier segments
+    rest on the orders before that day and on the customers active then."""
+    def segments(tables: Tables, day, name: str) -> DataFrame:
+        active = features.active_customers(features.customer_features(tables, day)).persist()
+        try:
+            return rfm_segments(rfm_scores(active)).select("customer_id", F.col("segment").alias(name))
+        finally:
+            active.unpersist()
+
+    past = t.replace(purchases=t.purchases.where(F.col("order_date") < F.lit(earlier)))
+    pairs = segments(past, earlier, "from_segment").join(segments(t, later, "to_segment"), "customer_id")
+    return pairs.groupBy("from_segment", "to_segment").agg(F.count(F.lit(1)).alias("customers"))
+
+
 def rfm_summary(segments: DataFrame, active: DataFrame) -> DataFrame:
     """Per segment: size, revenue totals and means, and shares of customers
     and revenue.  The share denominators come from a window over the handful
@@ -283,6 +300,10 @@ RFM_CTES_SQL = _scores_sql()
 RFM_SCORES_SQL = RFM_CTES_SQL + "SELECT * FROM scores"
 RFM_SEGMENTS_SQL = RFM_CTES_SQL + "SELECT * FROM segments"
 RFM_SUMMARY_SQL = RFM_CTES_SQL + "SELECT * FROM rfm_summary"
+_EARLIER_SEGMENTS_SQL = RFM_SEGMENTS_SQL.replace("2026-07-01", "2026-01-01").replace(
+    "WITH ", "WITH purchases AS (SELECT * FROM main.purchases WHERE order_date < DATE '2026-01-01'), ", 1)
+RFM_TRANSITIONS_SQL = f"""SELECT e.segment AS from_segment, l.segment AS to_segment, count(*) AS customers
+FROM ({_EARLIER_SEGMENTS_SQL}) e JOIN ({RFM_SEGMENTS_SQL}) l USING (customer_id) GROUP BY ALL"""
 TOP_SEGMENT_SQL = RFM_CTES_SQL + """SELECT segment AS name, total_segment_revenue AS revenue,
   customer_count AS customers FROM rfm_summary ORDER BY total_segment_revenue DESC, segment LIMIT 1"""
 

@@ -8,7 +8,9 @@ the intermediate tables to inspect.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from basketlens.operators import cleaning, clv, marts, ml, rfm
@@ -17,7 +19,10 @@ from basketlens.sources.sinks import publish_table, snapshot_table, write_json
 from basketlens.sources.tables import Tables
 from basketlens.session import ensure_checkpoint_dir, run_id
 
-MIN_MODEL_CUSTOMERS = 100
+log = logging.getLogger(__name__)
+
+#: Clusters of the saved customer segments.
+SEGMENTS = 5
 
 
 class ResidualViolations(RuntimeError):
@@ -49,7 +54,7 @@ def consistency_cleaning(spark: SparkSession, t: Tables, root: str) -> DataFrame
     row = out.first()
     _check_zero(row, ["sales_before_launch", "sales_before_registration", "amount_mismatches"],
                 "repairs left violations")
-    return out
+    return spark.createDataFrame([row], out.schema)
 
 
 def minimal_cleaning(spark: SparkSession, t: Tables, root: str) -> DataFrame:
@@ -70,39 +75,43 @@ def minimal_cleaning(spark: SparkSession, t: Tables, root: str) -> DataFrame:
     publish_table(marts.customer_overview(fixed.customers, fixed.purchases), root, "preview_customer_overview")
     publish_table(marts.category_overview(fixed.products, fixed.purchases), root, "preview_category_overview")
     publish_table(marts.review_overview(fixed.reviews), root, "preview_review_overview")
-    return out
+    return spark.createDataFrame([row], out.schema)
 
 
 def customer_analytics(spark: SparkSession, t: Tables, as_of, root: str, n_init: int = 10) -> DataFrame:
     """Features, RFM, k-means segments, churn model, lifetime value and
     insights; saves the customer_segments table and the insights document.
 
-    The feature table is checkpointed once and every stage branches from it;
-    the models are skipped when there are fewer than 100 active customers.
-    Returns one row per stage with its status and row count.
+    The feature table is checkpointed once and every stage branches from it.
+    Clusters need as many distinct customers as there are segments, the churn
+    model customers of both classes; where a model can't be fitted its stage is
+    skipped and its columns stay NULL.  Returns one row per stage with its
+    status and row count.
     """
     ensure_checkpoint_dir(spark)
     features = feat.customer_features(t, as_of).checkpoint()
     active = feat.active_customers(features).persist()
-    n_active = active.count()
     stages = []
     summary = rfm.rfm_summary(rfm.rfm_segments(rfm.rfm_scores(active)), active)
     publish_table(summary, root, "rfm_summary")
     stages.append(("rfm", "done", summary.count()))
-    if n_active >= MIN_MODEL_CUSTOMERS:
-        points = ml.model_features(active)
-        clusters = ml.kmeans_segments(points, k=5, n_init=n_init, seed=42).persist()
+    points = ml.model_features(active)
+    if points.drop("customer_id").distinct().limit(SEGMENTS).count() == SEGMENTS:
+        clusters = ml.kmeans_segments(points, k=SEGMENTS, n_init=n_init, seed=42).persist()
         stages.append(("segmentation", "done", clusters.count()))
-        labels = ml.churn_labels(active)
-        split = ml.stratified_split(labels)
-        feats = ml.prepare_features(active, ml.CHURN_FEATURES).join(split, "customer_id").persist()
-        model = ml.train_churn_model(feats.where(F.col("split") == "train"))
+    else:
+        clusters = active.select("customer_id", F.lit(None).cast("int").alias("ml_cluster"))
+        stages.append(("segmentation", "skipped", 0))
+    split = ml.stratified_split(ml.churn_labels(active))
+    feats = ml.prepare_features(active, ml.CHURN_FEATURES).join(split, "customer_id").persist()
+    train = feats.where(F.col("split") == "train")
+    if train.select("is_churned").distinct().count() == 2:
+        model = ml.train_churn_model(train)
         churn = ml.score_churn(model, feats).select("customer_id", "churn_probability").persist()
         stages.append(("churn", "done", churn.count()))
     else:
-        clusters = active.select("customer_id", F.lit(0).alias("ml_cluster"))
         churn = None
-        stages += [("segmentation", "skipped", 0), ("churn", "skipped", 0)]
+        stages.append(("churn", "skipped", 0))
     value = clv.predict_clv(active, churn)
     stages.append(("clv", "done", value.count()))
     base = clv.customer_base(t.customers, t.purchases)
@@ -113,9 +122,10 @@ def customer_analytics(spark: SparkSession, t: Tables, as_of, root: str, n_init:
         retention = spark.createDataFrame([], "at_risk_customers bigint, retention_value decimal(22,2)")
     flat = clv.business_insights(base, outlook, retention, rfm.top_segment(summary))
     write_json(clv.insights_document(flat).coalesce(1), f"{root}/insights/run={run_id()}")
-    probs = churn if churn is not None else active.select("customer_id", F.lit(0.0).alias("churn_probability"))
-    segments = clv.customer_segments_table(active, clusters, probs)
-    publish_table(segments, root, "customer_segments")
+    publish_table(clv.customer_segments_table(active, clusters, churn), root, "customer_segments")
+    for cached in (active, clusters, feats, churn):
+        if cached is not None:
+            cached.unpersist()
     stages.append(("customer_segments", "saved", spark.table("customer_segments").count()))
     return spark.createDataFrame(stages, "stage string, status string, rows bigint")
 
@@ -143,9 +153,12 @@ def export_marts(spark: SparkSession, t: Tables, segments: DataFrame, root: str,
     rows = []
     for name in MART_NAMES:
         try:
-            publish_table(builders[name](), root, name, fmt="csv", options=csv)
-            rows.append((name, spark.table(name).count(), True))
+            written = Observation()
+            mart = builders[name]().observe(written, F.count(F.lit(1)).alias("rows"))
+            publish_table(mart, root, name, fmt="csv", options=csv)
+            rows.append((name, written.get["rows"], True))
         except Exception:
+            log.exception("mart %s was not exported", name)
             rows.append((name, None, False))
     written = [r for r in rows if r[2]]
     rows.append(("all", sum(r[1] for r in written), len(written) == len(MART_NAMES)))

@@ -140,11 +140,18 @@ def typed_from_text(df: DataFrame, name: str) -> DataFrame:
     return out.select(*cols)
 
 
+def changed_rows(given: DataFrame, loaded: DataFrame) -> int:
+    """Loaded rows without an equal given row, repeats each counted.  CSV does
+    not tell missing text from empty text, so both count as equal here."""
+    return loaded.fillna("").exceptAll(given.select(loaded.columns).fillna("")).count()
+
+
 def ingest_csv_tables(spark: SparkSession, src_dir: str, target_root: str) -> DataFrame:
     """Load ``<src_dir>/<table>.csv`` for products, customers, purchases and
     reviews, in that order: read as text, parse dates and numbers, clean
     text, and publish each as a new version of its table.  A missing file is
-    skipped and reported.  Returns one status row per table."""
+    skipped and reported.  Returns one status row per table, with the rows of
+    its file and of the loaded table."""
     from basketlens.sources.sinks import publish_table
     from basketlens.sources.tables import SCHEMAS, read_csv
     from pyspark.sql import types as T
@@ -152,10 +159,11 @@ def ingest_csv_tables(spark: SparkSession, src_dir: str, target_root: str) -> Da
     for name in TABLE_ORDER:
         path = f"{src_dir.rstrip('/')}/{name}.csv"
         if not _readable(spark, path):
-            status.append((name, path, None, "missing input skipped"))
+            status.append((name, path, None, None, "missing input skipped"))
             continue
         text_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in SCHEMAS[name].fields])
-        typed = typed_from_text(read_csv(spark, path, text_schema), name)
-        publish_table(typed, target_root, name)
-        status.append((name, path, spark.table(name).count(), "loaded"))
-    return spark.createDataFrame(status, "table_name string, input string, rows bigint, status string")
+        text = read_csv(spark, path, text_schema)
+        publish_table(typed_from_text(text, name), target_root, name)
+        status.append((name, path, text.count(), spark.table(name).count(), "loaded"))
+    return spark.createDataFrame(
+        status, "table_name string, input string, rows_read bigint, rows bigint, status string")

@@ -74,6 +74,11 @@ def rfm_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return rfm.rfm_summary(rfm.rfm_segments(rfm.rfm_scores(active)), active)
 
 
+def rfm_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many customers moved from one RFM segment to another in half a year."""
+    return rfm.rfm_transitions(load_tables(spark, data_dir), _dt.date(2026, 1, 1), AS_OF)
+
+
 def top_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     return rfm.top_segment(rfm_summary(spark, data_dir))
 
@@ -203,10 +208,9 @@ def column_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def row_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine list; the violating rows themselves are written too."""
-    t = load_tables(spark, data_dir)
-    publish_table(quality.row_rule_violations(t, with_rows=True),
-                  f"{work_root(spark)}/basketlens/tables", "quarantine_rows")
-    return quality.row_rule_violations(t)
+    found = quality.row_rule_violations(load_tables(spark, data_dir), with_rows=True)
+    publish_table(found, f"{work_root(spark)}/basketlens/tables", "quarantine_rows")
+    return spark.table("quarantine_rows").select("table_name", "row_key", "rule")
 
 
 def column_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -244,6 +248,12 @@ def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.dataset_profile(load_tables(spark, data_dir))
 
 
+def verified_review_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews whose verified-purchase flag the sales records contradict."""
+    t = load_tables(spark, data_dir)
+    return quality.verified_review_audit(t.reviews, t.purchases)
+
+
 def quality_assessment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twelve rules and a verdict; completeness, value distribution and
     the dataset profile of the same run are published alongside."""

@@ -16,6 +16,7 @@ ORACLES: dict[str, str] = {
     "rfm_scores": rfm.RFM_SCORES_SQL,
     "rfm_segments": rfm.RFM_SEGMENTS_SQL,
     "rfm_summary": rfm.RFM_SUMMARY_SQL,
+    "rfm_transitions": rfm.RFM_TRANSITIONS_SQL,
     "top_segment": rfm.TOP_SEGMENT_SQL,
     "model_features": ml.MODEL_FEATURES_SQL,
     "churn_labels": ml.CHURN_LABELS_SQL,
@@ -30,6 +31,7 @@ ORACLES: dict[str, str] = {
     "purchases_before_registration": quality.PURCHASES_BEFORE_REGISTRATION_SQL,
     "purchases_before_registration_compat": quality.PURCHASES_BEFORE_REGISTRATION_COMPAT_SQL,
     "amount_mismatches": quality.AMOUNT_MISMATCHES_SQL,
+    "verified_review_audit": quality.VERIFIED_REVIEW_AUDIT_SQL,
     "row_rule_violations": quality.ROW_RULE_VIOLATIONS_SQL,
     "quality_assessment": quality.QUALITY_ASSESSMENT_SQL,
     "dataset_profile": quality.DATASET_PROFILE_SQL,

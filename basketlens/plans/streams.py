@@ -1,7 +1,7 @@
 """Streaming jobs over a folder of shop tables.
 
-Each job streams ``purchases`` (or ``purchase_feed``) file by file until all
-available input is processed and returns the results table.  Checkpoints and
+Each job streams ``purchases`` (or ``purchase_feed``) in batches of files until
+all available input is processed and returns the results table.  Checkpoints and
 results live under the shared working root in a folder derived from the
 input path, so running a job again on the same input resumes from its
 checkpoint instead of starting over.
@@ -23,6 +23,11 @@ STATE_VERSION = "v2"
 
 
 def _root(spark: SparkSession, name: str, source: str) -> str:
+    """Folder of a stream's checkpoint and results.  A folder of files keeps its
+    own as files land; a single file that was replaced is a new input."""
+    seen = spark.read.parquet(source).select("_metadata.*").first()
+    if seen and seen["file_path"].endswith(source.rsplit("/", 1)[-1]):
+        source = f"{source} {seen['file_size']} {seen['file_modification_time']}"
     tag = hashlib.sha1(source.encode()).hexdigest()[:12]
     return f"{work_root(spark)}/basketlens/streams/{name}/{STATE_VERSION}-{tag}"
 

@@ -37,19 +37,29 @@ def as_stream_path(path: str) -> str:
     return path
 
 
-def purchases_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
-    return (spark.readStream.schema(PURCHASES).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(as_stream_path(path)))
+def purchases_stream(spark: SparkSession, path: str, batch_bytes: int = 64 << 30) -> DataFrame:
+    """New files of ``path``, as many per micro-batch as add up to ``batch_bytes``."""
+    return spark.readStream.schema(PURCHASES).option("maxBytesPerTrigger", batch_bytes).parquet(as_stream_path(path))
 
 
-def feed_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
-    return (spark.readStream.schema(PURCHASE_FEED).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(as_stream_path(path)))
+def feed_stream(spark: SparkSession, path: str, batch_bytes: int = 64 << 30) -> DataFrame:
+    return spark.readStream.schema(PURCHASE_FEED).option("maxBytesPerTrigger", batch_bytes).parquet(as_stream_path(path))
+
+
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
 
 def _run(df: DataFrame, sink, checkpoint: str, mode: str = "update") -> None:
-    q = (df.writeStream.outputMode(mode).foreachBatch(sink)
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    """Process all available input.  Every sale id seen is kept as state, so it
+    goes to RocksDB on local disk instead of the executor heap."""
+    conf = df.sparkSession.conf
+    before = conf.get(STATE_STORE)
+    conf.set(STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        q = (df.writeStream.outputMode(mode).foreachBatch(sink)
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    finally:
+        conf.set(STATE_STORE, before)
     q.awaitTermination()
 
 

@@ -70,3 +70,13 @@ def test_feed_upsert_resume_matches_batch_merge(spark):
     quarantined = spark.read.parquet(os.path.join(work, "state", "quarantine", "epoch=*", "attempt=*"))
     bad = read_table(spark, src_dir, "purchase_feed")
     assert quarantined.count() == cleaning.feed_quarantine(bad).count()
+
+
+def test_replaced_file_is_a_new_input(spark):
+    from basketlens.plans import streams
+    folder = tempfile.mkdtemp(prefix="basketlens-replaced-")
+    table = pq.read_table(os.path.join(data_root(), "odd", "purchases.parquet"))
+    for part in (table.slice(0, 50), table):
+        pq.write_table(part, os.path.join(folder, "purchases.parquet"))
+        counted = streams.streaming_quality_counts(spark, folder).agg({"rows": "sum"}).first()[0]
+        assert counted == part.num_rows

@@ -202,3 +202,15 @@ def test_compat_overview_weights_buyers_without_amounts(spark):
     row = customer_overview(customers, sales, compat=True).first()
     # Weights 2 and 1: (2 * 10 + 1 * nothing) / 3.
     assert (row.purchasing_customers, row.avg_orders_per_customer, row.avg_customer_value) == (2, 1.0, 6.67)
+
+
+def test_segments_table_without_models_leaves_their_columns_null(spark):
+    active = spark.createDataFrame(
+        [(1, 10.0, 1, 10.0, 1.0, 5), (2, 20.0, 2, 10.0, 1.0, 200)],
+        "customer_id long, total_revenue double, total_orders long, avg_order_value double, "
+        "purchase_frequency double, days_since_last_order int").withColumns(
+        {"last_order_date": F.to_date(F.lit("2026-06-01")), "categories_purchased": F.lit(1)})
+    nobody = active.select("customer_id", F.lit(None).cast("int").alias("ml_cluster"))
+    rows = clv.customer_segments_table(active, nobody, None).collect()
+    assert len(rows) == 2 and all(r["lifetime_value"] > 0 for r in rows)
+    assert {(r["segment_name"], r["segment_score"], r["churn_probability"]) for r in rows} == {(None, None, None)}
