@@ -137,7 +137,7 @@ def _word_labels(slots: np.ndarray, row: np.ndarray, toxic: np.ndarray) -> np.nd
         share = (a + b) / (yes + no)
         with np.errstate(divide="ignore", invalid="ignore"):
             gain = 2 * (np.where(a, a * np.log(a / (yes * share)), 0) + np.where(b, b * np.log(b / (no * share)), 0))
-        strong = np.flatnonzero((gain > 12) & (a * no > 100 * b * yes))
+        strong = np.flatnonzero((gain > 12) & (a * no > 20 * b * yes))
         begin, end = np.searchsorted(slot, strong), np.searchsorted(slot, strong, "right")
         found += [(-gain[s], k, s, document[i:j]) for s, i, j in zip(strong.tolist(), begin.tolist(), end.tolist(), strict=True)]
     labels, explained = np.zeros(len(row), bool), ~toxic
