@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketlens.llm.storage import stored
+
 #: Rows packed together; bins never span such shards.
 SHARD_ROWS = 4096
 
@@ -55,11 +57,13 @@ def best_fit(pieces: list[tuple[int, int]], capacity: int) -> list[tuple[int, in
 def _packer(capacity: int):
     def run(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         sources = {s: i for i, s in enumerate(sorted(rows["source"].dropna().unique()))}
-        repeated = sorted(k for k, n in Counter(rows["group"].dropna().tolist()).items() if n > 1)
+        repeated = [(c, k) for c in ("group", "cluster") for k, n in sorted(Counter(rows[c].dropna().tolist()).items()) if n > 1]
         groups = {g: len(sources) + i for i, g in enumerate(repeated)}
         pieces = []
-        for doc, length, source, group in rows[["doc_id", "n_tokens", "source", "group"]].itertuples(index=False):
-            bits = (1 << sources[source] if source in sources else 0) | (1 << groups[group] if group in groups else 0)
+        for doc, length, source, group, cluster in rows[["doc_id", "n_tokens", "source", "group", "cluster"]].itertuples(index=False):
+            bits = 1 << sources[source] if source in sources else 0
+            for g in (("group", group), ("cluster", cluster)):
+                bits |= 1 << groups[g] if g in groups else 0
             for piece, start in enumerate(range(0, max(1, length), capacity)):
                 pieces.append((min(capacity, length - start), bits, doc, piece, start))
         pieces.sort(key=lambda p: (-p[0], pd.isna(p[2]), p[2], p[3]))
@@ -69,20 +73,22 @@ def _packer(capacity: int):
     return run
 
 
-def pack_documents(documents: DataFrame, capacity: int = 2048) -> DataFrame:
+def pack_documents(documents: DataFrame, capacity: int = 2048, cluster: str | None = None) -> DataFrame:
     """Assign every text of ``documents`` (doc_id, text, source) to training sequences of ``capacity`` tokens.
 
     Tokens are words between white space. A longer text is cut into pieces of
     ``capacity`` tokens and a rest. Texts that are equal but for case and white
-    space form a group of duplicates. Returns one row per piece: where it
+    space form a group of duplicates; so do texts with the same value in the
+    column ``cluster``, if one is named, unless it is null. Returns one row per piece: where it
     starts in its text, its length, its sequence (``shard``, ``bin``) and its
     ``offset`` there. Null and empty texts have one piece of length 0. A null
     source conflicts with nothing; a null doc_id stays null. Repeated rows are
     packed each. Shards hold about ``SHARD_ROWS`` rows whatever their source.
     """
     plain = F.trim(F.regexp_replace(F.lower(F.coalesce("text", F.lit(""))), r"\s+", " "))
-    rows = documents.select(F.col("doc_id").cast("long"), "source", plain.alias("plain"))
-    rows = rows.select("doc_id", "source", F.when(F.col("plain") == "", 0).otherwise(F.size(F.split("plain", " "))).cast("long").alias("n_tokens"), F.when(F.col("plain") != "", F.xxhash64("plain")).alias("group"))
-    shards = max(1, -(-documents.count() // SHARD_ROWS))
+    rows = documents.select(F.col("doc_id").cast("long"), "source", plain.alias("plain"), (F.col(cluster) if cluster else F.lit(None).cast("long")).alias("cluster"))
+    rows = rows.select("doc_id", "source", F.when(F.col("plain") != "", F.col("cluster")).alias("cluster"), F.when(F.col("plain") == "", 0).otherwise(F.size(F.split("plain", " "))).cast("long").alias("n_tokens"), F.when(F.col("plain") != "", F.xxhash64("plain")).alias("group"))
+    rows = stored(rows, "lengths")
+    shards = max(1, -(-rows.count() // SHARD_ROWS))
     shard = F.pmod(F.xxhash64("doc_id", "group", "source"), F.lit(shards))
     return rows.groupBy(shard.alias("shard")).applyInPandas(_packer(capacity), PACKED)
