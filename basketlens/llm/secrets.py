@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from basketlens.llm.columns import text_slices
 
 _NAMES = "".join(f"[{c.upper()}{c}]" if c.isalpha() else c for c in "password|passwd|secret|token|api_?key")
-_ASSIGN = rf"({_NAMES})[\"']?[ ]*[:=][ ]*[\"']?[A-Za-z0-9+/_.=-]"
+_ASSIGN = rf"""({_NAMES})["']?[ ]*[:=][ ]*["']?[A-Za-z0-9+/_.=-]"""
 
 #: (kind, pattern that finds, pattern that delimits, least length of value or match), by rank.
 #: The first only has to match wherever the second has a long enough match. It leaves
