@@ -21,10 +21,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each near-duplicate group: the one with the smallest id, once if its row repeats."""
-    groups = jaccard_join.near_duplicates(docs, width=5, share=80)
-    first = groups.where("doc_id <=> component_id").select(F.col("doc_id").alias("_first")).distinct()
-    return docs.join(first, F.col("doc_id").eqNullSafe(F.col("_first")), "left_semi").dropDuplicates(["doc_id", "text"])
+    """One row of each near-duplicate group: the one with the smallest id, once if it repeats.
+
+    Rows are judged by id and text, so ids may repeat or be null.
+    """
+    row = F.xxhash64("doc_id", "text")
+    groups = jaccard_join.near_duplicates(docs.select(row.alias("doc_id"), "text"), width=5, share=80)
+    groups = groups.select(F.col("doc_id").alias("_row"), "component_id").distinct()
+    rows = docs.select("doc_id", row.alias("_row")).join(groups, "_row")
+    first = rows.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")).alias("first"))
+    return docs.withColumn("_row", row).join(first.select("first._row"), "_row", "left_semi").select(docs.columns).dropDuplicates(["doc_id", "text"])
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
