@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.llm import decontaminate, jaccard_join, language, packing, secrets, suffix_dedup, topk, toxicity, url_filter, warc
+from basketlens.llm import collocations, decontaminate, jaccard_join, language, packing, secrets, sharding, suffix_dedup, topk, toxicity, url_filter, warc
 
 #: Host and path rules for web pages.
 URL_RULES = [
@@ -103,3 +103,16 @@ def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
     """The verdict of the URL rules on every page."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
     return url_filter.filter_urls(_table(spark, folder, "pages").select("page_id", "url"), rules)
+
+
+def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in 24 shards, and the shard it would have among 25."""
+    rows = _table(spark, folder, "documents")
+    text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
+    rows = rows.select("doc_id", (F.octet_length(text) + F.lit(8).cast("long")).alias("size"), F.crc32(text).alias("text_crc32"))
+    return sharding.shard_rows(rows, 24).select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
+
+
+def common_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 strongest collocations of every language in the documents."""
+    return collocations.collocations(_table(spark, folder, "documents"), least=100, longest=5, top=2000)
