@@ -273,7 +273,7 @@ def customer_overview(customers: DataFrame, purchases: DataFrame, compat: bool =
                              F.sum(F.when(buyers, F.col("a"))).cast("double"))
     else:
         orders = mean_of(F.when(buyers, F.col("s")))
-        value = mean_of(F.when(buyers, F.col("v")))
+        value = mean_of(F.when(buyers, F.coalesce("v", F.lit(0))))  # a buyer without known amounts counts with 0
     return j.agg(
         F.count(F.lit(1)).alias("total_customers"),
         F.count_if(F.col("a") > 0).alias("purchasing_customers"),
@@ -441,7 +441,7 @@ def _customer_overview_sql(compat: bool) -> str:
     else:
         orders = "CAST(sum(s) FILTER (WHERE s > 0) AS DOUBLE) / count(*) FILTER (WHERE s > 0)"
         value = ("CAST(sum(v) FILTER (WHERE s > 0) AS DOUBLE) / "
-                 "count(v) FILTER (WHERE s > 0)")
+                 "count(*) FILTER (WHERE s > 0)")
     return f"""WITH per AS (SELECT customer_id, count(*) AS a, count_if(order_status = 'completed') AS s,
     sum(total_amount) FILTER (WHERE order_status = 'completed') AS v
   FROM (SELECT DISTINCT sale_id, customer_id, order_status, total_amount FROM purchases

@@ -11,15 +11,17 @@ import math
 from concurrent.futures import ThreadPoolExecutor
 from fractions import Fraction
 
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketlens.functions.ordering import running_totals
 from basketlens.functions.quantiles import exact_percentiles, kth_smallest
-from basketlens.session import ensure_checkpoint_dir
+from basketlens.session import ensure_checkpoint_dir, run_id
+from basketlens.sources.markers import create_marker, marked_folders
 
 CLUSTER_FEATURES = ["total_orders", "total_revenue", "avg_order_value", "days_since_last_order",
                     "categories_purchased", "brands_purchased", "purchase_frequency"]
@@ -137,17 +139,17 @@ def kmeans_segments(points: DataFrame, k: int = 5, n_init: int = 10, seed: int =
             fits = list(pool.map(fit, range(n_init)))
         best = min(fits, key=lambda f: (f[0], f[1]))
         best = (best[0], best[2])
-        assigned = best[1].transform(vec).select("customer_id", *cols, "ml_cluster").persist()
+        assigned, before = best[1].transform(vec).select("customer_id", *cols, "ml_cluster").persist(), None
         for step in range(refine_iter):
             means = _centroids(assigned, cols, k_eff, "ml_cluster")
+            if before is not None:  # the new labels are computed, nothing needs the old ones
+                before.unpersist()
             relabelled = assigned.withColumn("next", _nearest(cols, means))
             if relabelled.where(F.col("next") != F.col("ml_cluster")).limit(1).count() == 0:
                 break
             nxt = relabelled.select("customer_id", *cols, F.col("next").alias("ml_cluster"))
             # Cut the lineage now and then so long refinements stay cheap to recover.
-            nxt = nxt.checkpoint() if step % 5 == 4 else nxt.persist()
-            assigned.unpersist()
-            assigned = nxt
+            assigned, before = nxt.checkpoint() if step % 5 == 4 else nxt.persist(), assigned
         else:
             raise RuntimeError(f"k-means found no stable assignment in {refine_iter} steps")
         return assigned.select("customer_id", F.col("ml_cluster").cast("int").alias("ml_cluster"))
@@ -155,6 +157,38 @@ def kmeans_segments(points: DataFrame, k: int = 5, n_init: int = 10, seed: int =
         vec.unpersist()
 
 
+def cluster_silhouettes(points: DataFrame, clusters: DataFrame) -> DataFrame:
+    """How much closer each customer is to their own cluster than to the nearest other.
+
+    The mean squared distance to a cluster's members is the squared distance to
+    their centroid plus their variance, so a few numbers for each cluster replace
+    all pairs of customers. 0 for a customer who is alone in their cluster, where
+    there is no other cluster, and where all distances are 0.
+    """
+    cols = [c for c in points.columns if c != "customer_id"]
+    rows = points.join(clusters.select("customer_id", "ml_cluster"), "customer_id")
+    stats = rows.groupBy("ml_cluster").agg(F.count(F.lit(1)).alias("n"), *[F.avg(c).alias(c) for c in cols],
+                                           sum(F.var_pop(c) for c in cols).alias("spread")).collect()
+    if len(stats) < 2:
+        return rows.select("customer_id", "ml_cluster", F.lit(0.0).alias("silhouette"))
+    own, others, size = F.lit(None).cast("double"), [], F.lit(None).cast("long")
+    for r in stats:
+        inside = F.col("ml_cluster") == r["ml_cluster"]
+        distance = _sq_dist(cols, [r[c] for c in cols]) + F.lit(r["spread"])
+        # A member's distance to itself is 0 and does not count.
+        own = F.when(inside, distance * (r["n"] / max(1, r["n"] - 1))).otherwise(own)
+        size = F.when(inside, r["n"]).otherwise(size)
+        others.append(F.when(~inside, distance))
+    rows = rows.select("customer_id", "ml_cluster", own.alias("a"), (F.least(*others)).alias("b"), size.alias("n"))
+    value = F.when((F.col("n") == 1) | (F.greatest("a", "b") == 0), 0.0).otherwise((F.col("b") - F.col("a")) / F.greatest("a", "b"))
+    return rows.select("customer_id", "ml_cluster", value.alias("silhouette"))
+
+
+def silhouette_report(silhouettes: DataFrame) -> DataFrame:
+    """Mean silhouette and size of each cluster, and of all customers where ``ml_cluster`` is NULL."""
+    return silhouettes.rollup("ml_cluster").agg(F.avg("silhouette").alias("mean_silhouette"), F.count(F.lit(1)).alias("customers"))
+
+
 def churn_labels(active: DataFrame, min_days: int = 180, q: float = 0.75) -> DataFrame:
     """is_churned = recency beyond max(min_days, the q-quantile of recency)."""
     p, = exact_percentiles(active, "days_since_last_order", [q])
@@ -236,11 +270,27 @@ def train_churn_model(train: DataFrame, cols: list[str] = CHURN_FEATURES, label:
                                 featureSubsetStrategy="sqrt", maxBins=max_bins,
                                 labelCol="label", featuresCol="features", weightCol="weight")
     try:
-        return rf.fit(data)
+        # The copy leaves out the training summary, which refers to the session
+        # and keeps the forest from being sent to executors after an observation.
+        return rf.fit(data).copy()
     finally:
         data.unpersist()
 
 
+def save_churn_model(model, root: str) -> str:
+    """Save a forest as the newest under ``root``; it counts once it is saved whole."""
+    path = f"{root}/run={run_id()}"
+    model.write().save(path)
+    create_marker(SparkSession.active(), f"{path}/_SAVED")
+    return path
+
+
+def latest_churn_model(spark: SparkSession, root: str) -> RandomForestClassificationModel | None:
+    """The newest forest saved whole under ``root``."""
+    saved = marked_folders(spark, f"{root}/run=*/_SAVED")
+    return RandomForestClassificationModel.load(max(saved)) if saved else None
+
+
 def score_churn(model, df: DataFrame, cols: list[str] = CHURN_FEATURES) -> DataFrame:
     """Probability of churn for each row of ``df`` (other columns kept)."""
     out = model.transform(_assembled(df, cols))
@@ -256,6 +306,30 @@ def evaluate_churn_model(model, test: DataFrame, cols: list[str] = CHURN_FEATURE
     return scored.agg(F.count(F.lit(1)).alias("test_rows"), F.avg(hit).alias("accuracy"))
 
 
+def feature_drift(before: DataFrame, after: DataFrame, cols: list[str] = CHURN_FEATURES) -> DataFrame:
+    """How far each feature moved between two sets of customers.
+
+    ``distribution_shift`` is the largest difference, over all values, between the
+    shares of customers who have at most that value. Both sets are counted by
+    value first, so the running shares go over distinct values only.
+    """
+    def values(df: DataFrame, side: int) -> DataFrame:
+        pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).alias("value")) for c in cols]))
+        return df.select(pairs.alias("p")).select("p.*", F.lit(1 - side).alias("old"), F.lit(side).alias("new"))
+
+    counts = values(before, 0).union(values(after, 1)).groupBy("feature", "value").agg(F.sum("old").alias("old"), F.sum("new").alias("new"))
+    shares = running_totals(counts, "feature", ["value"], {"old_up_to": F.col("old"), "new_up_to": F.col("new")})
+    n_old, n_new = before.count(), after.count()
+
+    def share(c: str, n: int) -> F.Column:
+        return F.col(c) / F.lit(float(max(1, n)))
+
+    def mean(c: str, n: int) -> F.Column:
+        return F.try_divide(F.sum(F.col("value") * F.col(c)), F.lit(float(n)))
+    return shares.groupBy("feature").agg(mean("old", n_old).alias("trained_mean"), mean("new", n_new).alias("later_mean"),
+                                         F.max(F.abs(share("old_up_to", n_old) - share("new_up_to", n_new))).alias("distribution_shift"))
+
+
 def feature_importance(model, cols: list[str] = CHURN_FEATURES) -> list[tuple[str, float]]:
     imp = model.featureImportances.toArray().tolist()
     pairs = list(zip(cols, imp))

@@ -10,12 +10,13 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlens.operators import cleaning, clv, marts, ml, rfm
 from basketlens.operators import features as feat
-from basketlens.sources.sinks import publish_table, snapshot_table, write_json
+from basketlens.sources.feed import parse_feed
+from basketlens.sources.sinks import publish_release, publish_table, snapshot_table, write_json, write_version
 from basketlens.sources.tables import Tables
 from basketlens.session import ensure_checkpoint_dir, run_id
 
@@ -130,8 +131,35 @@ def customer_analytics(spark: SparkSession, t: Tables, as_of, root: str, n_init:
     return spark.createDataFrame(stages, "stage string, status string, rows bigint")
 
 
-MART_NAMES = ["customers_analysis", "sales_transactions", "product_performance",
-              "monthly_trends", "geographic_performance"]
+#: The BI marts and the columns that order their files, each with whether it ascends.
+MART_ORDER = {
+    "customers_analysis": {"clv_amount": False, "customer_id": True},
+    "sales_transactions": {"order_date": False, "sale_id": False},
+    "product_performance": {"total_revenue": False, "product_id": True},
+    "monthly_trends": {"month_date": True},
+    "geographic_performance": {"total_revenue": False, "country": True},
+}
+MART_NAMES = list(MART_ORDER)
+
+# Fields may hold line breaks, so the tables read records across lines.
+MART_CSV = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true",
+            "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
+def build_mart(name: str, t: Tables, segments: DataFrame, geo_min_customers: int = 100) -> DataFrame:
+    """One BI mart in its order. Tasks sort ranges of it, so it can be written to
+    many files; these continue one another by their numbers."""
+    if name == "customers_analysis":
+        mart = marts.customer_mart(t.customers, segments)
+    elif name == "sales_transactions":
+        mart = marts.sales_mart(t)
+    elif name == "product_performance":
+        mart = marts.product_performance(t)
+    elif name == "monthly_trends":
+        mart = marts.monthly_trends(t)
+    else:
+        mart = marts.geographic_performance(t.customers, t.purchases, segments, geo_min_customers)
+    return mart.orderBy(*MART_ORDER[name], ascending=list(MART_ORDER[name].values()))
 
 
 def export_marts(spark: SparkSession, t: Tables, segments: DataFrame, root: str,
@@ -139,27 +167,58 @@ def export_marts(spark: SparkSession, t: Tables, segments: DataFrame, root: str,
     """Write the five BI marts as CSV (header, quotes escaped by doubling),
     each as a new version of its table; one failing mart does not stop the
     others.  Returns a manifest of rows written per mart."""
-    builders = {
-        "customers_analysis": lambda: marts.customer_mart(t.customers, segments),
-        "sales_transactions": lambda: marts.sales_mart(t),
-        "product_performance": lambda: marts.product_performance(t),
-        "monthly_trends": lambda: marts.monthly_trends(t),
-        "geographic_performance": lambda: marts.geographic_performance(
-            t.customers, t.purchases, segments, geo_min_customers),
-    }
-    # Fields may hold line breaks, so the table reads records across lines.
-    csv = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true",
-           "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
     rows = []
     for name in MART_NAMES:
+        mart = None
         try:
-            written = Observation()
-            mart = builders[name]().observe(written, F.count(F.lit(1)).alias("rows"))
-            publish_table(mart, root, name, fmt="csv", options=csv)
-            rows.append((name, written.get["rows"], True))
+            mart = build_mart(name, t, segments, geo_min_customers).persist()
+            publish_table(mart, root, name, fmt="csv", options=MART_CSV)
+            rows.append((name, mart.count(), True))
         except Exception:
             log.exception("mart %s was not exported", name)
             rows.append((name, None, False))
+        finally:
+            if mart is not None:
+                mart.unpersist()
     written = [r for r in rows if r[2]]
     rows.append(("all", sum(r[1] for r in written), len(written) == len(MART_NAMES)))
     return spark.createDataFrame(rows, "mart string, rows bigint, ok boolean")
+
+
+def feed_to_marts(spark: SparkSession, t: Tables, feed: DataFrame, as_of, root: str, n_init: int = 10,
+                  geo_min_customers: int = 100) -> DataFrame:
+    """Bring the shop up to date after a load.
+
+    The landed feed is merged into the sales, sales, reviews and customers are
+    repaired, and what is left to repair is counted on the written tables. Only
+    if that is nothing, customers are analysed anew and the repaired tables and
+    all five marts are released together; otherwise everything published before
+    stays in service. The given tables are never written to. Returns the monthly
+    mart. A rerun with the same feed gives the same rows.
+    """
+    publish_table(cleaning.feed_quarantine(feed), root, "purchase_feed_quarantine")
+    staged = f"{root.rstrip('/')}/repaired/run={run_id()}"
+
+    def repaired(df: DataFrame, name: str) -> DataFrame:
+        write_version(df, f"{staged}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{staged}/{name}")
+    sales = cleaning.drop_null_keys(cleaning.fix_negative_amounts(cleaning.upsert_feed(t.purchases, parse_feed(feed))))
+    sales = repaired(cleaning.recompute_totals(cleaning.repair_order_dates(sales, t.products)), "purchases")
+    reviews = repaired(cleaning.drop_null_keys(cleaning.clamp_ratings(t.reviews)), "reviews")
+    customers = repaired(cleaning.repair_registration_dates(t.customers, sales), "customers")
+    fixed = t.replace(purchases=sales, reviews=reviews, customers=customers)
+    _check_zero(cleaning.validate_repairs(fixed).first(),
+                ["sales_before_launch", "sales_before_registration", "amount_mismatches"], "nothing published, repairs left violations")
+    customer_analytics(spark, fixed, as_of, f"{root}/analytics", n_init)
+    segments = spark.table("customer_segments")
+    publish_release({name: build_mart(name, fixed, segments, geo_min_customers) for name in MART_NAMES}, f"{root}/marts", "csv", MART_CSV)
+    return marts.monthly_trends(fixed)
+
+
+# SQL statement of what feed_to_marts returns (DuckDB dialect), used to check the job:
+# the monthly mart's statement over the merged and repaired sales.
+_MERGED = f"SELECT * REPLACE (abs(total_amount) AS total_amount) FROM ({cleaning.PURCHASE_FEED_UPSERT_SQL}) m WHERE customer_id IS NOT NULL AND product_id IS NOT NULL"
+FEED_TO_MARTS_SQL = f"""SELECT * FROM (WITH merged AS ({_MERGED}),
+dated AS ({cleaning.REPAIRED_DATES_SQL.replace("FROM purchases s", "FROM merged s")}),
+current_sales AS ({cleaning._recompute("dated")})
+SELECT * FROM ({marts.MONTHLY_TRENDS_SQL.replace("FROM purchases", "FROM current_sales")}) y) x"""

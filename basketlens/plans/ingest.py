@@ -6,37 +6,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlens.sources.feed import parse_feed
-from basketlens.sources.sinks import append_new_files
+from basketlens.sources.landing import load_new_files
+from basketlens.sources.markers import path_exists
 from basketlens.sources.tables import PURCHASE_FEED, Tables
 
 
-def _readable(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def ingest_feed(spark: SparkSession, feed_path: str, staging: str) -> dict:
     """Parse landed feed files (declared all-text schema, never inferred) and
-    append the typed rows that ``staging`` does not hold yet from this path.
+    load the typed rows of new and changed files into ``staging``.
 
     Returns ``rows`` (the typed rows of every landed row, repeats kept) and
-    ``status`` (rows read and written, or the missing input that was skipped).
-    A failed write raises; nothing is silently dropped.
+    ``status`` (rows landed and rows loaded now, or the missing input that was
+    skipped). A failed write raises; nothing is silently dropped.
     """
-    if not _readable(spark, feed_path):
-        status = spark.createDataFrame([(feed_path, None, None, "missing input skipped")],
-                                       "input string, rows_read bigint, rows_written bigint, status string")
+    status = "input string, rows_read bigint, rows_written bigint, status string"
+    if not path_exists(spark, feed_path):
         empty = parse_feed(spark.createDataFrame([], PURCHASE_FEED))
-        return {"rows": empty, "status": status}
-    feed = spark.read.schema(PURCHASE_FEED).parquet(feed_path)
-    rows = parse_feed(feed)
-    result = append_new_files(rows, staging, source=feed_path)
-    read = feed.count()
-    status = spark.createDataFrame([(feed_path, read, result["rows_written"], "loaded")],
-                                   "input string, rows_read bigint, rows_written bigint, status string")
-    return {"rows": rows, "status": status}
+        return {"rows": empty, "status": spark.createDataFrame([(feed_path, None, None, "missing input skipped")], status)}
+
+    def feed(*paths: str) -> DataFrame:
+        return spark.read.schema(PURCHASE_FEED).parquet(*paths)
+    written = load_new_files(spark, feed_path, staging, lambda paths: parse_feed(feed(*paths)))
+    read = feed(feed_path)
+    return {"rows": parse_feed(read), "status": spark.createDataFrame([(feed_path, read.count(), written, "loaded")], status)}
 
 
 def table_counts(t: Tables) -> DataFrame:
@@ -158,7 +150,7 @@ def ingest_csv_tables(spark: SparkSession, src_dir: str, target_root: str) -> Da
     status = []
     for name in TABLE_ORDER:
         path = f"{src_dir.rstrip('/')}/{name}.csv"
-        if not _readable(spark, path):
+        if not path_exists(spark, path):
             status.append((name, path, None, None, "missing input skipped"))
             continue
         text_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in SCHEMAS[name].fields])

@@ -14,13 +14,13 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.operators import cleaning, clv, marts, ml, quality, rfm
+from basketlens.operators import cleaning, clv, marts, ml, quality, recommend, rfm
 from basketlens.operators import features as feat
 from basketlens.plans import flows, ingest
-from basketlens.session import run_id, work_root
+from basketlens.session import work_root
 from basketlens.sources.feed import parse_feed
 from basketlens.sources.sinks import publish_table, snapshot_table
-from basketlens.sources.tables import load_tables, read_table
+from basketlens.sources.tables import input_tag, load_tables, read_table
 
 # The shop tables end on 2026-06-30; analysis is as of the next day.
 AS_OF = _dt.date(2026, 7, 1)
@@ -79,6 +79,16 @@ def rfm_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return rfm.rfm_transitions(load_tables(spark, data_dir), _dt.date(2026, 1, 1), AS_OF)
 
 
+def segment_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five products for each active customer that their RFM segment buys most and they do not own."""
+    active = _active(spark, data_dir).persist()
+    try:
+        segments = rfm.rfm_segments(rfm.rfm_scores(active))
+        return recommend.segment_recommendations(load_tables(spark, data_dir), segments)
+    finally:
+        active.unpersist()
+
+
 def top_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     return rfm.top_segment(rfm_summary(spark, data_dir))
 
@@ -105,6 +115,20 @@ def kmeans_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
     return ml.kmeans_segments(points, k=5, n_init=10, seed=42)
 
 
+def cluster_silhouettes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each customer fits their k-means segment; means of the clusters
+    and of all customers are published as ``cluster_silhouette_report``."""
+    points = ml.model_features(_active(spark, data_dir)).persist()
+    try:
+        out = ml.cluster_silhouettes(points, ml.kmeans_segments(points, k=5, n_init=10, seed=42))
+        root = f"{work_root(spark)}/basketlens/tables"
+        publish_table(out, root, "cluster_silhouettes")
+        publish_table(ml.silhouette_report(spark.table("cluster_silhouettes")), root, "cluster_silhouette_report")
+        return spark.table("cluster_silhouettes")
+    finally:
+        points.unpersist()
+
+
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return ml.stratified_split(ml.churn_labels(_active(spark, data_dir).persist()))
 
@@ -131,8 +155,7 @@ def churn_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the churn forest and save it under the shared root."""
     run = _ChurnRun(spark, data_dir)
     try:
-        path = f"{work_root(spark)}/basketlens/models/churn_forest/run={run_id()}"
-        run.model.write().save(path)
+        path = ml.save_churn_model(run.model, _model_root(spark, data_dir))
         return spark.createDataFrame(
             [(path, run.train.count(), run.model.getNumTrees, int(run.model.getOrDefault("maxDepth")))],
             "model_path string, train_rows bigint, num_trees int, max_depth int")
@@ -140,6 +163,41 @@ def churn_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
         run.release()
 
 
+def _model_root(spark: SparkSession, data_dir: str) -> str:
+    tag = input_tag(spark, f"{data_dir.rstrip('/')}/purchases.parquet")
+    return f"{work_root(spark)}/basketlens/models/churn_forest/{tag}"
+
+
+def saved_churn_model(spark: SparkSession, data_dir: str):
+    """The forest that was last saved for these tables; trained and saved now if there is none."""
+    root = _model_root(spark, data_dir)
+    if ml.latest_churn_model(spark, root) is None:
+        churn_model_training(spark, data_dir)
+    return ml.latest_churn_model(spark, root)
+
+
+def churn_model_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the saved churn forest does once the landed feed is merged, and how far
+    each of its features moved; both thresholds are published as ``churn_drift_report``."""
+    model = saved_churn_model(spark, data_dir)
+    t = load_tables(spark, data_dir)
+    merged = t.replace(purchases=cleaning.upsert_feed(t.purchases, parse_feed(read_table(spark, data_dir, "purchase_feed"))))
+    old, new = (feat.active_customers(feat.customer_features(x, AS_OF)).persist() for x in (t, merged))
+    try:
+        labels = [ml.churn_labels(x) for x in (old, new)]
+        rows = ml.prepare_features(new, ml.CHURN_FEATURES).join(labels[1].select("customer_id", "is_churned"), "customer_id")
+        accuracy = ml.evaluate_churn_model(model, rows).select("accuracy")
+        drift = ml.feature_drift(*(ml.prepare_features(x, ml.CHURN_FEATURES) for x in (old, new)))
+        thresholds = [x.agg(F.max("threshold")).first()[0] for x in labels]
+        out = drift.crossJoin(F.broadcast(accuracy))
+        report = out.withColumns({"trained_threshold": F.lit(thresholds[0]), "later_threshold": F.lit(thresholds[1])})
+        publish_table(report, f"{work_root(spark)}/basketlens/tables", "churn_drift_report")
+        return spark.table("churn_drift_report").select(*out.columns)
+    finally:
+        old.unpersist()
+        new.unpersist()
+
+
 def churn_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     run = _ChurnRun(spark, data_dir)
     try:
@@ -373,6 +431,12 @@ def minimal_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
                                   f"{work_root(spark)}/basketlens/minimal")
 
 
+def feed_to_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the landed feed, repair the tables and release all BI marts; returns the monthly one."""
+    return flows.feed_to_marts(spark, load_tables(spark, data_dir), read_table(spark, data_dir, "purchase_feed"), AS_OF,
+                               f"{work_root(spark)}/basketlens/current")
+
+
 def customer_analytics_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return flows.customer_analytics(spark, load_tables(spark, data_dir), AS_OF,
                                     f"{work_root(spark)}/basketlens/analytics")

@@ -3,7 +3,7 @@ after the tables), for checking the Spark jobs against an independent engine.
 Each statement lives beside the operator it describes; the streaming jobs
 must end with the same rows as their batch counterparts."""
 
-from basketlens.operators import cleaning, clv, features, marts, ml, quality, rfm
+from basketlens.operators import cleaning, clv, features, marts, ml, quality, recommend, rfm
 from basketlens.plans import ingest
 from basketlens.streaming import monitors
 
@@ -17,6 +17,7 @@ ORACLES: dict[str, str] = {
     "rfm_segments": rfm.RFM_SEGMENTS_SQL,
     "rfm_summary": rfm.RFM_SUMMARY_SQL,
     "rfm_transitions": rfm.RFM_TRANSITIONS_SQL,
+    "segment_recommendations": recommend.SEGMENT_RECOMMENDATIONS_SQL,
     "top_segment": rfm.TOP_SEGMENT_SQL,
     "model_features": ml.MODEL_FEATURES_SQL,
     "churn_labels": ml.CHURN_LABELS_SQL,

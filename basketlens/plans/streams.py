@@ -9,27 +9,20 @@ checkpoint instead of starting over.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 
-from basketlens.plans.jobs import AS_OF
+from basketlens.plans.jobs import AS_OF, saved_churn_model
 from basketlens.session import work_root
-from basketlens.sources.tables import load_tables
-from basketlens.streaming import monitors
+from basketlens.sources.tables import input_tag, load_tables
+from basketlens.streaming import monitors, risk
 
 # Bump when the stream's state layout changes, so old checkpoints are not reused.
-STATE_VERSION = "v2"
+STATE_VERSION = "v3"
 
 
 def _root(spark: SparkSession, name: str, source: str) -> str:
-    """Folder of a stream's checkpoint and results.  A folder of files keeps its
-    own as files land; a single file that was replaced is a new input."""
-    seen = spark.read.parquet(source).select("_metadata.*").first()
-    if seen and seen["file_path"].endswith(source.rsplit("/", 1)[-1]):
-        source = f"{source} {seen['file_size']} {seen['file_modification_time']}"
-    tag = hashlib.sha1(source.encode()).hexdigest()[:12]
-    return f"{work_root(spark)}/basketlens/streams/{name}/{STATE_VERSION}-{tag}"
+    """Folder of a stream's checkpoint and results."""
+    return f"{work_root(spark)}/basketlens/streams/{name}/{STATE_VERSION}-{input_tag(spark, source)}"
 
 
 def streaming_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,3 +45,10 @@ def streaming_feed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     src = f"{data_dir.rstrip('/')}/purchase_feed.parquet"
     purchases = load_tables(spark, data_dir).purchases
     return monitors.run_feed_upsert(spark, purchases, src, _root(spark, "feed_upsert", src))
+
+
+def streaming_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn risk of every customer whose sales the landed feed touched, by the saved forest."""
+    src = f"{data_dir.rstrip('/')}/purchase_feed.parquet"
+    return risk.run_risk_scores(spark, load_tables(spark, data_dir), src, saved_churn_model(spark, data_dir), AS_OF,
+                                _root(spark, "risk_scores", src))

@@ -3,13 +3,14 @@
 Jobs that write side outputs (backups, repaired tables, marts, streaming
 checkpoints) place them under one shared root.  On a cluster that root is the
 folder named by ``spark.checkpoint.dir`` (or the checkpoint directory set on
-the SparkContext); only when neither is set do we fall back to the SQL
-warehouse folder, which is what a local session uses.
+the SparkContext).  A local session without either uses its SQL warehouse
+folder; a cluster's machines would not share that, so there it is an error.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -52,6 +53,8 @@ def work_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
         root = spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/")
 

@@ -1,4 +1,4 @@
-"""Sinks: CSV and JSON files, versioned table replacement, idempotent appends.
+"""Sinks: CSV and JSON files, versioned replacement of one table or of several at once.
 
 Replacing a table never deletes or overwrites data in place: each run writes
 a new folder ``<root>/<name>/run=<id>`` and then points the catalog table
@@ -9,11 +9,11 @@ service.  Old versions stay on storage for the retention policy to reclaim.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlens.session import run_id
+from basketlens.sources.markers import create_marker, marked_folders
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", single_file: bool = False) -> str:
@@ -37,6 +37,25 @@ def _exists(spark: SparkSession, name: str) -> bool:
     return spark.catalog.tableExists(name)
 
 
+def write_version(df: DataFrame, path: str, fmt: str = "parquet", options: dict | None = None,
+                  partition_by: list[str] | None = None) -> None:
+    w = df.write.mode("errorifexists").format(fmt).options(**(options or {}))
+    (w.partitionBy(*partition_by) if partition_by else w).save(path)
+
+
+def serve_version(df: DataFrame, path: str, name: str, fmt: str = "parquet", options: dict | None = None) -> None:
+    """Point the catalog table ``name`` at a version written from ``df``."""
+    spark = df.sparkSession
+    if not _exists(spark, name):
+        spark.catalog.createTable(name, path=path, source=fmt, **(options or {}))
+        return
+    held = {c.lower() for c in spark.table(name).columns}
+    if new := [f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema if f.name.lower() not in held]:
+        spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({', '.join(new)})")
+    spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+    spark.catalog.refreshTable(name)
+
+
 def publish_table(df: DataFrame, root: str, name: str, fmt: str = "parquet",
                   options: dict | None = None, partition_by: list[str] | None = None) -> str:
     """Write ``df`` as a new version of table ``name`` and switch to it.
@@ -48,26 +67,16 @@ def publish_table(df: DataFrame, root: str, name: str, fmt: str = "parquet",
     """
     spark = df.sparkSession
     path = f"{root.rstrip('/')}/{name}/run={run_id()}"
-    w = df.write.mode("errorifexists").format(fmt)
+    write_version(df, path, fmt, options, partition_by)
     if partition_by:
-        w = w.partitionBy(*partition_by)
-    for k, v in (options or {}).items():
-        w = w.option(k, v)
-    w.save(path)
-    if _exists(spark, name) and not partition_by:
-        held = {c.lower() for c in spark.table(name).columns}
-        if new := [f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema if f.name.lower() not in held]:
-            spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({', '.join(new)})")
-        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
-        spark.catalog.refreshTable(name)
-    else:
         # A partitioned layout is registered afresh so its partitions are
         # discovered; the old version's files stay where they were.
         if _exists(spark, name):
             spark.sql(f"DROP TABLE {name}")
         spark.catalog.createTable(name, path=path, source=fmt, **(options or {}))
-        if partition_by:
-            spark.catalog.recoverPartitions(name)
+        spark.catalog.recoverPartitions(name)
+    else:
+        serve_version(df, path, name, fmt, options)
     return path
 
 
@@ -77,35 +86,26 @@ def snapshot_table(df: DataFrame, root: str, name: str) -> str:
     return publish_table(df, root, f"{name}_backup")
 
 
-def append_new_files(df: DataFrame, target: str, source: str = "") -> dict:
-    """Append the rows of a landed input that the target does not hold yet.
+def publish_release(tables: dict[str, DataFrame], root: str, fmt: str = "parquet", options: dict | None = None) -> str:
+    """Publish several tables that belong together, or none of them.
 
-    ``source`` names the input, usually its path, and is stored with each row
-    as ``landed_from``; inputs never hide one another's rows. Rows are compared
-    by all their values and by how often they occur, so a rerun adds nothing, a
-    load that stopped half-way is completed, and rows that a file gained since
-    the last load are added. Returns the number of rows written.
+    All are written before any is served. The release then gets its marker, one
+    file that :func:`newest_release` looks for, and the catalog tables follow.
+    Returns the release's folder, which holds one folder a table.
     """
-    spark = df.sparkSession
-
-    def numbered(rows: DataFrame) -> DataFrame:
-        rows = rows.withColumns({"_a": F.xxhash64(*df.columns), "_b": F.xxhash64(F.lit(1), *df.columns)})
-        return rows.withColumn("_n", F.row_number().over(Window.partitionBy("_a", "_b").orderBy("_a")))
-
-    fresh = numbered(df)
-    try:
-        staged = spark.read.parquet(target).where(F.col("landed_from") == source)
-        fresh = fresh.join(numbered(staged).select("_a", "_b", "_n"), ["_a", "_b", "_n"], "left_anti")
-    except AnalysisException as exc:
-        if exc.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            raise
-    fresh = fresh.select(*df.columns, F.lit(source).alias("landed_from")).persist()
-    try:
-        written = fresh.count()
-        fresh.write.mode("append").parquet(target)
-    finally:
-        fresh.unpersist()
-    return {"rows_written": written}
+    release = f"{root.rstrip('/')}/release={run_id()}"
+    for name, df in tables.items():
+        write_version(df, f"{release}/{name}", fmt, options)
+    spark = next(iter(tables.values())).sparkSession
+    create_marker(spark, f"{release}/_RELEASED")
+    for name, df in tables.items():
+        serve_version(df, f"{release}/{name}", name, fmt, options)
+    return release
+
+
+def newest_release(spark: SparkSession, root: str) -> str | None:
+    """Folder of the newest complete release, for readers that need its tables to match."""
+    return max(marked_folders(spark, f"{root.rstrip('/')}/release=*/_RELEASED"), default=None)
 
 
 def manifest_row(spark: SparkSession, rows: list[tuple]) -> DataFrame:

@@ -7,6 +7,7 @@ Columns are nullable: the audits must be able to see bad rows.
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -111,6 +112,15 @@ def load_tables(spark: SparkSession, data_dir: str) -> Tables:
                     for n in ("products", "customers", "purchases", "reviews")))
 
 
+def input_tag(spark: SparkSession, source: str) -> str:
+    """A short name for an input. A folder of files keeps its own as files land;
+    a single file that was replaced is a new input."""
+    seen = spark.read.parquet(source).select("_metadata.*").first()
+    if seen and seen["file_path"].endswith(source.rsplit("/", 1)[-1]):
+        source = f"{source} {seen['file_size']} {seen['file_modification_time']}"
+    return hashlib.sha1(source.encode()).hexdigest()[:12]
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Scan CSV files with a header; quoted fields may hold commas, quotes and
     line breaks (quotes escaped by doubling)."""

@@ -25,7 +25,7 @@ from basketlens.functions.expr import amount_mismatch, is_completed
 from basketlens.operators.cleaning import feed_quarantine
 from basketlens.sources.feed import parse_feed
 from basketlens.sources.tables import PURCHASE_COLUMNS, PURCHASE_FEED, PURCHASES
-from basketlens.streaming.epoch_sink import EpochSink, latest_by_key, read_epochs
+from basketlens.streaming.epoch_sink import EpochSink, latest_by_key, newest_rows, read_epochs
 
 
 def as_stream_path(path: str) -> str:
@@ -102,7 +102,7 @@ def run_monitor(spark: SparkSession, kind: str, source: str, root: str) -> DataF
     build, keys = builders[kind]
     stream = purchases_stream(spark, source)
     agg = build(stream)
-    _run(agg, EpochSink(f"{root}/results"), f"{root}/checkpoint")
+    _run(agg, EpochSink(f"{root}/results", combine=lambda rows: newest_rows(rows, keys)), f"{root}/checkpoint")
     return latest_by_key(read_epochs(spark, f"{root}/results", agg.schema), keys)
 
 
@@ -123,13 +123,17 @@ def _feed_versions(rows: DataFrame) -> DataFrame:
             .agg(F.max(F.struct("loaded_at", "source_file", *rest)).alias("v")))
 
 
-class _FeedBatch:
+def _newest_versions(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("sale_id").agg(F.max("v").alias("v"), F.max("epoch").alias("epoch"))
+
+
+class FeedBatch:
     """Micro-batch handler: quarantine unparsable rows and record each
     sale's newest version, each output through its own idempotent sink."""
 
     def __init__(self, root: str):
         self.quarantine = EpochSink(f"{root}/quarantine")
-        self.versions = EpochSink(f"{root}/versions")
+        self.versions = EpochSink(f"{root}/versions", combine=_newest_versions)
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         batch = batch.persist()
@@ -150,13 +154,22 @@ def run_feed_upsert(spark: SparkSession, purchases: DataFrame, feed_source: str,
     no state beyond the committed batches.  Quarantined rows are kept in
     ``<root>/quarantine``."""
     stream = feed_stream(spark, feed_source)
-    q = (stream.writeStream.foreachBatch(_FeedBatch(root))
+    q = (stream.writeStream.foreachBatch(FeedBatch(root))
          .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
     q.awaitTermination()
+    return merged_sales(purchases, feed_versions(spark, root))
+
+
+def feed_versions(spark: SparkSession, root: str) -> DataFrame:
+    """What committed batches hold of each sale, as ``sale_id`` and version ``v``; the greatest is the newest."""
     schema = _feed_versions(parse_feed(spark.createDataFrame([], PURCHASE_FEED))).schema
-    rows = read_epochs(spark, f"{root}/versions", schema)
+    return read_epochs(spark, f"{root}/versions", schema)
+
+
+def merged_sales(purchases: DataFrame, versions: DataFrame) -> DataFrame:
+    """Purchases with each sale's newest landed version in place of its row."""
     rest = [c for c in PURCHASE_COLUMNS if c != "sale_id"]
-    latest = (rows.groupBy("sale_id").agg(F.max("v").alias("v"))
+    latest = (versions.groupBy("sale_id").agg(F.max("v").alias("v"))
               .select("sale_id", *[F.col(f"v.{c}").alias(c) for c in rest]))
     base = purchases.dropDuplicates(["sale_id"]).select(*PURCHASE_COLUMNS)
     return base.join(latest.select("sale_id"), "sale_id", "left_anti").unionByName(latest)

@@ -1,15 +1,21 @@
 """End to end on generated data: write CSV, load it, repair it, run the
 customer analytics and export the marts."""
 
+import datetime as dt
 import json
 import os
 import tempfile
 
+import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from basketlens.plans import flows, ingest
+from basketlens.plans import flows, ingest, jobs
+from basketlens.session import work_root
 from basketlens.sources import sinks, synthetic
-from basketlens.sources.tables import Tables
+from basketlens.sources.tables import Tables, load_tables, read_table
+from compare import diff_rows
+from support import data_root, duck
 
 
 def test_generate_load_clean_analyse_export(spark):
@@ -44,3 +50,52 @@ def test_generate_load_clean_analyse_export(spark):
     assert manifest["all"]["ok"]
     assert manifest["geographic_performance"]["rows"] == 8
     assert manifest["all"]["rows"] == sum(manifest[m]["rows"] for m in flows.MART_NAMES)
+
+
+def _in_file_order(spark, path):
+    """Rows of all files of a CSV folder, one file after the other by name."""
+    parts = sorted(f for f in os.listdir(path.replace("file:", "")) if f.startswith("part-"))
+    return parts, [r for f in parts for r in spark.read.options(**flows.MART_CSV).csv(f"{path}/{f}").collect()]
+
+
+def test_feed_to_marts_matches_the_repaired_tables_and_orders_all_marts(spark):
+    data_dir = os.path.join(data_root(), "odd")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # else such small marts fit one file
+    try:
+        got = jobs.feed_to_marts(spark, data_dir)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    con = duck(data_dir)
+    problems = diff_rows(got, con.sql(flows.FEED_TO_MARTS_SQL))
+    assert not problems, problems
+    release = sinks.newest_release(spark, f"{work_root(spark)}/basketlens/current/marts")
+    keys = {"customers_analysis": lambda r: (-float(r.clv_amount), int(r.customer_id)),
+            "sales_transactions": lambda r: tuple(-x for x in (dt.date.fromisoformat(r.order_date or "0001-01-01").toordinal(), int(r.sale_id))),
+            "product_performance": lambda r: (-float(r.total_revenue), int(r.product_id)),
+            "monthly_trends": lambda r: r.month_date, "geographic_performance": lambda r: (-float(r.total_revenue), r.country)}
+    for name in flows.MART_NAMES:
+        parts, rows = _in_file_order(spark, f"{release}/{name}")
+        assert rows and rows == sorted(rows, key=keys[name]), name
+        assert spark.table(name).count() == len(rows)
+    assert len(_in_file_order(spark, f"{release}/sales_transactions")[0]) > 1
+
+
+def test_a_failed_check_keeps_all_marts_in_service(spark, monkeypatch):
+    data_dir = os.path.join(data_root(), "odd")
+    t, root = load_tables(spark, data_dir), tempfile.mkdtemp(prefix="basketlens-gate-")
+    sinks.publish_release({name: spark.range(1) for name in flows.MART_NAMES}, root, "csv", flows.MART_CSV)
+    monkeypatch.setattr(flows.cleaning, "recompute_totals", lambda sales: sales)
+    with pytest.raises(flows.ResidualViolations):
+        flows.feed_to_marts(spark, t, read_table(spark, data_dir, "purchase_feed"), "2026-07-01", root)
+    assert all(spark.table(name).count() == 1 for name in flows.MART_NAMES)
+
+
+def test_churn_can_be_scored_after_an_export(spark):
+    """Also while the session observes a query, which adds an object to it that can't be sent to executors."""
+    data_dir = os.path.join(data_root(), "odd")
+    t = load_tables(spark, data_dir)
+    segments = spark.createDataFrame([], "customer_id long, segment_name string, lifetime_value double, churn_probability double, total_orders long, avg_order_value double, last_purchase_date date")
+    assert flows.export_marts(spark, t, segments, tempfile.mkdtemp(prefix="basketlens-exp-")).where("mart = 'all'").first()["ok"]
+    seen = Observation()
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("rows")).collect()
+    assert seen.get["rows"] == 3 and jobs.churn_scores(spark, data_dir).count() > 0

@@ -1,15 +1,18 @@
 """Sources and sinks: CSV round trip of the shop tables, versioned replace,
-file-by-file appends, and the insights JSON document."""
+files loaded once each, releases of several tables, and the insights JSON document."""
 
 import json
 import os
 import tempfile
+from collections import Counter
 
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from basketlens.plans import ingest
-from basketlens.sources import sinks
-from basketlens.sources.tables import SCHEMAS, load_tables, read_table
+from basketlens.sources import landing, sinks
+from basketlens.sources.tables import SCHEMAS, load_tables
 from support import data_root
 
 
@@ -57,13 +60,70 @@ def test_publish_replaces_not_appends(spark):
     assert sorted(r["v"] for r in spark.table("versioned_demo").collect()) == ["b"] * 3
 
 
-def test_append_new_files_is_idempotent(spark):
-    target = os.path.join(tempfile.mkdtemp(prefix="basketlens-app-"), "staging")
-    feed = read_table(spark, os.path.join(data_root(), "odd"), "purchase_feed")
-    first = sinks.append_new_files(feed, target)["rows_written"]
-    again = sinks.append_new_files(feed, target)["rows_written"]
-    assert first == feed.count() and again == 0
-    assert spark.read.parquet(target).count() == feed.count()
+def _land(spark, folder, name, rows):
+    spark.createDataFrame(rows, "a int, b int, c int").coalesce(1).write.parquet(f"{folder}/{name}")
+
+
+def _load(spark, source, target):
+    return landing.load_new_files(spark, source, target, lambda paths: spark.read.parquet(*paths))
+
+
+def _held(spark, target):
+    return Counter((r.a, r.b, r.c) for r in landing.loaded_rows(spark, target).collect())
+
+
+@pytest.mark.parametrize("order", [(0, 1), (1, 0)])
+def test_every_landed_row_is_loaded_once(spark, order):
+    """Rows that differ only in which value is missing, and repeated ones."""
+    folder = tempfile.mkdtemp(prefix="basketlens-land-")
+    files = [[(5, 7, None), (5, 7, None)], [(5, None, 7), (5, 7, None)]]
+    target = f"{folder}/staging"
+    for done, i in enumerate(order):
+        _land(spark, folder, f"landed/day={i}", files[i])
+        assert _load(spark, f"{folder}/landed", target) == 2
+        assert _load(spark, f"{folder}/landed", target) == 0
+        assert _held(spark, target) == Counter(r for k in order[:done + 1] for r in files[k])
+
+
+def test_a_stopped_load_is_done_again(spark, monkeypatch):
+    folder = tempfile.mkdtemp(prefix="basketlens-land-")
+    target = f"{folder}/staging"
+    _land(spark, folder, "landed/day=1", [(1, 1, 1)])
+    with monkeypatch.context() as stopped:
+        stopped.setattr(landing, "LEDGER", "no schema")  # stops between the rows and the ledger
+        stopped.setattr(landing, "ledger", lambda *_: spark.createDataFrame([], "landed_from string, size bigint, changed timestamp, load string"))
+        with pytest.raises(Exception):
+            _load(spark, f"{folder}/landed", target)
+    _land(spark, folder, "landed/day=2", [(2, 2, 2)])
+    assert _load(spark, f"{folder}/landed", target) == 2
+    assert _held(spark, target) == Counter([(1, 1, 1), (2, 2, 2)])
+
+
+def test_a_changed_file_replaces_its_rows_and_other_inputs_add_theirs(spark):
+    folder = tempfile.mkdtemp(prefix="basketlens-land-")
+    target = f"{folder}/staging"
+    feed = pq.read_table(os.path.join(data_root(), "odd", "purchase_feed.parquet"))
+    read = lambda paths: spark.read.parquet(*paths)
+    for part, loaded in ((feed.slice(0, 50), 50), (feed, feed.num_rows)):
+        pq.write_table(part, f"{folder}/feed.parquet")
+        assert landing.load_new_files(spark, f"{folder}/feed.parquet", target, read) == loaded
+        assert landing.loaded_rows(spark, target).count() == loaded
+    pq.write_table(feed, f"{folder}/second.parquet")
+    assert landing.load_new_files(spark, f"{folder}/second.parquet", target, read) == feed.num_rows
+    assert landing.loaded_rows(spark, target).count() == 2 * feed.num_rows
+
+
+def test_a_release_is_served_whole_or_not_at_all(spark):
+    root = tempfile.mkdtemp(prefix="basketlens-rel-")
+    first = sinks.publish_release({"released_a": spark.range(2), "released_b": spark.range(2)}, root)
+    broken = spark.range(3).select(F.raise_error(F.lit("stopped")).alias("id"))
+    with pytest.raises(Exception):
+        sinks.publish_release({"released_a": spark.range(3), "released_b": broken}, root)
+    assert spark.table("released_a").count() == spark.table("released_b").count() == 2
+    assert sinks.newest_release(spark, root).endswith(first.rsplit("/", 1)[1])
+    second = sinks.publish_release({"released_a": spark.range(4), "released_b": spark.range(4)}, root)
+    assert spark.table("released_a").count() == spark.table("released_b").count() == 4
+    assert sinks.newest_release(spark, root).endswith(second.rsplit("/", 1)[1])
 
 
 def test_insights_document_nests(spark):
@@ -92,16 +152,6 @@ def test_publish_partitioned_prunes_folders(spark):
     assert "PartitionFilters: [isnotnull(year_month" in plan and t.where("year_month = '2026-02'").count() == 7
 
 
-def test_a_grown_file_and_a_second_input_lose_no_row(spark):
-    target = os.path.join(tempfile.mkdtemp(prefix="basketlens-app-"), "staging")
-    feed = read_table(spark, os.path.join(data_root(), "odd"), "purchase_feed")
-    early = sinks.append_new_files(feed.where("loaded_at < timestamp'2026-06-05'"), target, "first")["rows_written"]
-    late = sinks.append_new_files(feed, target, "first")["rows_written"]
-    assert 0 < early < feed.count() == early + late
-    assert sinks.append_new_files(feed, target, "second")["rows_written"] == feed.count()
-    assert sinks.append_new_files(feed, target, "second")["rows_written"] == 0
-
-
 def test_publish_shows_new_columns(spark):
     root = tempfile.mkdtemp(prefix="basketlens-pub-")
     sinks.publish_table(spark.range(2).select(F.col("id").alias("a")), root, "widened_demo")

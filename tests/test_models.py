@@ -8,8 +8,10 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
-from basketlens.operators import ml
+from basketlens.operators import cleaning, features, ml
 from basketlens.plans import jobs
+from basketlens.sources.feed import parse_feed
+from basketlens.sources.tables import load_tables, read_table
 from support import data_root
 
 SF = lambda: os.path.join(data_root(), "sf0.01")
@@ -99,3 +101,54 @@ def test_empty_cluster_is_reseeded(spark):
     assert len(centers) == 5 and len({tuple(c) for c in centers}) == 5
     got = ml.kmeans_segments(pts, k=5, n_init=2)
     assert got.select("ml_cluster").distinct().count() == 5
+
+
+def test_silhouettes_match_all_pairs(spark):
+    points = ml.model_features(jobs._active(spark, os.path.join(data_root(), "odd"))).persist()
+    labels = points.select("customer_id", F.when(F.col("z_total_orders") > 3, 7).otherwise(F.pmod(F.xxhash64("customer_id"), F.lit(3))).cast("int").alias("ml_cluster"))
+    alone = points.agg(F.min("customer_id")).first()[0]
+    labels = labels.withColumn("ml_cluster", F.when(F.col("customer_id") == alone, 9).otherwise(F.col("ml_cluster")))
+    got = ml.cluster_silhouettes(points, labels).join(points, "customer_id").toPandas()
+    x, lab = got[[c for c in points.columns if c != "customer_id"]].to_numpy(), got["ml_cluster"].to_numpy()
+    far = ((x[:, None, :] - x[None, :, :]) ** 2).sum(axis=2)
+    for i in range(len(x)):
+        n = (lab == lab[i]).sum()
+        a = far[i, lab == lab[i]].sum() / max(1, n - 1)
+        b = min(far[i, lab == k].mean() for k in np.unique(lab) if k != lab[i])
+        assert abs(got["silhouette"][i] - (0 if n == 1 else (b - a) / max(a, b))) < 1e-6
+    report = {r.ml_cluster: r.mean_silhouette for r in ml.silhouette_report(ml.cluster_silhouettes(points, labels)).collect()}
+    assert abs(report[None] - got["silhouette"].mean()) < 1e-9 and set(report) == {None, *lab.tolist()}
+
+
+def test_silhouettes_without_distances(spark):
+    points = spark.createDataFrame([(1, 2.0), (2, 2.0), (3, 2.0), (4, 2.0)], "customer_id long, a double")
+    for label in ("0", "customer_id % 2"):
+        clusters = points.selectExpr("customer_id", f"cast({label} as int) ml_cluster")
+        assert {r.silhouette for r in ml.cluster_silhouettes(points, clusters).collect()} == {0.0}
+
+
+def test_drift_matches_whole_distributions(spark):
+    rng = np.random.default_rng(4)
+    old, new = rng.normal(0, 1, (700, 2)).round(1), rng.normal(0.3, 2, (900, 2)).round(1)
+    frames = [spark.createDataFrame(x.tolist(), "a double, b double").repartition(5) for x in (old, new)]
+    got = {r.feature: r for r in ml.feature_drift(*frames, ["a", "b"]).collect()}
+    for i, c in enumerate("ab"):
+        every = np.unique(np.r_[old[:, i], new[:, i]])
+        gap = max(abs((old[:, i] <= v).mean() - (new[:, i] <= v).mean()) for v in every)
+        assert abs(got[c].distribution_shift - gap) < 1e-12
+        assert abs(got[c].trained_mean - old[:, i].mean()) < 1e-9 and abs(got[c].later_mean - new[:, i].mean()) < 1e-9
+
+
+def test_saved_forest_scores_a_later_snapshot(spark):
+    drift = jobs.churn_model_drift(spark, SF()).collect()
+    assert {r.feature for r in drift} == set(ml.CHURN_FEATURES) and len({r.accuracy for r in drift}) == 1
+    cut = spark.table("churn_drift_report").select("trained_threshold", "later_threshold").first()
+    feed = read_table(spark, SF(), "purchase_feed")
+    t = load_tables(spark, SF())
+    later = features.active_customers(features.customer_features(t.replace(purchases=cleaning.upsert_feed(t.purchases, parse_feed(feed))), jobs.AS_OF))
+    days = np.array([r[0] for r in later.select("days_since_last_order").collect()])
+    same = ((days > cut[0]) == (days > cut[1])).mean()
+    assert abs(drift[0].accuracy - same) <= 0.03
+    before = ml.latest_churn_model(spark, jobs._model_root(spark, SF())).uid
+    jobs.churn_model_drift(spark, SF())
+    assert ml.latest_churn_model(spark, jobs._model_root(spark, SF())).uid == before

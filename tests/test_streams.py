@@ -5,9 +5,10 @@ import os
 import tempfile
 
 import pyarrow.parquet as pq
+import pytest
 
 from basketlens.operators.features import ORDER_STATS_SQL
-from basketlens.streaming import monitors
+from basketlens.streaming import epoch_sink, monitors
 from compare import diff_rows
 from support import data_root, duck
 
@@ -67,7 +68,7 @@ def test_feed_upsert_resume_matches_batch_merge(spark):
     want = cleaning.upsert_feed(purchases, parse_feed(read_table(spark, src_dir, "purchase_feed")))
     rows = lambda df: sorted((tuple(r) for r in df.collect()), key=repr)
     assert rows(got) == rows(want)
-    quarantined = spark.read.parquet(os.path.join(work, "state", "quarantine", "epoch=*", "attempt=*"))
+    quarantined = spark.read.parquet(os.path.join(work, "state", "quarantine", "block=*", "epoch=*", "attempt=*"))
     bad = read_table(spark, src_dir, "purchase_feed")
     assert quarantined.count() == cleaning.feed_quarantine(bad).count()
 
@@ -80,3 +81,55 @@ def test_replaced_file_is_a_new_input(spark):
         pq.write_table(part, os.path.join(folder, "purchases.parquet"))
         counted = streams.streaming_quality_counts(spark, folder).agg({"rows": "sum"}).first()[0]
         assert counted == part.num_rows
+
+
+def _land_in_parts(feed, landing: str, cuts: list[int]):
+    """Write one more part of the feed at each step."""
+    for i, (a, b) in enumerate(zip([0, *cuts], [*cuts, feed.num_rows], strict=True)):
+        pq.write_table(feed.slice(a, b - a), os.path.join(landing, f"part-{i}.parquet"))
+        yield i
+
+
+def test_risk_scores_after_restarts_equal_scores_of_the_merged_tables(spark, monkeypatch):
+    from basketlens.operators import cleaning, features, ml
+    from basketlens.plans import jobs
+    from basketlens.sources.feed import parse_feed
+    from basketlens.sources.tables import load_tables, read_table
+    from basketlens.streaming import risk
+
+    data_dir = os.path.join(data_root(), "odd")
+    t, model = load_tables(spark, data_dir), jobs.saved_churn_model(spark, data_dir)
+    feed = pq.read_table(os.path.join(data_dir, "purchase_feed.parquet"))
+    work = tempfile.mkdtemp(prefix="basketlens-risk-")
+    landing, root = os.path.join(work, "landing"), os.path.join(work, "state")
+    os.makedirs(landing)
+    for i in _land_in_parts(feed, landing, [40, 900]):
+        if i == 1:  # stops after the sales are kept and before the scores are
+            with monkeypatch.context() as stopped, pytest.raises(Exception):
+                stopped.setattr(risk.ml, "score_churn", lambda *_: 1 / 0)
+                risk.run_risk_scores(spark, t, landing, model, jobs.AS_OF, root)
+        got = risk.run_risk_scores(spark, t, landing, model, jobs.AS_OF, root)
+    parsed = parse_feed(read_table(spark, data_dir, "purchase_feed"))
+    merged = cleaning.upsert_feed(t.purchases, parsed)
+    active = features.active_customers(features.customer_features(t.replace(purchases=merged), jobs.AS_OF))
+    fed = merged.join(parsed.select("sale_id"), "sale_id", "left_semi").select("customer_id").distinct()
+    want = ml.score_churn(model, ml.prepare_features(active, ml.CHURN_FEATURES)).join(fed, "customer_id", "left_semi")
+    want = {r.customer_id: round(r.churn_probability, 9) for r in want.collect()}
+    assert {r.customer_id: round(r.churn_probability, 9) for r in got.collect()} == want and len(want) > 100
+
+
+def test_long_streams_read_a_bounded_number_of_folders(spark, monkeypatch):
+    monkeypatch.setattr(epoch_sink, "BLOCK", 3)
+    root = tempfile.mkdtemp(prefix="basketlens-epochs-")
+    sink = epoch_sink.EpochSink(root, combine=lambda rows: epoch_sink.newest_rows(rows, ["k"]))
+    want = {}
+    for epoch in range(11):
+        rows = [(k, epoch * 10 + k) for k in range(epoch % 4 + 1)] + [(100 + epoch, epoch)]
+        want.update(rows)
+        batch = spark.createDataFrame(rows, "k long, v long").coalesce(1)
+        sink(batch, epoch)
+        sink(batch.selectExpr("k", "v + 1 v"), epoch)  # a replay adds nothing
+        found = epoch_sink.latest_by_key(epoch_sink.read_epochs(spark, root, batch.schema), ["k"])
+        assert {r.k: r.v for r in found.collect()} == want
+        snapshot, epochs = epoch_sink.folders_to_read(spark, root)
+        assert len(epochs) <= 3 and (snapshot is not None) == (epoch >= 3)

@@ -214,3 +214,11 @@ def test_segments_table_without_models_leaves_their_columns_null(spark):
     rows = clv.customer_segments_table(active, nobody, None).collect()
     assert len(rows) == 2 and all(r["lifetime_value"] > 0 for r in rows)
     assert {(r["segment_name"], r["segment_score"], r["churn_probability"]) for r in rows} == {(None, None, None)}
+
+
+def test_buyers_without_known_amounts_count_in_the_mean_value(spark):
+    customers = spark.createDataFrame([(1,), (2,), (3,)], "customer_id long")
+    sales = spark.createDataFrame([(1, 1, "completed", 10), (2, 2, "completed", None), (3, 3, "shipped", 90)],
+                                  "sale_id long, customer_id long, order_status string, total_amount int")
+    got = marts.customer_overview(customers, sales.withColumn("total_amount", F.col("total_amount").cast("decimal(12,2)"))).first()
+    assert tuple(got) == (3, 3, 1.0, 5.0)
