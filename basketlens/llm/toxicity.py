@@ -11,6 +11,7 @@ point out the offending places.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -21,11 +22,11 @@ from pyspark.sql import functions as F
 
 from basketlens.llm.columns import LOWER, StretchHash, spans_of, text_slices
 
-#: Labelled documents that the model is fitted on, at most.
-TRAINING_DOCUMENTS = 2000
+#: Labelled documents that the model is fitted on, at most, and bytes of their texts.
+TRAINING_DOCUMENTS, TRAINING_BYTES = 4000, 12_000_000
 SLOTS = 1 << 18
 #: Bytes of a word's beginnings that are features, besides the whole word.
-BEGINNINGS = (4, 5, 6)
+BEGINNINGS = (5, 6, 7, 8)
 #: Words that a chain's lanes advance through together.
 LANE = 512
 SPANS = "array<struct<start:long,end:long>>"
@@ -197,18 +198,34 @@ def fit_toxicity(texts: list[str | None], toxic: list[bool], rounds: int = 25) -
     return model
 
 
-def learn_toxicity(documents: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS) -> ToxicityModel:
+def _fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows = sorted(((r["doc_id"], r["text"], r["is_toxic"]) for batch in batches for r in batch.to_pylist()), key=lambda r: r[0])
+    texts = {text: toxic for _, text, toxic in rows}  # copies count once
+    yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(fit_toxicity(list(texts), list(texts.values())))], pa.binary())], ["model"])
+
+
+def learn_toxicity(documents: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS, most_bytes: int = TRAINING_BYTES) -> ToxicityModel:
     """Fit on at most ``most`` documents (doc_id, text) that ``labels`` (doc_id, toxic) covers.
 
-    They are drawn by a hash of their id. Null ids and labels are ignored; an id
-    with several labels is toxic if any says so. Without labels of both kinds
-    every text scores close to 0.
+    They are drawn by a hash of their id. Texts that would take them beyond
+    ``most_bytes`` are passed over whole, so texts of any length are safe; one task
+    holds the rest. Null ids and labels are ignored; an id with several labels is
+    toxic if any says so. Without labels of both kinds every text scores close to 0.
     """
     known = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg((F.max("toxic") > 0).alias("is_toxic"))
     known = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
-    rows = documents.select("doc_id", "text").join(F.broadcast(known), "doc_id").groupBy("doc_id").agg(F.min("text").alias("text"), F.first("is_toxic").alias("is_toxic")).collect()
-    texts = {r["text"]: r["is_toxic"] for r in sorted(rows, key=lambda r: r["doc_id"])}  # copies count once
-    return fit_toxicity(list(texts), list(texts.values()))
+    sizes = documents.select("doc_id", F.octet_length("text").alias("size")).join(F.broadcast(known), "doc_id")
+    sizes = sizes.groupBy("doc_id").agg(F.max("size").alias("size"), F.first("is_toxic").alias("is_toxic")).orderBy(F.xxhash64("doc_id"), "doc_id").collect()
+    chosen, total = [], 0
+    for r in sizes:
+        if total + (r["size"] or 0) <= most_bytes:
+            chosen.append((r["doc_id"], r["is_toxic"]))
+            total += r["size"] or 0
+    if not chosen:
+        return fit_toxicity([], [])
+    picked = documents.sparkSession.createDataFrame(chosen, "doc_id long, is_toxic boolean")
+    rows = documents.select("doc_id", "text").join(F.broadcast(picked), "doc_id").groupBy("doc_id").agg(F.min("text").alias("text"), F.first("is_toxic").alias("is_toxic"))
+    return pickle.loads(rows.repartition(1).mapInArrow(_fit, "model binary").first()["model"])
 
 
 def _scorer(model, names: list[str]) -> Callable:
