@@ -35,6 +35,7 @@ from basketlens.llm.storage import stored
 SLOT_BITS = 20
 #: Ids that may be broadcast (8 bytes each); beyond it the same join shuffles.
 BROADCAST_IDS = 1 << 21
+MEMBER_NAMES = ["doc_id", "text_id", "set_id", "n_shingles", "part", "counts"]
 #: Members compared with a leader in one task.
 LEADER_BLOCK = 2048
 
@@ -70,21 +71,21 @@ def set_id(tokens: np.ndarray) -> int:
     return int(mix(mix(tokens + np.uint64(len(tokens))).sum(keepdims=True, dtype=np.uint64)).view(np.int64)[0])
 
 
-def _members(width: int) -> Callable:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = [(set_id(s) if len(s) else None, len(s)) for _, s in shingle_sets(batch.column("text"), width)]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([x[0] for x in sets], pa.int64()),
-                                              pa.array([x[1] for x in sets], pa.int64())], ["doc_id", "set_id", "n_shingles"])
-    return run
+def _members(width: int, parts: int = 64) -> Callable:
+    """One row a text with the id and size of its set, and the task's counts of all shingles by hash slot."""
+    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary()]
 
+    def rows(*columns: list | pa.Array | None) -> pa.RecordBatch:
+        n = max(len(c) for c in columns if c is not None)
+        return pa.RecordBatch.from_arrays([pa.nulls(n, t) if c is None else pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], MEMBER_NAMES)
 
-def _slot_counts(width: int, parts: int = 64) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << SLOT_BITS, np.int64)
         for batch in batches:
-            held, size = [], 0
+            ids, sizes, held, size = [], [], [], 0
             for _, s in shingle_sets(batch.column("text"), width):
+                ids.append(set_id(s) if len(s) else None)
+                sizes.append(len(s))
                 held.append(s)
                 size += len(s)
                 if size > 1 << 20:
@@ -92,8 +93,10 @@ def _slot_counts(width: int, parts: int = 64) -> Callable:
                     held, size = [], 0
             if held:
                 total += np.bincount(np.concatenate(held) >> np.uint64(64 - SLOT_BITS), minlength=len(total))
+            if ids:
+                yield rows(batch.column("doc_id"), batch.column("text_id"), ids, sizes, None, None)
         if total.any():
-            yield pa.RecordBatch.from_arrays([pa.array(range(parts), pa.int32()), pa.array([x.astype(np.int32).tobytes() for x in np.split(total, parts)], pa.binary())], ["part", "counts"])
+            yield rows(None, None, None, None, list(range(parts)), [x.astype(np.int32).tobytes() for x in np.split(total, parts)])
     return run
 
 
@@ -107,9 +110,8 @@ def _add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.int32()), pa.array([x.tobytes() for x in total.values()], pa.binary())], ["part", "counts"])
 
 
-def frequency_levels(documents: DataFrame, width: int) -> np.ndarray:
+def frequency_levels(counts: DataFrame) -> np.ndarray:
     """How frequent the shingles of each hash slot are over the whole corpus, as 64 levels an octave."""
-    counts = documents.select("text").mapInArrow(_slot_counts(width), "part int, counts binary")
     counts = counts.repartition("part").mapInArrow(_add_counts, "part int, counts binary")
     total = np.ones(1 << SLOT_BITS, np.int64)
     step = len(total) // 64
@@ -236,16 +238,22 @@ def _verify(share: int) -> Callable:
     return run
 
 
-def _links(documents: DataFrame, pairs: DataFrame, width: int, share: int, levels) -> DataFrame:
-    """The pairs (leader, id) whose whole sets are similar enough, as (a, b)."""
+def _links(documents: DataFrame, members: DataFrame, pairs: DataFrame, width: int, share: int, levels) -> DataFrame:
+    """The pairs (leader, id) whose whole sets are similar enough, as (a, b).
+
+    One text of each set that takes part is read again, as long as their hashes can be broadcast.
+    """
     count = pairs.groupBy("leader").agg(F.ceil(F.count("*") / LEADER_BLOCK).alias("blocks"))
-    members = pairs.join(count, "leader").select("leader", F.pmod(F.xxhash64("id"), "blocks").alias("block"), "id")
+    followers = pairs.join(count, "leader").select("leader", F.pmod(F.xxhash64("id"), "blocks").alias("block"), "id")
     leaders = count.select("leader", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"), F.col("leader").alias("id"))
-    wanted = stored(members.union(leaders), "pairs")
+    wanted = stored(followers.union(leaders), "pairs")
     ids = wanted.select("id").distinct()
+    texts = documents.select("text")
     if ids.count() <= BROADCAST_IDS:
         ids = F.broadcast(ids)
-    sets = documents.select("text").mapInArrow(_sets(width, share, levels), "id long, tokens binary, heads binary")
+        chosen = members.join(ids, members.set_id == ids.id, "left_semi").groupBy("set_id").agg(F.min("text_id").alias("text_id"))
+        texts = texts.join(F.broadcast(chosen.select("text_id")), F.xxhash64("text") == F.col("text_id"), "left_semi")
+    sets = texts.mapInArrow(_sets(width, share, levels), "id long, tokens binary, heads binary")
     sets = sets.join(ids, "id", "left_semi").dropDuplicates(["id"])
     rows = wanted.join(sets, "id").repartition("leader", "block")
     rows = rows.sortWithinPartitions("leader", "block", F.col("id") != F.col("leader"))
@@ -265,14 +273,16 @@ def near_duplicates(documents: DataFrame, width: int = 5, share: int = 80) -> Da
     """
     documents = documents.select("doc_id", "text")
     spark = documents.sparkSession
-    members = stored(documents.mapInArrow(_members(width), "doc_id long, set_id long, n_shingles long"), "members")
-    levels = spark.sparkContext.broadcast(frequency_levels(documents, width))
+    hashed = documents.withColumn("text_id", F.xxhash64("text"))
+    members = stored(hashed.mapInArrow(_members(width), "doc_id long, text_id long, set_id long, n_shingles long, part int, counts binary"), "members")
+    levels = spark.sparkContext.broadcast(frequency_levels(members.where("part is not null").select("part", "counts")))
+    members = members.where("part is null").drop("part", "counts")
     rows = documents.select("text").mapInArrow(_prefixes(width, share, levels), "token long, packed long, id long")
     rows = rows.repartition("token").sortWithinPartitions("token", "packed", "id")
     groups = stored(rows.mapInArrow(_groups, "token long, packed long, id long, leader_packed long, leader long"), "groups")
 
     stars = groups.where("id <> leader").where(_may_link("packed", "leader_packed", share)).select("leader", "id").distinct()
-    links = stored(_links(documents, stars, width, share, levels), "links")
+    links = stored(_links(documents, members, stars, width, share, levels), "links")
     roots = stored(connected_components(links), "roots")
 
     labelled = groups.select("token", "packed", "id").join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
@@ -282,7 +292,7 @@ def near_duplicates(documents: DataFrame, width: int = 5, share: int = 80) -> Da
     rest = x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("x.id") < F.col("y.id")) & (F.col("x.root") != F.col("y.root")) & _may_link("x.packed", "y.packed", share))
     rest = rest.select(F.col("x.id").alias("leader"), F.col("y.id").alias("id")).distinct()
     tried = stars.select(F.least("leader", "id").alias("leader"), F.greatest("leader", "id").alias("id"))
-    more = stored(_links(documents, rest.join(tried, ["leader", "id"], "left_anti"), width, share, levels), "more_links")
+    more = stored(_links(documents, members, rest.join(tried, ["leader", "id"], "left_anti"), width, share, levels), "more_links")
     roots = connected_components(roots.select(F.col("id").alias("a"), F.col("root").alias("b")).union(more))
 
     classes = members.groupBy("set_id").agg(F.min("doc_id").alias("least")).where("set_id is not null")
