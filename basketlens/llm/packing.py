@@ -14,7 +14,7 @@ from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketlens.llm.storage import stored
@@ -73,22 +73,28 @@ def _packer(capacity: int):
     return run
 
 
-def pack_documents(documents: DataFrame, capacity: int = 2048, cluster: str | None = None) -> DataFrame:
+def row_key() -> Column:
+    """Names a document's row, as ids may repeat or be null."""
+    return F.xxhash64("doc_id", "text")
+
+
+def pack_documents(documents: DataFrame, capacity: int = 2048, clusters: DataFrame | None = None) -> DataFrame:
     """Assign every text of ``documents`` (doc_id, text, source) to training sequences of ``capacity`` tokens.
 
     Tokens are words between white space. A longer text is cut into pieces of
     ``capacity`` tokens and a rest. Texts that are equal but for case and white
-    space form a group of duplicates; so do texts with the same value in the
-    column ``cluster``, if one is named, unless it is null. Returns one row per piece: where it
-    starts in its text, its length, its sequence (``shard``, ``bin``) and its
-    ``offset`` there. Null and empty texts have one piece of length 0. A null
+    space form a group of duplicates. So do texts with the same ``cluster`` in
+    ``clusters``, which names each row by its ``row_key()`` in ``row``. Returns one
+    row per piece: where it starts in its text, its length, its sequence
+    (``shard``, ``bin``) and its ``offset`` there. Null and empty texts have one piece of length 0. A null
     source conflicts with nothing; a null doc_id stays null. Repeated rows are
     packed each. Shards hold about ``SHARD_ROWS`` rows whatever their source.
     """
     plain = F.trim(F.regexp_replace(F.lower(F.coalesce("text", F.lit(""))), r"\s+", " "))
-    rows = documents.select(F.col("doc_id").cast("long"), "source", plain.alias("plain"), (F.col(cluster) if cluster else F.lit(None).cast("long")).alias("cluster"))
-    rows = rows.select("doc_id", "source", F.when(F.col("plain") != "", F.col("cluster")).alias("cluster"), F.when(F.col("plain") == "", 0).otherwise(F.size(F.split("plain", " "))).cast("long").alias("n_tokens"), F.when(F.col("plain") != "", F.xxhash64("plain")).alias("group"))
+    rows = documents.select(F.col("doc_id").cast("long"), "source", plain.alias("plain"), row_key().alias("row"))
+    rows = rows.select("doc_id", "source", F.when(F.col("plain") != "", F.col("row")).alias("row"), F.when(F.col("plain") == "", 0).otherwise(F.size(F.split("plain", " "))).cast("long").alias("n_tokens"), F.when(F.col("plain") != "", F.xxhash64("plain")).alias("group"))
     rows = stored(rows, "lengths")
     shards = max(1, -(-rows.count() // SHARD_ROWS))
+    rows = rows.join(clusters, "row", "left") if clusters is not None else rows.withColumn("cluster", F.lit(None).cast("long"))
     shard = F.pmod(F.xxhash64("doc_id", "group", "source"), F.lit(shards))
     return rows.groupBy(shard.alias("shard")).applyInPandas(_packer(capacity), PACKED)

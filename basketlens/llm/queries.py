@@ -54,10 +54,9 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where every document lies in training sequences of 2048 tokens, none with two near-duplicates: 5-word shingles, 80 percent alike."""
     documents = _table(spark, folder, "documents").select("doc_id", "text", "source")
-    row = F.xxhash64("doc_id", "text")  # ids may repeat or be null
-    groups = jaccard_join.near_duplicates(documents.select(row.alias("doc_id"), "text"), width=5, share=80)
+    groups = jaccard_join.near_duplicates(documents.select(packing.row_key().alias("doc_id"), "text"), width=5, share=80)
     groups = groups.select(F.col("doc_id").alias("row"), F.col("component_id").alias("cluster")).distinct()
-    return packing.pack_documents(documents.withColumn("row", row).join(groups, "row"), capacity=2048, cluster="cluster")
+    return packing.pack_documents(documents, capacity=2048, clusters=groups)
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
