@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from basketlens.llm.columns import LOWER, StretchHash, spans_of, text_slices
 
 #: Labelled documents that the model is fitted on, at most, and bytes of their texts.
-TRAINING_DOCUMENTS, TRAINING_BYTES = 4000, 12_000_000
+TRAINING_DOCUMENTS, TRAINING_BYTES = 4000, 7_000_000
 SLOTS = 1 << 18
 #: Bytes of a word's beginnings that are features, besides the whole word.
 BEGINNINGS = (5, 6, 7, 8)
@@ -97,7 +97,7 @@ class ToxicityModel:
 
     def messages(self, slots: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Forward and backward shares of tag 1, and each word's own odds."""
-        odds = np.exp(np.clip(self.weights[slots].sum(axis=1), -30, 30))
+        odds = np.exp(np.clip(sum(self.weights[slots[:, k]] for k in range(slots.shape[1])), -30, 30))
         fresh = np.r_[True, row[1:] != row[:-1]]
         last = np.r_[fresh[1:], True]
         forward = _chain(odds, fresh, self.moves, self.begin)
@@ -161,9 +161,8 @@ def fit_toxicity(texts: list[str | None], toxic: list[bool], rounds: int = 25) -
     if not size or toxic.all() or not toxic.any():
         return model
     row, slots = (np.concatenate(x) for x in zip(*parts, strict=True))
+    del parts
     label = _word_labels(slots, row, toxic)
-    used, at = np.unique(slots, return_inverse=True)
-    at = at.reshape(slots.shape)
     same = row[1:] == row[:-1]
     tags = label.astype(int)
     pairs = np.bincount(2 * tags[:-1][same] + tags[1:][same], minlength=4).reshape(2, 2) + 1.0
@@ -171,23 +170,24 @@ def fit_toxicity(texts: list[str | None], toxic: list[bool], rounds: int = 25) -
     starts = np.r_[True, ~same]
     model.begin = np.bincount(tags[starts], minlength=2) + 1.0
     model.begin /= model.begin.sum()
-    weight, mean, square = np.zeros(len(used)), 0.0, 0.0
+    weight, mean, square = np.zeros(SLOTS), 0.0, 0.0
     log_moves, move_mean, move_square = np.log(model.moves), 0.0, 0.0
     for t in range(1, rounds + 1):
-        model.weights[used] = weight
+        model.weights = weight
         forward, backward, odds = model.messages(slots, row)
         yes, no = forward * backward / odds, (1 - forward) * (1 - backward)
         error = label - yes / np.maximum(yes + no, 1e-300)
-        slope = sum(np.bincount(at[:, k], error, minlength=len(used)) for k in range(at.shape[1])) - 0.01 * weight
-        f, b = np.stack([1 - forward, forward])[:, :-1][:, same], np.stack([1 - backward, backward])[:, 1:][:, same]
-        expected = f[:, None] * model.moves[:, :, None] * b[None]
-        move_slope = pairs - 1 - (expected / expected.sum(axis=(0, 1))).sum(axis=2)
+        slope = sum(np.bincount(slots[:, k], error, minlength=SLOTS) for k in range(slots.shape[1])) - 0.01 * weight
+        f, b = forward[:-1][same], backward[1:][same]
+        expected = {(i, j): (f if i else 1 - f) * model.moves[i, j] * (b if j else 1 - b) for i in (0, 1) for j in (0, 1)}
+        total = sum(expected.values())
+        move_slope = pairs - 1 - np.array([[(expected[i, j] / total).sum() for j in (0, 1)] for i in (0, 1)])
         mean, square = 0.8 * mean + 0.2 * slope, 0.95 * square + 0.05 * slope ** 2
         weight = weight + 0.4 * (mean / (1 - 0.8 ** t)) / (np.sqrt(square / (1 - 0.95 ** t)) + 1e-3)
         move_mean, move_square = 0.8 * move_mean + 0.2 * move_slope, 0.95 * move_square + 0.05 * move_slope ** 2
         log_moves = log_moves + 0.05 * (move_mean / (1 - 0.8 ** t)) / (np.sqrt(move_square / (1 - 0.95 ** t)) + 1e-3)
         model.moves = np.exp(log_moves)
-    model.weights[used] = weight
+    model.weights = weight
     # From words to documents: logistic regression on one number, held back a little where classes part cleanly.
     x = np.column_stack([np.ones(len(toxic)), _evidence(model.marginals(slots, row), row, len(toxic))])
     w = np.zeros(2)
