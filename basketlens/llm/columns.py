@@ -88,3 +88,10 @@ class StretchHash:
 
     def of(self, sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         return mix((sums[end] - sums[start]) * self.inverse[start])
+
+
+def free_name(names: list[str], wanted: str) -> str:
+    """``wanted``, with underscores added until no column has that name."""
+    while wanted.lower() in {n.lower() for n in names}:
+        wanted += "_"
+    return wanted

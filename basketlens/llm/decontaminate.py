@@ -9,6 +9,7 @@ Hits are mapped back to words and characters of the original text.
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Callable, Iterator
 
 import ahocorasick
@@ -60,10 +61,10 @@ def scan(words: list[bytes], patterns: ahocorasick.Automaton) -> list[tuple[int,
     return hits
 
 
-_built: dict[int, ahocorasick.Automaton] = {}
+_built: dict[str, ahocorasick.Automaton] = {}
 
 
-def _scanner(items, key: int, width: int, columns: list[str]) -> Callable:
+def _scanner(items, key: str, width: int, columns: list[str]) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if key not in _built:  # once in a worker's life
             _built.clear()
@@ -109,7 +110,7 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, width: i
     for items in _portions(benchmark):
         shared = spark.sparkContext.broadcast(items)
         fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in out.schema if f.name not in added)
-        out = out.mapInArrow(_scanner(shared, id(shared), width, out.columns), f"{fields}, {HITS}" if fields else HITS)
+        out = out.mapInArrow(_scanner(shared, uuid.uuid4().hex, width, out.columns), f"{fields}, {HITS}" if fields else HITS)
     # Union of word spans: each hit adds what lies beyond the furthest end so far.
     covered = F.aggregate(F.array_sort("hits"), F.struct(F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("end")),
                           lambda s, h: F.struct((s["n"] + F.greatest(F.lit(0).cast("long"), h["end"] - F.greatest(h["start"], s["end"]))).alias("n"), F.greatest(s["end"], h["end"]).alias("end")),

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketlens.llm.columns import StretchHash, text_slices
+from basketlens.llm.columns import StretchHash, free_name, text_slices
 from basketlens.llm.storage import stored
 
 #: Bytes of the short runs that anchors are chosen from.
@@ -190,13 +190,13 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(zip(*rows, strict=True), (pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.int32(), pa.binary()), strict=True)], names)
 
 
-def _keep(names: list[str]) -> Callable:
+def _keep(names: list[str], found: str) -> Callable:
     span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             size, gone, removed, kept = [], [], [], []
-            for text, spans in zip(batch.column("text"), batch.column("spans").to_pylist(), strict=True):
+            for text, spans in zip(batch.column("text"), batch.column(found).to_pylist(), strict=True):
                 data = (text.as_py() or "").encode()
                 merged: list[dict] = []
                 for s in sorted(spans or [], key=lambda s: s["start"]):
@@ -226,8 +226,9 @@ def remove_repeats(documents: DataFrame, length: int = 400) -> DataFrame:
         raise ValueError(f"length must be at least {2 * RUN}")
     documents = documents.drop("n_bytes", "n_removed", "removed", "kept")
     names = documents.columns
-    known = documents.withColumn("_row", F.xxhash64("doc_id", "text"))
-    texts = known.select(F.col("_row").alias("row"), F.col("text").cast("binary").alias("text")).where(F.length("text") >= length)
+    mark, found = free_name(names, "row"), free_name(names, "spans")
+    known = documents.withColumn(mark, F.xxhash64("doc_id", "text"))
+    texts = known.select(F.col(mark).alias("row"), F.col("text").cast("binary").alias("text")).where(F.length("text") >= length)
 
     places = stored(texts.mapInArrow(_stretches(length), "anchor long, content long, size int, again boolean, row long, at long"), "stretches")
     often = places.groupBy("anchor").agg(F.count("*").alias("n"), F.max("again").alias("again")).where("n > 1 or again").select("anchor")
@@ -246,7 +247,7 @@ def remove_repeats(documents: DataFrame, length: int = 400) -> DataFrame:
     twice = strings.groupBy("string").agg(F.count("*").alias("n")).where("n > 1").select("string")
     hot = strings.join(twice, "string", "left_semi").select("row", "start", (F.col("start") + length).alias("end"))
 
-    spans = whole.union(pairs).union(hot).groupBy(F.col("row").alias("_row")).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    spans = whole.union(pairs).union(hot).groupBy(F.col("row").alias(mark)).agg(F.collect_set(F.struct("start", "end")).alias(found))
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema)
-    joined = known.join(spans, "_row", "left").select(*names, "spans")
-    return joined.mapInArrow(_keep(names), f"{fields}, n_bytes long, n_removed long, removed array<struct<start:long,end:long>>, kept binary")
+    joined = known.join(spans, mark, "left").select(*names, found)
+    return joined.mapInArrow(_keep(names, found), f"{fields}, n_bytes long, n_removed long, removed array<struct<start:long,end:long>>, kept binary")

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from basketlens.llm.columns import LOWER, StretchHash, spans_of, text_slices
 
 #: Labelled documents that the model is fitted on, at most, and bytes of their texts.
-TRAINING_DOCUMENTS, TRAINING_BYTES = 4000, 7_000_000
+TRAINING_DOCUMENTS, TRAINING_BYTES = 4000, 5_000_000
 SLOTS = 1 << 18
 #: Bytes of a word's beginnings that are features, besides the whole word.
 BEGINNINGS = (5, 6, 7, 8)

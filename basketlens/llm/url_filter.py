@@ -59,5 +59,6 @@ def filter_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> D
     asked = asked.withColumn("full", F.sha2("expression", 256)).withColumn("key", F.substring("full", 1, KEY_DIGITS))
     found = asked.join(rules, "key").where("full = digest")
     best = found.groupBy("host", "path").agg(F.max_by(F.struct("rule", "verdict"), F.length("rule")).alias("best"))
-    judged = pages.join(best, ["host", "path"], "left")
-    return judged.select(*pages.columns, F.col("best.rule").alias("rule"), F.coalesce("best.verdict", F.lit(default)).alias("verdict"))
+    # The given columns travel in one, so their names can't clash with those used here.
+    judged = pages.select("host", "path", F.struct("*").alias("page")).join(best, ["host", "path"], "left")
+    return judged.select("page.*", F.col("best.rule").alias("rule"), F.coalesce("best.verdict", F.lit(default)).alias("verdict"))

@@ -6,7 +6,7 @@ import io
 import numpy as np
 import pytest
 
-from basketlens.llm import topk, url_filter, warc
+from basketlens.llm import suffix_dedup, topk, url_filter, warc
 
 
 def test_archives_round_trip(spark):
@@ -57,3 +57,12 @@ def test_search_matches_all_products(spark, monkeypatch, block):
     assert got == want
     assert topk.largest_products(items, items.where("vec_id = 1"), k=4).count() == 59
     assert topk.largest_products(items, items.where("vec_id < 0")).count() == 0
+
+
+def test_given_columns_may_have_any_name(spark):
+    pages = spark.createDataFrame([("https://a.net/x/y", "mine", "too")], "url string, best string, page string")
+    rules = spark.createDataFrame([("net", "/x/", "block")], "host string, path string, verdict string")
+    assert url_filter.filter_urls(pages, rules).select("best", "page", "rule", "verdict").first()[:] == ("mine", "too", "net/x/", "block")
+    texts = spark.createDataFrame([(1, "ab" * 600, 7, 8, 9), (2, None, 7, 8, 9)], "doc_id long, text string, spans int, Row int, _row int")
+    rows = {r.doc_id: r for r in suffix_dedup.remove_repeats(texts).collect()}
+    assert (rows[1].n_removed, rows[1].spans, rows[1].Row, rows[1]._row, rows[2].n_bytes) == (1200, 7, 8, 9, 0)
