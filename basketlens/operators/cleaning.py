@@ -8,7 +8,7 @@ stage deep plus one shuffle per lookup.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketlens.functions.expr import amount_mismatch, expected_amount, half_up_sql, is_completed, mean_of, round_half_up
@@ -110,16 +110,17 @@ def purchase_dedup(purchases: DataFrame) -> DataFrame:
     return distinct_sales(purchases).select(*PURCHASE_COLUMNS)
 
 
-def latest_feed_versions(parsed: DataFrame) -> DataFrame:
-    """Per sale_id the feed row landed last (ties to the greatest file name).
+def latest_feed_versions(parsed: DataFrame, *keys: str | Column) -> DataFrame:
+    """Per sale_id, and per value of any further ``keys``, the feed row landed last
+    (ties to the greatest file name).
 
     A max over a struct led by (loaded_at, source_file) is an ordinary
     aggregate, so it is combined map-side before the shuffle and a sale sent
     many times costs one row per task."""
     rest = [c for c in PURCHASE_COLUMNS if c != "sale_id"]
     best = F.max(F.struct("loaded_at", "source_file", *rest)).alias("__best")
-    return (parsed.where(F.col("sale_id").isNotNull()).groupBy("sale_id").agg(best)
-            .select("sale_id", *[F.col(f"__best.{c}").alias(c) for c in rest]))
+    newest = parsed.where(F.col("sale_id").isNotNull()).groupBy("sale_id", *keys).agg(best)
+    return newest.select(*[c for c in newest.columns if c != "__best"], *[F.col(f"__best.{c}").alias(c) for c in rest])
 
 
 def feed_quarantine(feed: DataFrame) -> DataFrame:

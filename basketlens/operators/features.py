@@ -41,6 +41,12 @@ def distinct_reviews(reviews: DataFrame) -> DataFrame:
     return reviews.dropDuplicates(["review_id"])
 
 
+def known_before(t: Tables, day) -> Tables:
+    """The tables with only the purchases and reviews dated before ``day``; undated ones are left out."""
+    return t.replace(purchases=t.purchases.where(F.col("order_date") < as_date(day)),
+                     reviews=t.reviews.where(F.col("review_date") < as_date(day)))
+
+
 def order_stats(purchases: DataFrame, as_of) -> DataFrame:
     """Per customer over completed sales: count, revenue, mean order value,
     first and last order date, and days since the last order."""

@@ -14,7 +14,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.operators import cleaning, clv, marts, ml, quality, recommend, rfm
+from basketlens.operators import cleaning, clv, forecast, marts, ml, quality, recommend, restatements, rfm
 from basketlens.operators import features as feat
 from basketlens.plans import flows, ingest
 from basketlens.session import work_root
@@ -24,6 +24,8 @@ from basketlens.sources.tables import input_tag, load_tables, read_table
 
 # The shop tables end on 2026-06-30; analysis is as of the next day.
 AS_OF = _dt.date(2026, 7, 1)
+# Forecasts are tried out half a year before that.
+TRIAL_DAY = _dt.date(2026, 1, 1)
 
 
 def _active(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,6 +91,11 @@ def segment_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
         active.unpersist()
 
 
+def also_bought_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five products for each product that the same customers buy."""
+    return recommend.also_bought_products(load_tables(spark, data_dir))
+
+
 def top_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     return rfm.top_segment(rfm_summary(spark, data_dir))
 
@@ -198,6 +205,23 @@ def churn_model_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         new.unpersist()
 
 
+def churn_forecast(spark: SparkSession, data_dir: str, days: int = 180) -> DataFrame:
+    """Which customers active before the trial day stop buying for ``days`` days, with what they then did.
+
+    The forest learns from the ``days`` before the trial day and is saved; its
+    forecasts for all customers active by now are published as ``churn_forecast_current``.
+    """
+    t = load_tables(spark, data_dir)
+    outcomes = forecast.churn_outcomes(t, TRIAL_DAY - _dt.timedelta(days), days)
+    model = forecast.train_churn_forecast(outcomes)
+    tag = input_tag(spark, f"{data_dir.rstrip('/')}/purchases.parquet")
+    ml.save_churn_model(model, f"{work_root(spark)}/basketlens/models/churn_forecast/{tag}")
+    now = feat.active_customers(feat.customer_features(feat.known_before(t, AS_OF), AS_OF))
+    current = forecast.forecast_churn(model, ml.prepare_features(now, forecast.FORECAST_FEATURES))
+    publish_table(current.select("customer_id", "churn_probability"), f"{work_root(spark)}/basketlens/tables", "churn_forecast_current")
+    return forecast.forecast_churn(model, forecast.churn_outcomes(t, TRIAL_DAY, days)).select("customer_id", "churn_probability", "churned")
+
+
 def churn_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     run = _ChurnRun(spark, data_dir)
     try:
@@ -249,6 +273,11 @@ def predict_clv(spark: SparkSession, data_dir: str) -> DataFrame:
     return clv.predict_clv(_active(spark, data_dir))
 
 
+def clv_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lifetime values forecast half a year ago against what customers spent since."""
+    return forecast.clv_backtest(load_tables(spark, data_dir), TRIAL_DAY, AS_OF - _dt.timedelta(1))
+
+
 def clv_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return clv.clv_summary(clv.predict_clv(_active(spark, data_dir)))
 
@@ -415,6 +444,12 @@ def purchase_feed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table("purchases_merged")
 
 
+def revenue_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each landing day's late and corrected sales changed the revenue reported for each month."""
+    feed = parse_feed(read_table(spark, data_dir, "purchase_feed"))
+    return restatements.revenue_restatements(load_tables(spark, data_dir).purchases, feed)
+
+
 def load_verification(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.load_verification(load_tables(spark, data_dir))
 

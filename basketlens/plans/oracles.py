@@ -3,7 +3,7 @@ after the tables), for checking the Spark jobs against an independent engine.
 Each statement lives beside the operator it describes; the streaming jobs
 must end with the same rows as their batch counterparts."""
 
-from basketlens.operators import cleaning, clv, features, marts, ml, quality, recommend, rfm
+from basketlens.operators import cleaning, clv, features, forecast, marts, ml, quality, recommend, restatements, rfm
 from basketlens.plans import ingest
 from basketlens.streaming import monitors
 
@@ -18,10 +18,12 @@ ORACLES: dict[str, str] = {
     "rfm_summary": rfm.RFM_SUMMARY_SQL,
     "rfm_transitions": rfm.RFM_TRANSITIONS_SQL,
     "segment_recommendations": recommend.SEGMENT_RECOMMENDATIONS_SQL,
+    "also_bought_products": recommend.ALSO_BOUGHT_PRODUCTS_SQL,
     "top_segment": rfm.TOP_SEGMENT_SQL,
     "model_features": ml.MODEL_FEATURES_SQL,
     "churn_labels": ml.CHURN_LABELS_SQL,
     "predict_clv": clv.PREDICT_CLV_SQL,
+    "clv_backtest": forecast.CLV_BACKTEST_SQL,
     "clv_summary": clv.CLV_SUMMARY_SQL,
     "customer_base": clv.CUSTOMER_BASE_SQL,
     "column_completeness": quality.COLUMN_COMPLETENESS_SQL,
@@ -51,6 +53,7 @@ ORACLES: dict[str, str] = {
     "minimal_cleaning": cleaning.MINIMAL_CLEANING_SQL,
     "ingest_purchase_feed": cleaning.INGEST_PURCHASE_FEED_SQL,
     "purchase_feed_upsert": cleaning.PURCHASE_FEED_UPSERT_SQL,
+    "revenue_restatements": restatements.REVENUE_RESTATEMENTS_SQL,
     "load_verification": ingest.LOAD_VERIFICATION_SQL,
     "sales_mart": marts.SALES_MART_SQL,
     "sales_mart_compat": marts.SALES_MART_COMPAT_SQL,
