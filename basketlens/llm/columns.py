@@ -20,6 +20,10 @@ SLICE_BYTES = 2 << 20
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
+#: Byte values that belong to words: all but white space.
+IN_WORD = np.ones(256, bool)
+IN_WORD[[0x20, *range(0x09, 0x0E)]] = False
+
 
 def text_slices(column: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Yield (first row, end row, bytes, offsets) for runs of rows; null counts as empty."""

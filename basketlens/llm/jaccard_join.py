@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketlens.llm.columns import LOWER, StretchHash, mix, spans_of, text_slices
+from basketlens.llm.columns import IN_WORD, LOWER, StretchHash, mix, spans_of, text_slices
 from basketlens.llm.components import connected_components
 from basketlens.llm.storage import stored
 
@@ -41,15 +41,21 @@ LEADER_BLOCK = 2048
 
 _HASH = StretchHash(11)
 _PLACE = np.random.default_rng(12).integers(2**62, 2**63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_WORD = np.ones(256, bool)
-_WORD[[0x20, *range(0x09, 0x0E)]] = False
+
+
+def _distinct(tokens: np.ndarray) -> np.ndarray:
+    """Sorted distinct values; for sets of this size, sorting is faster than ``np.unique``."""
+    tokens = np.sort(tokens)
+    fresh = np.ones(len(tokens), bool)
+    np.not_equal(tokens[1:], tokens[:-1], out=fresh[1:])
+    return tokens[fresh]
 
 
 def shingle_sets(column: pa.Array, width: int) -> Iterator[tuple[int, np.ndarray]]:
     """(row, sorted distinct 64-bit shingles) for every row of a text column."""
     for first, end, data, offsets in text_slices(column):
         data = LOWER[data]
-        start, stop, row = spans_of(_WORD[data], offsets)
+        start, stop, row = spans_of(IN_WORD[data], offsets)
         word = _HASH.of(_HASH.sums(data), start, stop)
         whole = np.zeros(max(0, len(word) - width + 1), np.uint64)
         for k in range(width):
@@ -59,7 +65,7 @@ def shingle_sets(column: pa.Array, width: int) -> Iterator[tuple[int, np.ndarray
         for i in range(end - first):
             a, b = at[i], at[i + 1]
             if b - a >= width:
-                yield first + i, np.unique(whole[a:b - width + 1])
+                yield first + i, _distinct(whole[a:b - width + 1])
             elif b > a:  # fewer words than a shingle has: the whole sequence counts as one
                 yield first + i, mix((word[a:b] * _PLACE[:b - a]).sum(keepdims=True, dtype=np.uint64) + _PLACE[-(b - a)])
             else:
@@ -67,8 +73,8 @@ def shingle_sets(column: pa.Array, width: int) -> Iterator[tuple[int, np.ndarray
 
 
 def set_id(tokens: np.ndarray) -> int:
-    """One 64-bit id for a whole set of shingles."""
-    return int(mix(mix(tokens + np.uint64(len(tokens))).sum(keepdims=True, dtype=np.uint64)).view(np.int64)[0])
+    """One 64-bit id for a whole set of shingles, which are well mixed already."""
+    return int((tokens.sum(keepdims=True, dtype=np.uint64) ^ np.uint64(len(tokens))).view(np.int64)[0])
 
 
 def _members(width: int, parts: int = 64) -> Callable:
@@ -120,12 +126,16 @@ def frequency_levels(counts: DataFrame) -> np.ndarray:
     return (np.log2(total) * 64).astype(np.uint16)
 
 
-def _ordered(tokens: np.ndarray, levels: np.ndarray, order: int) -> np.ndarray:
-    """Shingles by one global order: rarer slots first, ties by a mixture of the order's own."""
+def _first(tokens: np.ndarray, levels: np.ndarray, order: int, n: int) -> np.ndarray:
+    """The first ``n`` shingles by one global order: rarer slots first, ties by the order's own mixture."""
     level = levels[tokens >> np.uint64(64 - SLOT_BITS)].astype(np.uint64)
+    tie = tokens
     if order:  # coarser levels leave more to the order's own ties
         level >>= np.uint64(3 + order)
-    return tokens[np.argsort((level << np.uint64(48)) | (mix(tokens + np.uint64(order)) >> np.uint64(16)))]
+        tie = mix(tokens + np.uint64(order))
+    place = (level << np.uint64(48)) | (tie >> np.uint64(16))
+    chosen = np.argpartition(place, n - 1)[:n]
+    return tokens[chosen[np.argsort(place[chosen])]]
 
 
 def _prefix(size: int, share: int) -> int:
@@ -144,7 +154,7 @@ def _prefixes(width: int, share: int, levels) -> Callable:
                 if len(seen) < 1 << 18:  # later stages drop the copies that are not remembered here
                     seen.add(key)
                 n = _prefix(len(s), share)
-                tokens.append(_ordered(s, levels.value, 0)[:n].view(np.int64))
+                tokens.append(_first(s, levels.value, 0, n).view(np.int64))
                 ids.append(np.full(n, key, np.int64))
                 packed.append((np.arange(n, dtype=np.int64) << 32) | len(s))
             if tokens:
@@ -196,7 +206,7 @@ def _sets(width: int, share: int, levels) -> Callable:
                     n = _prefix(len(s), share)
                     ids.append(key)
                     sets.append(s.tobytes())
-                    heads.append(np.concatenate([np.sort(_ordered(s, levels.value, k)[:n].astype(np.uint32)) for k in (1, 2)]).tobytes())
+                    heads.append(np.concatenate([np.sort(_first(s, levels.value, k, n).astype(np.uint32)) for k in (1, 2)]).tobytes())
                 if len(ids) >= 512:
                     yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(sets, pa.binary()), pa.array(heads, pa.binary())], ["id", "tokens", "heads"])
                     ids, sets, heads = [], [], []

@@ -13,15 +13,21 @@ import bisect
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from basketlens.llm.columns import IN_WORD, StretchHash, mix, spans_of, text_slices
 from basketlens.llm.storage import stored
 
 #: Rows packed together; bins never span such shards.
 SHARD_ROWS = 4096
 
+_HASH = StretchHash(14)
+_PLACE = np.uint64(0x9E3779B97F4A7C15)
+
 PACKED = "doc_id long, piece int, start long, length long, shard long, bin long, offset long"
 
 
@@ -78,6 +84,23 @@ def row_key() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
+def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace ``text`` by its number of words and a hash of their sequence, which is null if there are none."""
+    for batch in batches:
+        counts, groups = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+        for first, end, data, offsets in text_slices(batch.column("text")):
+            start, stop, row = spans_of(IN_WORD[data], offsets)
+            at = np.searchsorted(row, np.arange(end - first + 1))
+            place = (np.arange(len(row)) - at[row]).astype(np.uint64)
+            sums = np.zeros(len(row) + 1, np.uint64)
+            np.cumsum(mix(_HASH.of(_HASH.sums(data), start, stop) + place * _PLACE), out=sums[1:])
+            counts.append(np.diff(at))
+            groups.append(sums[at[1:]] - sums[at[:-1]])
+        count = np.concatenate(counts)
+        group = pa.array(np.concatenate(groups).view(np.int64), mask=count == 0)
+        yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("doc_id", "source", "row")), pa.array(count), group], ["doc_id", "source", "row", "n_tokens", "group"])
+
+
 def pack_documents(documents: DataFrame, capacity: int = 2048, clusters: DataFrame | None = None) -> DataFrame:
     """Assign every text of ``documents`` (doc_id, text, source) to training sequences of ``capacity`` tokens.
 
@@ -90,9 +113,9 @@ def pack_documents(documents: DataFrame, capacity: int = 2048, clusters: DataFra
     source conflicts with nothing; a null doc_id stays null. Repeated rows are
     packed each. Shards hold about ``SHARD_ROWS`` rows whatever their source.
     """
-    plain = F.trim(F.regexp_replace(F.lower(F.coalesce("text", F.lit(""))), r"\s+", " "))
-    rows = documents.select(F.col("doc_id").cast("long"), "source", plain.alias("plain"), row_key().alias("row"))
-    rows = rows.select("doc_id", "source", F.when(F.col("plain") != "", F.col("row")).alias("row"), F.when(F.col("plain") == "", 0).otherwise(F.size(F.split("plain", " "))).cast("long").alias("n_tokens"), F.when(F.col("plain") != "", F.xxhash64("plain")).alias("group"))
+    rows = documents.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), row_key().alias("row"), F.lower("text").alias("text"))
+    rows = rows.mapInArrow(_measure, "doc_id long, source string, row long, n_tokens long, group long")
+    rows = rows.withColumn("row", F.when(F.col("n_tokens") > 0, F.col("row")))
     rows = stored(rows, "lengths")
     shards = max(1, -(-rows.count() // SHARD_ROWS))
     rows = rows.join(clusters, "row", "left") if clusters is not None else rows.withColumn("cluster", F.lit(None).cast("long"))
