@@ -15,7 +15,6 @@ known to be frequent:
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -30,6 +29,8 @@ from basketlens.llm.storage import stored
 MOST_BITS = 30
 #: Fingerprints that a task counts before it passes them on.
 PORTION = 1 << 21
+#: Parts of a language whose phrases are ranked apart at first.
+SHARES = 64
 
 _HASH = StretchHash(31)
 _WORD, _BREAK = np.ones(256, bool), np.zeros(256, bool)
@@ -135,30 +136,67 @@ def _frequent_bits(frequent: DataFrame) -> np.ndarray:
 def _phrases(longest: int, frequent) -> Callable:
     """Count the texts of runs with a frequent fingerprint, and all words of each language."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
         for batch in batches:
-            langs, found = batch.column("lang").to_pylist(), Counter()
+            langs = batch.column("lang")
             for row, text in _texts(batch):
-                for lang, n in zip(langs[row:], np.bincount(text.row, minlength=len(text.salt)).tolist()):
-                    found[lang, b""] += n
-                for width in range(1, longest + 1):
-                    first, prints = text.runs(width)
-                    keep = _known(frequent.value, prints)
-                    first, prints = first[keep], prints[keep]
-                    if not len(first):
-                        continue
-                    start, end = text.start[first], text.end[first + width - 1]
-                    _, pointer, which = np.unique(prints, return_index=True, return_inverse=True)
-                    same = _equal(text.data, start, end, start[pointer][which], end[pointer][which])
-                    for i, n in zip(pointer.tolist(), np.bincount(which[same]).tolist(), strict=True):
-                        found[langs[row + text.row[first[i]]], text.data[start[i]:end[i]].tobytes()] += n
-                    for i in np.flatnonzero(~same).tolist():  # other text, same fingerprint
-                        found[langs[row + text.row[first[i]]], text.data[start[i]:end[i]].tobytes()] += 1
-            if found:
-                keys = list(found)
-                yield pa.RecordBatch.from_arrays([pa.array([k[0] for k in keys], pa.string()), pa.array([k[1] for k in keys], pa.binary()).cast(pa.string()), pa.array(found.values(), pa.int64())], ["lang", "phrase", "n"])
+                words = np.bincount(text.row, minlength=len(text.salt))
+                held.append(pa.table([langs.slice(row, len(words)), pa.array([""]).take(np.zeros(len(words), int)), words], ["lang", "phrase", "n"]))
+                for first, width, counts in _distinct(text, longest, frequent.value):
+                    phrases = _strings(text.data, text.start[first], text.end[first + width - 1])
+                    held.append(pa.table([langs.take(pa.array(row + text.row[first])), phrases, counts], ["lang", "phrase", "n"]))
+                    size += len(first)
+                if size >= PORTION:
+                    yield from _summed(held)
+                    held, size = [], 0
+        if held:
+            yield from _summed(held)
     return run
 
 
+def _distinct(text: _Text, longest: int, frequent: np.ndarray) -> Iterator[tuple[np.ndarray, int, np.ndarray]]:
+    """For each length, where runs with a frequent fingerprint first occur, and how often each does.
+
+    Words get numbers that are equal only where their bytes are, so longer runs are
+    compared word by word. A run that shares a fingerprint with other words stands by itself.
+    """
+    number = None
+    for width in range(1, longest + 1):
+        first, prints = text.runs(width)
+        if number is not None:
+            keep = _known(frequent, prints)
+            first, prints = first[keep], prints[keep]
+        if not len(first):
+            continue
+        _, pointer, which = np.unique(prints, return_index=True, return_inverse=True)
+        other = first[pointer][which]
+        if number is None:
+            same = _equal(text.data, text.start, text.end, text.start[other], text.end[other])
+            number = np.where(same, which, len(pointer) + first)
+        else:
+            same = np.ones(len(first), bool)
+            for i in range(width):
+                same &= number[first + i] == number[other + i]
+        found = np.r_[pointer, np.flatnonzero(~same)]
+        counts = np.r_[np.bincount(which[same], minlength=len(pointer)), np.ones(len(found) - len(pointer), np.int64)]
+        if width == 1:
+            keep = _known(frequent, prints[found])
+            found, counts = found[keep], counts[keep]
+        yield first[found], width, counts
+
+
+def _strings(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.Array:
+    """The texts from each ``start`` to its ``end``."""
+    offsets = np.r_[0, np.cumsum(end - start)]
+    at = np.arange(offsets[-1]) + np.repeat(start - offsets[:-1], end - start)
+    return pa.StringArray.from_buffers(len(start), pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data[at]))
+
+
+def _summed(held: list[pa.Table]) -> list[pa.RecordBatch]:
+    found = pa.concat_tables(held).group_by(["lang", "phrase"], use_threads=False).aggregate([("n", "sum")])
+    return found.select(["lang", "phrase", "n_sum"]).rename_columns(["lang", "phrase", "n"]).to_batches()
+
+
 def _equal(data: np.ndarray, a: np.ndarray, a_end: np.ndarray, b: np.ndarray, b_end: np.ndarray) -> np.ndarray:
     """Whether the bytes from ``a`` to ``a_end`` are those from ``b`` to ``b_end``, for each pair."""
     same = a_end - a == b_end - b
@@ -210,16 +248,20 @@ def collocations(documents: DataFrame, least: int = 100, longest: int = 5, insid
         return f"array_join(slice(words, {start}, {size}), ' ')"
     cuts = words.withColumn("k", F.explode(F.expr("sequence(1, size(words) - 1)")))
     cuts = cuts.select("lang", "phrase", "a", "k", F.expr(joined("1", "k")).alias("left"), F.expr(joined("k + 1", "size(words) - k")).alias("right"))
+    # Phrases come before languages in all keys: sorting then seldom compares more than a few bytes.
     for side, count in (("left", "l"), ("right", "r")):
-        cuts = cuts.join(counts.select("lang", F.col("phrase").alias(side), F.col("n").alias(count)), ["lang", side])
-    cuts = cuts.join(total, "lang")
+        cuts = cuts.join(counts.select("lang", F.col("phrase").alias(side), F.col("n").alias(count)), [side, "lang"])
+    cuts = cuts.join(F.broadcast(total), "lang")
     score = F.expr("(1000 * cast(a as decimal(38, 0)) * cast(total as decimal(38, 0))) div (cast(l as decimal(38, 0)) * cast(r as decimal(38, 0)))")
-    scored = cuts.groupBy("lang", "phrase").agg(F.first("a").alias("a"), F.first("total").alias("n"), F.min(F.struct(score.alias("score"), "k", "l", "r")).alias("cut"))
+    scored = cuts.groupBy("phrase", "lang").agg(F.first("a").alias("a"), F.first("total").alias("n"), F.min(F.struct(score.alias("score"), "k", "l", "r")).alias("cut"))
 
     spans = F.expr("flatten(transform(sequence(2, size(words) - 1), m -> transform(sequence(1, size(words) - m + 1), i -> array_join(slice(words, i, m), ' '))))")
     longer = words.where("size(words) > 2").select("lang", "a", F.explode(spans).alias("phrase"))
-    longer = longer.groupBy("lang", "phrase").agg(F.max("a").alias("longer"))
-    kept = scored.join(longer, ["lang", "phrase"], "left").where(F.col("longer").isNull() | (100 * F.col("longer") < inside * F.col("a")))
-    order = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
-    ranked = kept.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
-    return ranked.select("lang", "rank", "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
+    longer = longer.groupBy("phrase", "lang").agg(F.max("a").alias("longer"))
+    kept = scored.join(longer, ["phrase", "lang"], "left").where(F.col("longer").isNull() | (100 * F.col("longer") < inside * F.col("a")))
+    # The best of each share of a language are found first, so no task ranks a whole language.
+    kept = kept.withColumn("share", F.pmod(F.xxhash64("phrase"), F.lit(SHARES)))
+    for keys in (["lang", "share"], ["lang"]):
+        order = Window.partitionBy(*keys).orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
+        kept = kept.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    return kept.select("lang", "rank", "phrase", "a", "cut.l", "cut.r", "n", "cut.score")

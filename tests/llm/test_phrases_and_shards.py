@@ -60,6 +60,24 @@ def test_phrases_with_equal_fingerprints_are_counted_apart(spark, monkeypatch):
     assert collocations._equal(text.data, start, end, start[[0] * 5], end[[0] * 5]).tolist() == [True, False, False, False, True]
 
 
+@pytest.mark.parametrize("clash", [False, True])
+def test_each_run_of_a_text_is_passed_on_once(monkeypatch, clash):
+    """Once with its count, or in parts that add up where other runs have its fingerprint."""
+    if clash:
+        monkeypatch.setattr(collocations, "mix", lambda x: x & np.uint64(0))
+    body = b"tea pot tea cup tea pot"
+    text = collocations._Text(np.frombuffer(body, np.uint8), np.array([0, len(body)]), np.zeros(1, np.uint64))
+    got, passed = Counter(), 0
+    for first, width, counts in collocations._distinct(text, 3, np.full(1 << 17, 255, np.uint8)):
+        phrases = collocations._strings(text.data, text.start[first], text.end[first + width - 1]).to_pylist()
+        passed += len(phrases)
+        for phrase, n in zip(phrases, counts.tolist(), strict=True):
+            got[phrase] += n
+    words = body.decode().split()
+    assert got == Counter(" ".join(words[i:i + k]) for k in (1, 2, 3) for i in range(7 - k))
+    assert clash or passed == len(got)
+
+
 def test_collocations_of_an_empty_table(spark):
     assert collocations.collocations(spark.createDataFrame([], "lang string, text string")).count() == 0
 
