@@ -152,3 +152,13 @@ def test_saved_forest_scores_a_later_snapshot(spark):
     before = ml.latest_churn_model(spark, jobs._model_root(spark, SF())).uid
     jobs.churn_model_drift(spark, SF())
     assert ml.latest_churn_model(spark, jobs._model_root(spark, SF())).uid == before
+
+
+def test_forest_input_has_no_more_partitions_than_needed(spark, monkeypatch):
+    """Each partition sends the statistics of every tree node, so their number sets the cost."""
+    seen, fit = [], ml.RandomForestClassifier.fit
+    monkeypatch.setattr(ml.RandomForestClassifier, "fit", lambda self, data: seen.append(data.rdd.getNumPartitions()) or fit(self, data))
+    most = spark.sparkContext.defaultParallelism
+    rows = spark.range(400).selectExpr("id customer_id", "cast(id % 20 as double) x", "int(id % 20 > 9) is_churned").repartition(3 * most)
+    ml.train_churn_model(rows, ["x"], num_trees=2, max_depth=2)
+    assert seen == [most]
