@@ -146,7 +146,7 @@ def _phrases(longest: int, frequent) -> Callable:
                     phrases = _strings(text.data, text.start[first], text.end[first + width - 1])
                     held.append(pa.table([langs.take(pa.array(row + text.row[first])), phrases, counts], ["lang", "phrase", "n"]))
                     size += len(first)
-                if size >= PORTION:
+                if size >= PORTION // 4:  # texts take more room than fingerprints
                     yield from _summed(held)
                     held, size = [], 0
         if held:
