@@ -44,6 +44,8 @@ def test_generate_load_clean_analyse_export(spark):
             for f in fs if f.startswith("part-")]
     doc = json.loads(open(docs[0]).readline())
     assert doc["customer_base"]["active_customers"] == segments.count()
+    written = spark.read.parquet(os.path.join(work, "analytics", "features"))
+    assert written.count() == written.select("customer_id").distinct().count() == fixed.customers.count()
 
     manifest = {r["mart"]: r for r in flows.export_marts(
         spark, fixed, segments, os.path.join(work, "marts"), geo_min_customers=10).collect()}
