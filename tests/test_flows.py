@@ -10,9 +10,12 @@ import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
+from basketlens.functions import joins
+from basketlens.operators import cleaning
 from basketlens.plans import flows, ingest, jobs
 from basketlens.session import work_root
 from basketlens.sources import sinks, synthetic
+from basketlens.sources.feed import parse_feed
 from basketlens.sources.tables import Tables, load_tables, read_table
 from compare import diff_rows
 from support import data_root, duck
@@ -92,6 +95,19 @@ def test_a_failed_check_keeps_all_marts_in_service(spark, monkeypatch):
     assert all(spark.table(name).count() == 1 for name in flows.MART_NAMES)
 
 
+def test_sales_are_merged_once_where_the_date_repair_reads_them_several_times(spark, monkeypatch):
+    data_dir = os.path.join(data_root(), "odd")
+    t, root = load_tables(spark, data_dir), tempfile.mkdtemp(prefix="basketlens-once-")
+    monkeypatch.setattr(joins, "broadcast_limit", lambda spark: -1)
+    monkeypatch.setattr(flows, "customer_analytics", lambda *_: 1 / 0)  # the repaired tables are complete by then
+    feed = read_table(spark, data_dir, "purchase_feed")
+    with pytest.raises(ZeroDivisionError):
+        flows.feed_to_marts(spark, t, feed, "2026-07-01", root)
+    merged, repaired = (spark.read.parquet(f"{root}/repaired/run=*/{name}") for name in ("merged", "purchases"))
+    want = cleaning.upsert_feed(t.purchases, parse_feed(feed)).dropna(subset=["customer_id", "product_id"]).count()
+    assert merged.count() == repaired.count() == want
+
+
 def test_churn_can_be_scored_after_an_export(spark):
     """Also while the session observes a query, which adds an object to it that can't be sent to executors."""
     data_dir = os.path.join(data_root(), "odd")

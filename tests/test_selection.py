@@ -65,3 +65,15 @@ def test_lookup_join_equals_plain_join_both_ways(spark, monkeypatch):
         small = sorted(map(tuple, joins.lookup_join(fact, dim, "k", how).collect()), key=str)
         assert split == want and small == want
     assert 1 in joins.hot_keys(fact, "k")
+
+
+def test_lookup_join_counts_keys_in_the_rows_named_for_it(spark, monkeypatch):
+    from basketlens.functions import joins
+    fact = spark.createDataFrame([(i, i % 7) for i in range(100)], "id long, k long")
+    dim = spark.createDataFrame([(k, f"v{k}") for k in range(5)], "k long, v string")
+    keys, read, find = spark.createDataFrame([(1,)] * 50 + [(99,)], "k long"), [], joins.hot_keys
+    monkeypatch.setattr(joins, "broadcast_limit", lambda spark: -1)
+    monkeypatch.setattr(joins, "hot_keys", lambda df, *rest: read.append(df) or find(df, *rest))
+    got = joins.lookup_join(fact, dim, "k", "inner", counted=keys)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, fact.join(dim, "k").collect()))
+    assert read == [keys]
