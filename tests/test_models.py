@@ -162,3 +162,10 @@ def test_forest_input_has_no_more_partitions_than_needed(spark, monkeypatch):
     rows = spark.range(400).selectExpr("id customer_id", "cast(id % 20 as double) x", "int(id % 20 > 9) is_churned").repartition(3 * most)
     ml.train_churn_model(rows, ["x"], num_trees=2, max_depth=2)
     assert seen == [most]
+
+
+def test_churn_models_cache_only_what_they_learn_from(spark, monkeypatch):
+    monkeypatch.setattr(ml, "train_churn_model", lambda *_: None)
+    run = jobs._ChurnRun(spark, SF())
+    run.release()
+    assert run.active.columns == ["customer_id", *ml.CHURN_FEATURES]
