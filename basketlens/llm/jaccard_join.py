@@ -4,13 +4,13 @@ A text is the set of its distinct shingles (runs of ``width`` words). Two texts
 link when the shared part of their sets is at least ``share`` percent of the
 union. The join is exact and never compares all texts:
 
-1. Shingles get several global orders. All put frequent shingles last, by
-   counts over the whole corpus, and each breaks ties differently. Two similar
-   sets must share a shingle among the first few of each, under every order.
-2. Texts that share such a shingle under the first order meet in its group.
-   Each member is first paired with one leader, so a group of copies costs one
-   pair a member and not all pairs. The other orders filter those pairs, the
-   whole sets decide, and linked texts form components.
+1. Shingles get a global order that puts frequent ones last, by counts over the
+   whole corpus. Two similar sets must share a shingle among the first few of each.
+2. Texts that share such a shingle meet in its group. Each member is first paired
+   with one leader, so a group of copies costs one pair a member and not all
+   pairs. How many shingles each set has in each of ``BINS`` bins shows which pairs
+   differ too much; only the sets of the others are sent on. These whole sets
+   decide, and linked texts form components.
 3. Members of a group that still lie in different components are paired with
    each other, filtered and verified in the same way. No link is lost: what is
    never compared is already connected.
@@ -35,7 +35,9 @@ from basketlens.llm.storage import stored
 SLOT_BITS = 20
 #: Ids that may be broadcast (8 bytes each); beyond it the same join shuffles.
 BROADCAST_IDS = 1 << 21
-MEMBER_NAMES = ["doc_id", "text_id", "set_id", "n_shingles", "part", "counts"]
+MEMBER_NAMES = ["doc_id", "text_id", "set_id", "n_shingles", "spread", "part", "counts"]
+#: Bins that a set's shingles are counted in, one byte each.
+BINS = 128
 #: Members compared with a leader in one task.
 LEADER_BLOCK = 2048
 
@@ -77,9 +79,14 @@ def set_id(tokens: np.ndarray) -> int:
     return int((tokens.sum(keepdims=True, dtype=np.uint64) ^ np.uint64(len(tokens))).view(np.int64)[0])
 
 
+def spread(tokens: np.ndarray) -> bytes:
+    """How many shingles of a set fall in each bin, up to 255."""
+    return np.minimum(np.bincount(tokens >> np.uint64(65 - BINS.bit_length()), minlength=BINS), 255).astype(np.uint8).tobytes()
+
+
 def _members(width: int, parts: int = 64) -> Callable:
-    """One row a text with the id and size of its set, and the task's counts of all shingles by hash slot."""
-    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary()]
+    """One row a text with the id, size and spread of its set, and the task's counts of all shingles by hash slot."""
+    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int32(), pa.binary()]
 
     def rows(*columns: list | pa.Array | None) -> pa.RecordBatch:
         n = max(len(c) for c in columns if c is not None)
@@ -88,10 +95,11 @@ def _members(width: int, parts: int = 64) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << SLOT_BITS, np.int64)
         for batch in batches:
-            ids, sizes, held, size = [], [], [], 0
+            ids, sizes, spreads, held, size = [], [], [], [], 0
             for _, s in shingle_sets(batch.column("text"), width):
                 ids.append(set_id(s) if len(s) else None)
                 sizes.append(len(s))
+                spreads.append(spread(s) if len(s) else None)
                 held.append(s)
                 size += len(s)
                 if size > 1 << 20:
@@ -100,9 +108,9 @@ def _members(width: int, parts: int = 64) -> Callable:
             if held:
                 total += np.bincount(np.concatenate(held) >> np.uint64(64 - SLOT_BITS), minlength=len(total))
             if ids:
-                yield rows(batch.column("doc_id"), batch.column("text_id"), ids, sizes, None, None)
+                yield rows(batch.column("doc_id"), batch.column("text_id"), ids, sizes, spreads, None, None)
         if total.any():
-            yield rows(None, None, None, None, list(range(parts)), [x.astype(np.int32).tobytes() for x in np.split(total, parts)])
+            yield rows(None, None, None, None, None, list(range(parts)), [x.astype(np.int32).tobytes() for x in np.split(total, parts)])
     return run
 
 
@@ -126,20 +134,16 @@ def frequency_levels(counts: DataFrame) -> np.ndarray:
     return (np.log2(total) * 64).astype(np.uint16)
 
 
-def _first(tokens: np.ndarray, levels: np.ndarray, order: int, n: int) -> np.ndarray:
-    """The first ``n`` shingles by one global order: rarer slots first, ties by the order's own mixture."""
+def _first(tokens: np.ndarray, levels: np.ndarray, n: int) -> np.ndarray:
+    """The first ``n`` shingles by the global order: rarer slots first."""
     level = levels[tokens >> np.uint64(64 - SLOT_BITS)].astype(np.uint64)
-    tie = tokens
-    if order:  # coarser levels leave more to the order's own ties
-        level >>= np.uint64(3 + order)
-        tie = mix(tokens + np.uint64(order))
-    place = (level << np.uint64(48)) | (tie >> np.uint64(16))
+    place = (level << np.uint64(48)) | (tokens >> np.uint64(16))
     chosen = np.argpartition(place, n - 1)[:n]
     return tokens[chosen[np.argsort(place[chosen])]]
 
 
 def _prefix(size: int, share: int) -> int:
-    """Similar sets share one of so many first shingles, whatever the order."""
+    """Similar sets share one of so many first shingles."""
     return size - (size * share + 99) // 100 + 1
 
 
@@ -154,7 +158,7 @@ def _prefixes(width: int, share: int, levels) -> Callable:
                 if len(seen) < 1 << 18:  # later stages drop the copies that are not remembered here
                     seen.add(key)
                 n = _prefix(len(s), share)
-                tokens.append(_first(s, levels.value, 0, n).view(np.int64))
+                tokens.append(_first(s, levels.value, n).view(np.int64))
                 ids.append(np.full(n, key, np.int64))
                 packed.append((np.arange(n, dtype=np.int64) << 32) | len(s))
             if tokens:
@@ -194,24 +198,34 @@ def _may_link(a: str, b: str, share: int):
     return F.expr(f"{rest} * {100 + share} >= {size} * {share}")
 
 
-def _sets(width: int, share: int, levels) -> Callable:
+def _alike(share: int) -> Callable:
+    """Drop pairs that cannot link: sets differ at least by the sum of the differences in their bins."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, BINS).astype(np.int16) for c in ("leader_spread", "spread"))
+            size = batch.column("leader_size").to_numpy() + batch.column("size").to_numpy()
+            apart = np.abs(a - b).sum(axis=1, dtype=np.int64)
+            may = pa.array((size - apart) * 100 >= share * (size + apart))
+            yield batch.select(["leader", "id"]).filter(may)
+    return run
+
+
+def _sets(width: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
-            ids, sets, heads = [], [], []
+            ids, sets = [], []
             for _, s in shingle_sets(batch.column("text"), width):
                 if len(s) and (key := set_id(s)) not in seen:
                     if len(seen) < 1 << 18:
                         seen.add(key)
-                    n = _prefix(len(s), share)
                     ids.append(key)
                     sets.append(s.tobytes())
-                    heads.append(np.concatenate([np.sort(_first(s, levels.value, k, n).astype(np.uint32)) for k in (1, 2)]).tobytes())
                 if len(ids) >= 512:
-                    yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(sets, pa.binary()), pa.array(heads, pa.binary())], ["id", "tokens", "heads"])
-                    ids, sets, heads = [], [], []
+                    yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(sets, pa.binary())], ["id", "tokens"])
+                    ids, sets = [], []
             if ids:
-                yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(sets, pa.binary()), pa.array(heads, pa.binary())], ["id", "tokens", "heads"])
+                yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(sets, pa.binary())], ["id", "tokens"])
     return run
 
 
@@ -227,7 +241,7 @@ def _shared(a: np.ndarray, b: np.ndarray) -> int:
 def _verify(share: int) -> Callable:
     """Rows sorted by leader and block, the leader's own set first: the members that link with it."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        now, own, own_heads = None, None, None
+        now, own = None, None
         for batch in batches:
             found_a, found_b = [], []
             leaders, ids = batch.column("leader").to_pylist(), batch.column("id").to_pylist()
@@ -235,24 +249,27 @@ def _verify(share: int) -> Callable:
                 if key == leader and leader == now:
                     continue
                 tokens = np.frombuffer(batch.column("tokens")[i].as_buffer(), np.uint64)
-                heads = np.frombuffer(batch.column("heads")[i].as_buffer(), np.uint32).reshape(2, -1)
                 if key == leader:
-                    now, own, own_heads = leader, tokens.copy(), heads.copy()
-                elif all(_shared(x, y) for x, y in zip(own_heads, heads, strict=True)):
-                    both = _shared(own, tokens)
-                    if both * 100 >= share * (len(own) + len(tokens) - both):
-                        found_a.append(leader)
-                        found_b.append(key)
+                    now, own = leader, tokens.copy()
+                    continue
+                both = _shared(own, tokens)
+                if both * 100 >= share * (len(own) + len(tokens) - both):
+                    found_a.append(leader)
+                    found_b.append(key)
             if found_a:
                 yield pa.RecordBatch.from_arrays([pa.array(found_a, pa.int64()), pa.array(found_b, pa.int64())], ["a", "b"])
     return run
 
 
-def _links(documents: DataFrame, members: DataFrame, pairs: DataFrame, width: int, share: int, levels) -> DataFrame:
+def _links(documents: DataFrame, members: DataFrame, pairs: DataFrame, width: int, share: int) -> DataFrame:
     """The pairs (leader, id) whose whole sets are similar enough, as (a, b).
 
     One text of each set that takes part is read again, as long as their hashes can be broadcast.
     """
+    spreads = members.where("set_id is not null").dropDuplicates(["set_id"])
+    for key, prefix in (("id", ""), ("leader", "leader_")):
+        pairs = pairs.join(spreads.select(F.col("set_id").alias(key), F.col("n_shingles").alias(f"{prefix}size"), F.col("spread").alias(f"{prefix}spread")), key)
+    pairs = stored(pairs.mapInArrow(_alike(share), "leader long, id long"), "alike")
     count = pairs.groupBy("leader").agg(F.ceil(F.count("*") / LEADER_BLOCK).alias("blocks"))
     followers = pairs.join(count, "leader").select("leader", F.pmod(F.xxhash64("id"), "blocks").alias("block"), "id")
     leaders = count.select("leader", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"), F.col("leader").alias("id"))
@@ -263,7 +280,7 @@ def _links(documents: DataFrame, members: DataFrame, pairs: DataFrame, width: in
         ids = F.broadcast(ids)
         chosen = members.join(ids, members.set_id == ids.id, "left_semi").groupBy("set_id").agg(F.min("text_id").alias("text_id"))
         texts = texts.join(F.broadcast(chosen.select("text_id")), F.xxhash64("text") == F.col("text_id"), "left_semi")
-    sets = texts.mapInArrow(_sets(width, share, levels), "id long, tokens binary, heads binary")
+    sets = texts.mapInArrow(_sets(width), "id long, tokens binary")
     sets = sets.join(ids, "id", "left_semi").dropDuplicates(["id"])
     rows = wanted.join(sets, "id").repartition("leader", "block")
     rows = rows.sortWithinPartitions("leader", "block", F.col("id") != F.col("leader"))
@@ -284,7 +301,7 @@ def near_duplicates(documents: DataFrame, width: int = 5, share: int = 80) -> Da
     documents = documents.select("doc_id", "text")
     spark = documents.sparkSession
     hashed = documents.withColumn("text_id", F.xxhash64("text"))
-    members = stored(hashed.mapInArrow(_members(width), "doc_id long, text_id long, set_id long, n_shingles long, part int, counts binary"), "members")
+    members = stored(hashed.mapInArrow(_members(width), "doc_id long, text_id long, set_id long, n_shingles long, spread binary, part int, counts binary"), "members")
     levels = spark.sparkContext.broadcast(frequency_levels(members.where("part is not null").select("part", "counts")))
     members = members.where("part is null").drop("part", "counts")
     rows = documents.select("text").mapInArrow(_prefixes(width, share, levels), "token long, packed long, id long")
@@ -292,7 +309,7 @@ def near_duplicates(documents: DataFrame, width: int = 5, share: int = 80) -> Da
     groups = stored(rows.mapInArrow(_groups, "token long, packed long, id long, leader_packed long, leader long"), "groups")
 
     stars = groups.where("id <> leader").where(_may_link("packed", "leader_packed", share)).select("leader", "id").distinct()
-    links = stored(_links(documents, members, stars, width, share, levels), "links")
+    links = stored(_links(documents, members, stars, width, share), "links")
     roots = stored(connected_components(links), "roots")
 
     labelled = groups.select("token", "packed", "id").join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
@@ -302,7 +319,7 @@ def near_duplicates(documents: DataFrame, width: int = 5, share: int = 80) -> Da
     rest = x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("x.id") < F.col("y.id")) & (F.col("x.root") != F.col("y.root")) & _may_link("x.packed", "y.packed", share))
     rest = rest.select(F.col("x.id").alias("leader"), F.col("y.id").alias("id")).distinct()
     tried = stars.select(F.least("leader", "id").alias("leader"), F.greatest("leader", "id").alias("id"))
-    more = stored(_links(documents, members, rest.join(tried, ["leader", "id"], "left_anti"), width, share, levels), "more_links")
+    more = stored(_links(documents, members, rest.join(tried, ["leader", "id"], "left_anti"), width, share), "more_links")
     roots = connected_components(roots.select(F.col("id").alias("a"), F.col("root").alias("b")).union(more))
 
     classes = members.groupBy("set_id").agg(F.min("doc_id").alias("least")).where("set_id is not null")
