@@ -28,7 +28,9 @@ from basketlens.llm.storage import stored
 #: Bits of the largest bitmap of frequent fingerprints (128 MB).
 MOST_BITS = 30
 #: Fingerprints that a task counts before it passes them on.
-PORTION = 1 << 21
+PORTION = 1 << 20
+#: Bytes of text whose runs are worked out at once, each of which takes a hundred times that in memory.
+TEXT_BYTES = 1 << 19
 #: Parts of a language whose phrases are ranked apart at first.
 SHARES = 64
 
@@ -65,7 +67,7 @@ class _Text:
 
 def _texts(batch: pa.RecordBatch) -> Iterator[tuple[int, _Text]]:
     salt = batch.column("salt").to_numpy().view(np.uint64)
-    for first, end, data, offsets in text_slices(batch.column("text")):
+    for first, end, data, offsets in text_slices(batch.column("text"), TEXT_BYTES):
         yield first, _Text(data, offsets, salt[first:end])
 
 
@@ -102,9 +104,13 @@ def _counts(widths: range, parts) -> Callable:
     return run
 
 
-def _counted(prints: list[np.ndarray]) -> pa.RecordBatch:
-    prints, counts = np.unique(np.concatenate(prints), return_counts=True)
-    return pa.RecordBatch.from_arrays([pa.array(prints.view(np.int64)), pa.array(counts.astype(np.int64))], ["print", "n"])
+def _counted(held: list[np.ndarray]) -> pa.RecordBatch:
+    """Each fingerprint and how often it occurs; empties ``held``, so that nothing is kept twice."""
+    prints = np.concatenate(held)
+    held.clear()
+    prints.sort()
+    at = np.flatnonzero(np.r_[True, prints[1:] != prints[:-1]])
+    return pa.RecordBatch.from_arrays([pa.array(prints[at].view(np.int64)), pa.array(np.diff(at, append=len(prints)))], ["print", "n"])
 
 
 def _bitmap(bits: int, parts: int) -> Callable:

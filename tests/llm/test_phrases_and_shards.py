@@ -4,9 +4,12 @@ import hashlib
 import itertools
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from basketlens.llm import collocations, conversations, queries, sharding
@@ -203,3 +206,17 @@ def test_conversations_are_repaired_like_one_by_one(spark):
         if kept:
             assert digests[conv] == new[-1].sha256 == hashlib.sha256("\n".join(kept).encode()).hexdigest()
     assert conversations.diagnose(table.limit(0)).count() == 0
+
+
+def test_phrases_are_counted_in_little_memory():
+    words = np.random.default_rng(5).integers(0, 5000, 500_000)
+    texts = pa.array([" ".join(f"w{w}" for w in part) for part in np.split(words, 500)])
+    batch = pa.RecordBatch.from_arrays([pa.array(np.zeros(500, np.int64)), pa.array(["en"] * 500), texts], ["salt", "lang", "text"])
+    every = SimpleNamespace(value=np.full(1 << 17, 255, np.uint8))
+    for step in (collocations._counts(range(3, 6), every), collocations._phrases(5, every)):
+        tracemalloc.start()
+        for _ in step(iter([batch])):
+            pass
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert peak < 100 << 20
